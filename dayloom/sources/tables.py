@@ -150,3 +150,10 @@ def read_back_count(spark: SparkSession, path: str, schema: T.StructType, ds: st
 
 def day_column_equals(ds: str) -> Column:
     return F.col(PARTITION_COLUMN) == F.lit(ds)
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on any Hadoop file system."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return bool(hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath))
