@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from dayloom.operators.records import latest_per_key
+from dayloom.operators.records import TIE_BREAK_COLUMNS, latest_per_key
 from dayloom.schema import SILVER_COLUMNS, SILVER_SCHEMA
 
 CURRENT_SCHEMA = T.StructType(
@@ -29,7 +29,10 @@ def newest_per_app(rows: DataFrame) -> DataFrame:
     first = F.min("first_seen").over(Window.partitionBy("appid"))
     ranked = rows.withColumn("first_seen", first)
     return latest_per_key(
-        ranked, ["appid"], [F.col("dt").desc(), F.col("ingestion_timestamp").desc(), F.col("run_id").desc()]
+        ranked,
+        ["appid"],
+        [F.col("dt").desc(), F.col("ingestion_timestamp").desc(), F.col("run_id").desc()]
+        + [F.col(c).desc_nulls_last() for c in TIE_BREAK_COLUMNS],
     )
 
 

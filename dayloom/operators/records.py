@@ -99,11 +99,20 @@ def silver_rows(bronze: DataFrame) -> DataFrame:
     return normalize_columns(winners)
 
 
+# Columns that break remaining ties between differing rows of one app and
+# day, so that the kept row never depends on how the input was split.
+TIE_BREAK_COLUMNS = [c for c in SILVER_COLUMNS if c not in ("appid", "dt", "ingestion_timestamp", "run_id")]
+
+
 def dedup_latest(silver: DataFrame) -> DataFrame:
     """Latest row per ``(dt, appid)`` of a silver table: latest ingestion,
-    then greater run id.  Exact duplicates collapse to one."""
+    then greater run id, then the remaining columns (descending, nulls last)
+    as a deterministic tie-break.  Exact duplicates collapse to one."""
     return latest_per_key(
-        silver, ["dt", "appid"], [F.col("ingestion_timestamp").desc(), F.col("run_id").desc()]
+        silver,
+        ["dt", "appid"],
+        [F.col("ingestion_timestamp").desc(), F.col("run_id").desc()]
+        + [F.col(c).desc_nulls_last() for c in TIE_BREAK_COLUMNS],
     )
 
 

@@ -95,7 +95,8 @@ def current_rows(silver_rows: DataFrame) -> DataFrame:
     return latest_per_key(
         with_first,
         ["appid"],
-        [F.col("dt").desc(), F.col("ingestion_timestamp").desc(), F.col("run_id").desc()],
+        [F.col("dt").desc(), F.col("ingestion_timestamp").desc(), F.col("run_id").desc()]
+        + [F.col(c).desc_nulls_last() for c in records.TIE_BREAK_COLUMNS],
     ).select(*SILVER_COLUMNS, "first_seen")
 
 
