@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dayloom.workspace import checkpoint_dir
+from dayloom.workspace import materialize
 
 
 def _symmetric(edges: DataFrame) -> DataFrame:
@@ -58,11 +58,10 @@ def connected_components(spark: SparkSession, nodes: DataFrame, edges: DataFrame
     node of its component.  ``nodes``: column ``node``; ``edges``: columns
     ``src`` and ``dst`` of the same type.  Isolated nodes are their own
     component."""
-    checkpoint_dir(spark)
-    current = edges.select("src", "dst").where(F.col("src") != F.col("dst")).distinct().checkpoint()
+    current = materialize(edges.select("src", "dst").where(F.col("src") != F.col("dst")).distinct())
     seen = _fingerprint(current)
     for _ in range(max_rounds):
-        current = _small_star(_large_star(current)).checkpoint()
+        current = materialize(_small_star(_large_star(current)))
         now = _fingerprint(current)
         if now == seen:
             break
@@ -71,9 +70,10 @@ def connected_components(spark: SparkSession, nodes: DataFrame, edges: DataFrame
         raise RuntimeError("connected components did not converge")
     # After convergence every non-root node has exactly one edge, to its root.
     roots = current.groupBy("src").agg(F.min("dst").alias("component"))
-    return (
+    labelled = (
         nodes.select("node")
         .distinct()
         .join(roots, nodes["node"] == roots["src"], "left")
         .select("node", F.coalesce("component", "node").alias("component"))
     )
+    return materialize(labelled)

@@ -13,6 +13,7 @@ from dayloom.functions import names as name_lists
 from dayloom.functions.values import day_date, owners_high, owners_low, utc_date
 from dayloom.sources import tables
 from dayloom.schema import SILVER_COLUMNS
+from dayloom.workspace import materialize
 
 SILVER = "game_snapshots"
 SERVING = "serving_games"
@@ -122,12 +123,17 @@ def approx_distinct_developers(spark: SparkSession, root: str) -> DataFrame:
 
 def company_groups(spark: SparkSession, root: str) -> DataFrame:
     """Companies linked through shared games, as connected components."""
-    rows = silver(spark, root).where(F.col("appid").isNotNull())
+    # The same lists repeat on every day an app is listed: split each
+    # distinct (developer, publisher) pair once.
+    rows = silver(spark, root).where(F.col("appid").isNotNull()).select("developer", "publisher").distinct()
     names = rows.select(
         F.array_distinct(
             F.concat(name_lists.split_entity_names("developer"), name_lists.split_entity_names("publisher"))
         ).alias("names")
     ).where(F.size("names") > 0).distinct()
+    # The distinct name lists are far fewer than rows; cut them once so the
+    # splitting is not repeated for edges, nodes and the final join.
+    names = materialize(names)
     # Link every name of a row to the row's smallest name: a star per row
     # connects the same names as all pairs would, with one edge per name.
     edges = names.select(F.array_min("names").alias("src"), F.explode("names").alias("dst")).where(

@@ -33,3 +33,20 @@ def scratch_folder(spark: SparkSession, name: str) -> str:
     """A new, unique folder path below the checkpoint folder (not created)."""
     base = checkpoint_dir(spark).rstrip("/")
     return f"{base}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df):
+    """Write ``df`` to the checkpoint folder and return a DataFrame that
+    reads it back, with the lineage cut.
+
+    The rows are persisted first, so the checkpoint write reuses them
+    instead of computing the plan a second time; the persisted copy is
+    released once the checkpoint is written."""
+    from pyspark import StorageLevel
+
+    checkpoint_dir(df.sparkSession)
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return kept.checkpoint(eager=True)
+    finally:
+        kept.unpersist()
