@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,18 +26,30 @@ def land_pages(spark: SparkSession, fetch_log: DataFrame, landing_root: str, day
     never deletes: a day folder that already holds files outside that set
     (the trailing pages of an older, longer landing) makes the job fail
     before it writes anything, naming them, so that stale pages can never
-    reach bronze unnoticed.
+    reach bronze unnoticed.  Only the day list and any such stale names come
+    to the driver; page bodies never do.
     """
     pages = landed_pages(fetch_log)
     if days is not None:
         pages = pages.where(F.col("dt").isin(list(days)))
-    # Only (day, file name) pairs come to the driver, never bodies.
-    wanted: dict[str, set[str]] = {}
-    for row in pages.select("dt", "file_name").collect():
-        wanted.setdefault(row["dt"], set()).add(row["file_name"])
-    for ds, names in wanted.items():
-        stale = sorted(set(existing_files(day_folder(landing_root, ds))) - names)
-        if stale:
-            raise RuntimeError(f"landing folder of {ds} holds files of another run: {stale}")
-    written = land_files(pages, landing_root) if wanted else 0
-    return LandingResult(sorted(wanted), written)
+    # Used three times below; kept rather than recomputed from the log.
+    pages = pages.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return _land(spark, pages, landing_root)
+    finally:
+        pages.unpersist()
+
+
+def _land(spark: SparkSession, pages: DataFrame, landing_root: str) -> LandingResult:
+    landed_days = sorted(r[0] for r in pages.select("dt").distinct().collect())
+    present = [
+        (ds, name) for ds in landed_days for name in existing_files(day_folder(landing_root, ds))
+    ]
+    if present:
+        on_disk = spark.createDataFrame(present, "dt string, file_name string")
+        stale = on_disk.join(pages.select("dt", "file_name"), ["dt", "file_name"], "left_anti")
+        found = [f"{r['dt']}/{r['file_name']}" for r in stale.orderBy("dt", "file_name").limit(20).collect()]
+        if found:
+            raise RuntimeError(f"landing folders hold files of another landing, such as: {found}")
+    written = land_files(pages, landing_root) if landed_days else 0
+    return LandingResult(landed_days, written)
