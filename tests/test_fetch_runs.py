@@ -1,6 +1,9 @@
 """Where fetch runs end, from fetch-log rows built here (one row per HTTP
 attempt; a null body is an attempt that got no answer)."""
 
+# All pages, bodies, names, paths and ids in this file are made up for the test;
+# some bodies are deliberately corrupted (byte-order marks, truncated JSON).
+
 import datetime as dt
 
 from dayloom.operators.fetches import landed_pages, page_run_report, trim_page_runs

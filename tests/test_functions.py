@@ -1,6 +1,9 @@
 """Column functions: company-list splitting, keyed JSON parsing, page
 numbers from paths, and typed readings of text fields."""
 
+# All pages, bodies, names, paths and ids in this file are made up for the test;
+# some bodies are deliberately corrupted (byte-order marks, truncated JSON).
+
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T

@@ -1,5 +1,8 @@
 """Connected components against a brute-force union-find."""
 
+# All pages, bodies, names, paths and ids in this file are made up for the test;
+# some bodies are deliberately corrupted (byte-order marks, truncated JSON).
+
 import random
 
 import pytest

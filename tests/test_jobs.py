@@ -1,6 +1,9 @@
 """Batch jobs end to end on small inputs built here: landing, bronze,
 silver, sinks, quarantine and the current-catalogue merge."""
 
+# All pages, bodies, names, paths and ids in this file are made up for the test;
+# some bodies are deliberately corrupted (byte-order marks, truncated JSON).
+
 import datetime as dt
 
 import pytest

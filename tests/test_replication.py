@@ -1,6 +1,9 @@
 """Change detection and replication, on commit metadata and tables built
 here.  Snapshot ids are deliberately out of commit order."""
 
+# All pages, bodies, names, paths and ids in this file are made up for the test;
+# some bodies are deliberately corrupted (byte-order marks, truncated JSON).
+
 import datetime as dt
 
 import pytest

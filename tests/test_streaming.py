@@ -1,5 +1,8 @@
 """Streaming jobs survive restarts without losing or repeating rows."""
 
+# All pages, bodies, names, paths and ids in this file are made up for the test;
+# some bodies are deliberately corrupted (byte-order marks, truncated JSON).
+
 import datetime as dt
 
 import pytest
