@@ -9,7 +9,7 @@ attempt, requested_at, status_code, error, body)``.  A run walks pages from
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dayloom.functions.json_pages import is_json_object, is_terminal_body
@@ -39,34 +39,39 @@ def page_responses(fetches: DataFrame, keep_body: bool = False) -> DataFrame:
 
 def trim_page_runs(fetches: DataFrame) -> DataFrame:
     """One row per run: when it started, how many pages it landed, where and
-    why it stopped, and whether it reached the end of the catalogue."""
+    why it stopped, and whether it reached the end of the catalogue.
+
+    No run is ever sorted in one task: the first missing page is the
+    smallest page ``p + 1`` (or 0) that has no response, found with a keyed
+    anti join, and every per-run figure is a partial-then-final aggregate.
+    """
     started = fetches.groupBy(*RUN_KEYS).agg(F.min("requested_at").alias("started_at"))
     pages = page_responses(fetches).where(F.col("page") >= 0)
-    # The n-th page in page order (from 0) is page n unless one is missing.
-    w = Window.partitionBy(*RUN_KEYS).orderBy("page")
-    indexed = pages.withColumn("_idx", F.row_number().over(w) - 1)
-    ends = indexed.groupBy(*RUN_KEYS).agg(
-        F.min(F.when(F.col("status") != "ok", F.col("page"))).alias("_bad"),
-        F.min(F.when(F.col("page") != F.col("_idx"), F.col("_idx"))).alias("_gap"),
-        F.count(F.lit(1)).alias("_pages"),
-        F.min_by("status", F.when(F.col("status") != "ok", F.col("page"))).alias("_bad_status"),
+    keys = pages.select(*RUN_KEYS, "page")
+    successors = keys.select(*RUN_KEYS, (F.col("page") + 1).alias("page")).unionByName(
+        started.select(*RUN_KEYS, F.lit(0).alias("page"))
     )
-    missing_at = F.coalesce(F.col("_gap"), F.col("_pages").cast("int"))
-    stop = F.when(F.col("_bad").isNull() | (missing_at < F.col("_bad")), missing_at).otherwise(F.col("_bad"))
-    reason = F.when(F.col("_bad").isNull() | (missing_at < F.col("_bad")), F.lit("missing")).otherwise(F.col("_bad_status"))
-    runs = started.join(ends, RUN_KEYS, "left").select(
-        *RUN_KEYS,
-        "started_at",
-        F.coalesce(stop, F.lit(0)).cast("int").alias("stop_page"),
-        F.coalesce(reason, F.lit("missing")).alias("stop_reason"),
+    missing = (
+        successors.join(keys, [*RUN_KEYS, "page"], "left_anti")
+        .groupBy(*RUN_KEYS)
+        .agg(F.min("page").alias("_missing"))
+    )
+    bad = (
+        pages.where(F.col("status") != "ok")
+        .groupBy(*RUN_KEYS)
+        .agg(F.min("page").alias("_bad"), F.min_by("status", "page").alias("_bad_status"))
     )
+    runs = started.join(missing, RUN_KEYS, "left").join(bad, RUN_KEYS, "left")
+    stop_at_gap = F.col("_bad").isNull() | (F.col("_missing") < F.col("_bad"))
+    stop = F.when(stop_at_gap, F.col("_missing")).otherwise(F.col("_bad")).cast("int")
+    reason = F.when(stop_at_gap, F.lit("missing")).otherwise(F.col("_bad_status"))
     return runs.select(
         *RUN_KEYS,
         "started_at",
-        F.col("stop_page").alias("pages_landed"),
-        "stop_page",
-        "stop_reason",
-        (F.col("stop_reason") == "end").alias("complete"),
+        stop.alias("pages_landed"),
+        stop.alias("stop_page"),
+        reason.alias("stop_reason"),
+        (reason == "end").alias("complete"),
     )
 
 
