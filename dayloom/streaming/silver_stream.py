@@ -20,6 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 from dayloom.operators.records import flatten_record, latest_per_key, normalize_columns, silver_order
 from dayloom.schema import BRONZE_SCHEMA, SILVER_COLUMNS, SILVER_SCHEMA
 from dayloom.sources import tables
+from dayloom.workspace import checkpoint_dir, materialize
 
 RANK_COLUMNS = ["page", "position", "source_file"]
 
@@ -61,7 +62,7 @@ def merge_batch(spark: SparkSession, batch: DataFrame, state_path: str) -> None:
         merged = current.unionByName(new)
     winners = latest_per_key(merged, ["dt", "appid"], silver_order()).select(*STATE_SCHEMA.fieldNames())
     # Materialise the merged days before their folders are replaced.
-    tables.overwrite_partitions(winners.checkpoint(), state_path)
+    tables.overwrite_partitions(materialize(winners), state_path)
 
 
 def start_silver_stream(
@@ -71,8 +72,6 @@ def start_silver_stream(
     checkpoint: str,
     available_now: bool = True,
 ) -> StreamingQuery:
-    from dayloom.workspace import checkpoint_dir
-
     checkpoint_dir(spark)
     writer = (
         bronze_stream.writeStream.foreachBatch(lambda batch, _id: merge_batch(spark, batch, state_path))
