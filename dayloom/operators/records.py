@@ -119,3 +119,17 @@ def dedup_latest(silver: DataFrame) -> DataFrame:
 def current_apps(silver: DataFrame) -> DataFrame:
     """Deduplicated silver rows with a known app id."""
     return dedup_latest(silver.where(F.col("appid").isNotNull()))
+
+
+def current_catalog_rows(silver: DataFrame) -> DataFrame:
+    """The newest row of every known app across all days (greatest day,
+    then latest ingestion, then greater run id), with ``first_seen``, the
+    app's earliest day.  One window partition holds one app's days."""
+    known = silver.where(F.col("appid").isNotNull())
+    with_first = known.withColumn("first_seen", F.min("dt").over(Window.partitionBy("appid")))
+    return latest_per_key(
+        with_first,
+        ["appid"],
+        [F.col("dt").desc(), F.col("ingestion_timestamp").desc(), F.col("run_id").desc()]
+        + [F.col(c).desc_nulls_last() for c in TIE_BREAK_COLUMNS],
+    ).select(*SILVER_COLUMNS, "first_seen")

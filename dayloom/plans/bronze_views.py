@@ -14,6 +14,7 @@ BRONZE = "bronze_pages"
 
 
 def bronze(spark: SparkSession, root: str) -> DataFrame:
+    """The bronze table as stored."""
     return tables.read_table(spark, root, BRONZE)
 
 
@@ -33,34 +34,42 @@ def explode_records(spark: SparkSession, root: str) -> DataFrame:
 
 
 def flatten_record(spark: SparkSession, root: str) -> DataFrame:
+    """One row per record with its fields as columns and the lineage of its page."""
     return records.flatten_record(bronze(spark, root))
 
 
 def normalize_columns(spark: SparkSession, root: str) -> DataFrame:
+    """Every parsed record in the silver column order, names lowercased, with file and position."""
     return records.normalize_columns(records.flatten_record(bronze(spark, root)), carry=["source_file", "position"])
 
 
 def map_key_mismatches(spark: SparkSession, root: str) -> DataFrame:
+    """Records whose page key is not the decimal text of their own app id."""
     return quality.map_key_mismatches(quality.page_records(bronze(spark, root)))
 
 
 def duplicate_records_report(spark: SparkSession, root: str) -> DataFrame:
+    """Apps delivered more than once on a bronze day, on which pages, and whether copies differ."""
     return quality.duplicate_records_report(quality.page_records(bronze(spark, root)))
 
 
 def field_type_errors(spark: SparkSession, root: str) -> DataFrame:
+    """Per day and field: values lost to type mismatch and field names the schema ignores."""
     return quality.field_type_errors(bronze(spark, root))
 
 
 def parse_quality_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per bronze day: pages, void and empty pages, records, records without id, apps, surplus."""
     return quality.parse_quality_report(bronze(spark, root))
 
 
 def quarantined_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Bronze pages that cannot yield records, with the reason."""
     return quality.quarantine_bad_pages(bronze(spark, root))
 
 
 def stale_landing_files(spark: SparkSession, root: str) -> DataFrame:
+    """Bronze rows from leftover files, and whether a proper file of the same page exists."""
     return quality.stale_landing_files(bronze(spark, root))
 
 

@@ -14,14 +14,17 @@ FETCHES = "page_fetches"
 
 
 def fetch_log(spark: SparkSession, root: str) -> DataFrame:
+    """The fetch log as stored."""
     return tables.read_table(spark, root, FETCHES)
 
 
 def trim_page_runs(spark: SparkSession, root: str) -> DataFrame:
+    """Where each fetch run stopped, pages landed, and whether it reached the end."""
     return fetches.trim_page_runs(fetch_log(spark, root))
 
 
 def page_run_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per day: runs, complete runs, attempts, failures, and the run whose pages land."""
     return fetches.page_run_report(fetch_log(spark, root))
 
 

@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dayloom.operators import companies, history, records
 from dayloom.operators.compare import reconcile_days, repeated_rows
 from dayloom.operators.graph import connected_components
-from dayloom.operators.records import latest_per_key
 from dayloom.functions import names as name_lists
 from dayloom.functions.values import day_date, owners_high, owners_low, utc_date
 from dayloom.sources import tables
@@ -20,6 +19,7 @@ SERVING = "serving_games"
 
 
 def silver(spark: SparkSession, root: str) -> DataFrame:
+    """The silver table as stored."""
     return tables.read_table(spark, root, SILVER)
 
 
@@ -49,75 +49,76 @@ def split_entity_names(spark: SparkSession, root: str) -> DataFrame:
 
 
 def app_history_scd2(spark: SparkSession, root: str) -> DataFrame:
+    """Versioned history per app: one row per run of days with unchanged descriptive values."""
     return history.app_history_scd2(apps(spark, root))
 
 
 def day_over_day_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Per day: apps present, added, removed and changed against the previous day with rows."""
     return history.day_over_day_changes(apps(spark, root))
 
 
 def app_presence(spark: SparkSession, root: str) -> DataFrame:
+    """First and last day of every app, days present, days missed in between, and whether it left."""
     s = silver(spark, root)
     return history.app_presence(s.where(F.col("appid").isNotNull()), s)
 
 
 def price_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Every day an app's price or discount differs from its previous observed day."""
     return history.price_changes(apps(spark, root))
 
 
 def owners_bounds(spark: SparkSession, root: str) -> DataFrame:
+    """Numeric lower and upper bounds of the owner-count range text per app and day."""
     return apps(spark, root).select(
         "dt", "appid", "owners", owners_low("owners").alias("owners_low"), owners_high("owners").alias("owners_high")
     )
 
 
 def top_ccu_per_day(spark: SparkSession, root: str) -> DataFrame:
+    """The ten apps with most concurrent users on each day."""
     return history.top_ccu_per_day(apps(spark, root), 10)
 
 
 def ccu_rolling_week(spark: SparkSession, root: str) -> DataFrame:
+    """Each app's concurrent users smoothed over the trailing seven calendar days."""
     return history.ccu_rolling_week(apps(spark, root))
 
 
 def publisher_daily_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Per day and publisher company: apps, summed players and reviews, and the positive share."""
     a = apps(spark, root)
     return companies.publisher_daily_totals(a, companies.company_bridge(a, "publisher", "publisher_name"))
 
 
 def current_catalog(spark: SparkSession, root: str) -> DataFrame:
     """The newest row of every app across all days, with its first day."""
-    return current_rows(silver(spark, root))
-
-
-def current_rows(silver_rows: DataFrame) -> DataFrame:
-    known = silver_rows.where(F.col("appid").isNotNull())
-    w = Window.partitionBy("appid")
-    with_first = known.withColumn("first_seen", F.min("dt").over(w))
-    return latest_per_key(
-        with_first,
-        ["appid"],
-        [F.col("dt").desc(), F.col("ingestion_timestamp").desc(), F.col("run_id").desc()]
-        + [F.col(c).desc_nulls_last() for c in records.TIE_BREAK_COLUMNS],
-    ).select(*SILVER_COLUMNS, "first_seen")
+    return records.current_catalog_rows(silver(spark, root))
 
 
 def company_portfolio(spark: SparkSession, root: str) -> DataFrame:
+    """Per company of the current catalogue: apps developed, published, in total, and their ccu."""
     return companies.company_portfolio(current_catalog(spark, root))
 
 
 def approx_distinct_apps(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated number of distinct apps per day."""
     return companies.approx_distinct_per_day(silver(spark, root), "appid", "apps_estimate")
 
 
 def approx_ccu_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated median, 90th and 99th percentile of concurrent users per day."""
     return companies.approx_quantiles_per_day(apps(spark, root), "ccu")
 
 
 def approx_top_publishers(spark: SparkSession, root: str) -> DataFrame:
+    """Publisher companies holding at least one percent of all app-day links, with counts."""
     return companies.frequent_names(publisher_bridge(spark, root), "publisher_name", 0.01)
 
 
 def approx_distinct_developers(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated number of distinct developer companies per day."""
     return companies.approx_distinct_per_day(developer_bridge(spark, root), "developer_name", "developers_estimate")
 
 
@@ -148,18 +149,22 @@ def company_groups(spark: SparkSession, root: str) -> DataFrame:
 
 
 def list_partitions(spark: SparkSession, root: str) -> DataFrame:
+    """Days that hold rows."""
     return tables.list_partitions(silver(spark, root))
 
 
 def partition_row_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Rows per day, duplicates included."""
     return tables.partition_row_counts(silver(spark, root))
 
 
 def scan_partition(spark: SparkSession, root: str, ds: str) -> DataFrame:
+    """Every row of one day."""
     return tables.scan_partition(silver(spark, root), ds)
 
 
 def scan_partition_list(spark: SparkSession, root: str, days: list[str]) -> DataFrame:
+    """Every row of a list of days; a repeated day does not repeat rows."""
     return tables.scan_partition_list(silver(spark, root), days)
 
 
@@ -182,10 +187,12 @@ def late_ingestion_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def source_target_reconcile(spark: SparkSession, root: str) -> DataFrame:
+    """Each day of the silver table compared with its serving copy, row for row."""
     return reconcile_days(silver(spark, root), tables.read_table(spark, root, SERVING), SILVER_COLUMNS)
 
 
 def serving_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Rows the serving table holds more than once."""
     return repeated_rows(tables.read_table(spark, root, SERVING), SILVER_COLUMNS).select(
         "dt", "appid", "run_id", "copies"
     )

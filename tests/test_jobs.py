@@ -7,7 +7,6 @@ silver, sinks, quarantine and the current-catalogue merge."""
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from dayloom.jobs import bronze, current, quarantine, silver
 from dayloom.jobs.landing import land_pages

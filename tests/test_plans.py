@@ -2,7 +2,6 @@
 rows before its shuffle, hot-key aggregates combine map-side, and the
 parse path stays in the JVM."""
 
-from pyspark.sql import functions as F
 
 from dayloom.operators import companies, records
 from dayloom.plans import bronze_views, silver_views

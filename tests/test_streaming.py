@@ -6,7 +6,6 @@
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from dayloom.jobs.bronze import read_bronze
 from dayloom.operators.records import silver_rows
