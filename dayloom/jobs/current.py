@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 
 from dayloom.operators.records import TIE_BREAK_COLUMNS, latest_per_key
 from dayloom.schema import SILVER_COLUMNS, SILVER_SCHEMA
+from dayloom.sources.tables import path_exists, write_counted
 
 CURRENT_SCHEMA = T.StructType(
     SILVER_SCHEMA.fields
@@ -36,11 +37,6 @@ def newest_per_app(rows: DataFrame) -> DataFrame:
     )
 
 
-def _path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
-
 
 def read_current(spark: SparkSession, current_path: str) -> DataFrame:
     return spark.read.schema(CURRENT_SCHEMA).parquet(current_path)
@@ -55,13 +51,11 @@ def merge_current(spark: SparkSession, current_path: str, silver_rows: DataFrame
         .withColumn("bucket", F.pmod(F.xxhash64("appid"), F.lit(buckets)).cast("int"))
     )
     merged = incoming
-    if _path_exists(spark, current_path):
+    if path_exists(spark, current_path):
         existing = read_current(spark, current_path)
         touched = incoming.select("bucket").distinct()
         merged = existing.join(touched, "bucket", "left_semi").select(*incoming.columns).unionByName(incoming)
     result = newest_per_app(merged).select(*CURRENT_SCHEMA.fieldNames())
-    from dayloom.sources.tables import write_counted
-
     return write_counted(
         result,
         lambda d: d.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(

@@ -43,7 +43,7 @@ def land_pages(spark: SparkSession, fetch_log: DataFrame, landing_root: str, day
 def _land(spark: SparkSession, pages: DataFrame, landing_root: str) -> LandingResult:
     landed_days = sorted(r[0] for r in pages.select("dt").distinct().collect())
     present = [
-        (ds, name) for ds in landed_days for name in existing_files(day_folder(landing_root, ds))
+        (ds, name) for ds in landed_days for name in existing_files(spark, day_folder(landing_root, ds))
     ]
     if present:
         on_disk = spark.createDataFrame(present, "dt string, file_name string")

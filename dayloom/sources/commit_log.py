@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dayloom.schema import COMMIT_FILES_SCHEMA, COMMITS_SCHEMA
+from dayloom.sources.tables import path_exists
 
 
 def read_log(spark: SparkSession, commits_path: str, files_path: str) -> tuple[DataFrame, DataFrame]:
@@ -26,11 +27,6 @@ def read_log(spark: SparkSession, commits_path: str, files_path: str) -> tuple[D
     )
 
 
-def _path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
-
 
 def record_commit(
     spark: SparkSession,
@@ -46,7 +42,7 @@ def record_commit(
     day); returns its snapshot id.  File entries are written first and the
     commit row last, so a half-written commit is never visible as one."""
     seq = 1
-    if _path_exists(spark, commits_path):
+    if path_exists(spark, commits_path):
         last = (
             spark.read.schema(COMMITS_SCHEMA)
             .parquet(commits_path)
