@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 # '<low> .. <high>', each a run of digits optionally grouped by commas.
 _NUMBER = r"([0-9]{1,3}(?:,[0-9]{3})+|[0-9]+)"
-OWNERS_PATTERN = r"(?U)^\s*" + _NUMBER + r"\s*\.\.\s*" + _NUMBER + r"\s*$"
+OWNERS_PATTERN = r"(?U)^\s*" + _NUMBER + r"\s*\.\.\s*" + _NUMBER + r"\s*\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -18,7 +18,7 @@ def parse_int_text(text: Column | str) -> Column:
     """An optional minus sign and decimal digits as an int; anything else,
     or a value beyond 32 bits, gives null."""
     text = _col(text)
-    return F.when(text.rlike(r"^-?[0-9]+$"), text.try_cast("int"))
+    return F.when(text.rlike(r"^-?[0-9]+\z"), text.try_cast("int"))
 
 
 def owners_low(text: Column | str) -> Column:

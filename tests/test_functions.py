@@ -150,6 +150,7 @@ def test_typed_text_fields(spark):
         ("20000 .. 50000", "12.5", 20000, 50000, None),
         ("20,00 .. 50,000", "", None, None, None),
         ("about 5", "99999999999", None, None, None),
+        ("1 .. 2\nx", "12\n", None, None, None),
         (None, None, None, None, None),
     ]
     df = spark.createDataFrame([(o, p) for o, p, *_ in rows], "owners string, price string")
