@@ -1,9 +1,9 @@
 """Company-level views: bridge tables, totals, portfolios and clusters.
 
 Company lists are split with ``functions.names.split_entity_names``.  A few
-companies own a large share of all apps, so every aggregate here is keyed so
-that Spark's partial (map-side) aggregation collapses a hot company before
-the shuffle; nothing collects a company's apps into one row.
+companies own a large share of all apps, so every aggregate here leans on
+Spark's partial (map-side) aggregation to collapse a hot company before the
+shuffle; nothing collects a company's apps into one row.
 """
 
 from __future__ import annotations
@@ -32,16 +32,19 @@ def split_distinct_names(values: DataFrame, column: str) -> DataFrame:
     )
 
 
-def publisher_daily_totals(apps: DataFrame, bridge: DataFrame) -> DataFrame:
+def publisher_daily_totals(apps: DataFrame) -> DataFrame:
     """Per day and publisher company: distinct apps, and sums of ccu,
     positive and negative reviews over those apps, and the positive share.
 
-    An app listing the same company twice counts once: the bridge is first
-    reduced to distinct ``(dt, company, appid)``."""
-    links = bridge.select("dt", "appid", "publisher_name").distinct()
-    metrics = apps.select("dt", "appid", "ccu", "positive", "negative")
-    joined = links.join(metrics, ["dt", "appid"])
-    totals = joined.groupBy("dt", "publisher_name").agg(
+    Each app's list is split and de-duplicated inside its row, then exploded
+    together with the app's metrics, so an app listing a company twice counts
+    once and no join back to the apps is needed: one partial-then-final
+    aggregation per (day, company)."""
+    links = apps.select(
+        "dt", "ccu", "positive", "negative",
+        F.explode(F.array_distinct(split_entity_names("publisher"))).alias("publisher_name"),
+    )
+    totals = links.groupBy("dt", "publisher_name").agg(
         F.count(F.lit(1)).alias("apps"),
         F.coalesce(F.sum("ccu"), F.lit(0)).cast("bigint").alias("total_ccu"),
         F.coalesce(F.sum("positive"), F.lit(0)).cast("bigint").alias("total_positive"),
@@ -54,22 +57,19 @@ def publisher_daily_totals(apps: DataFrame, bridge: DataFrame) -> DataFrame:
 
 
 def company_portfolio(current: DataFrame) -> DataFrame:
-    """Per company of the current catalogue: apps developed, published, in
-    either role, and the sum of their ccu."""
-    dev = current.select(
-        "appid", "ccu", F.explode(split_entity_names("developer")).alias("company"), F.lit(1).alias("is_dev"), F.lit(0).alias("is_pub")
-    )
-    pub = current.select(
-        "appid", "ccu", F.explode(split_entity_names("publisher")).alias("company"), F.lit(0).alias("is_dev"), F.lit(1).alias("is_pub")
-    )
-    per_app = (
-        dev.unionByName(pub)
-        .groupBy("company", "appid")
-        .agg(F.max("is_dev").alias("dev"), F.max("is_pub").alias("pub"), F.max("ccu").alias("ccu"))
+    """Per company of the current catalogue (one row per app): apps
+    developed, published, in either role, and the sum of their ccu.
+
+    Each app becomes one row per company it names, flagged with its roles,
+    so one partial-then-final aggregation per company does the rest."""
+    dev = split_entity_names("developer")
+    pub = split_entity_names("publisher")
+    per_app = current.select(
+        "ccu", dev.alias("_dev"), pub.alias("_pub"), F.explode(F.array_distinct(F.concat(dev, pub))).alias("company")
     )
     return per_app.groupBy("company").agg(
-        F.sum("dev").cast("bigint").alias("apps_developed"),
-        F.sum("pub").cast("bigint").alias("apps_published"),
+        F.count(F.when(F.array_contains("_dev", F.col("company")), 1)).alias("apps_developed"),
+        F.count(F.when(F.array_contains("_pub", F.col("company")), 1)).alias("apps_published"),
         F.count(F.lit(1)).alias("apps_total"),
         F.coalesce(F.sum("ccu"), F.lit(0)).cast("bigint").alias("current_ccu"),
     )

@@ -88,8 +88,7 @@ def ccu_rolling_week(spark: SparkSession, root: str) -> DataFrame:
 
 def publisher_daily_totals(spark: SparkSession, root: str) -> DataFrame:
     """Per day and publisher company: apps, summed players and reviews, and the positive share."""
-    a = apps(spark, root)
-    return companies.publisher_daily_totals(a, companies.company_bridge(a, "publisher", "publisher_name"))
+    return companies.publisher_daily_totals(apps(spark, root))
 
 
 def current_catalog(spark: SparkSession, root: str) -> DataFrame:

@@ -46,6 +46,6 @@ def test_column_pruning_on_bridge(spark):
 
 def test_company_totals_combine_map_side(spark):
     a = records.current_apps(silver_views.silver(spark, data_dir("sf0.01")))
-    df = companies.publisher_daily_totals(a, companies.company_bridge(a, "publisher", "publisher_name"))
+    df = companies.publisher_daily_totals(a)
     text = plan(df)
     assert "partial_sum" in text and "partial_count" in text
