@@ -4,8 +4,10 @@ winner per app is upserted as pages arrive.
 The merged state keeps, beside the silver columns, the keys that rank a
 record (page, position in the page, file), so that a later arrival replaces
 the current row of its ``(dt, appid)`` only when it ranks higher under the
-silver order.  Each micro-batch reads the state of the days it touches,
-merges, and replaces just those days with dynamic partition overwrite.
+silver order.  The state is partitioned by day and by a hash bucket of the
+app id; each micro-batch reads only the (day, bucket) partitions its rows
+touch, merges, and replaces just those partitions with dynamic partition
+overwrite, so a batch never rewrites a whole day.
 Replaying a batch after a failure merges the same rows again and gives the
 same state, so the sink is idempotent and progress lives in the checkpoint.
 """
@@ -13,6 +15,7 @@ same state, so the sink is idempotent and progress lives in the checkpoint.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
@@ -30,15 +33,23 @@ STATE_SCHEMA = T.StructType(
         T.StructField("position", T.IntegerType()),
         T.StructField("source_file", T.StringType()),
         T.StructField("dt", T.StringType()),
+        T.StructField("bucket", T.IntegerType()),
     ]
 )
 
+BUCKETS = 64
 
-def candidates(bronze_rows: DataFrame) -> DataFrame:
-    """Silver rows of a batch of bronze rows with their rank keys."""
+
+def candidates(bronze_rows: DataFrame, buckets: int = BUCKETS) -> DataFrame:
+    """Silver rows of a batch of bronze rows with their rank keys and the
+    app id's bucket (null app ids share one bucket)."""
     records = flatten_record(bronze_rows)
     best = latest_per_key(records, ["dt", "appid"], silver_order())
-    return normalize_columns(best, carry=RANK_COLUMNS).select(*STATE_SCHEMA.fieldNames())
+    return (
+        normalize_columns(best, carry=RANK_COLUMNS)
+        .withColumn("bucket", F.pmod(F.xxhash64("appid"), F.lit(buckets)).cast("int"))
+        .select(*STATE_SCHEMA.fieldNames())
+    )
 
 
 def read_state(spark: SparkSession, state_path: str) -> DataFrame:
@@ -51,17 +62,25 @@ def read_silver_view(spark: SparkSession, state_path: str) -> DataFrame:
 
 
 def merge_batch(spark: SparkSession, batch: DataFrame, state_path: str) -> None:
-    new = candidates(batch)
-    days = [r[0] for r in new.select("dt").distinct().collect()]
+    new = materialize(candidates(batch))
+    touched = new.select("dt", "bucket").distinct()
+    days = [r[0] for r in touched.select("dt").distinct().collect()]
     if not days:
         return
     merged = new
     if tables.path_exists(spark, state_path):
-        current = tables.scan_partition_list(read_state(spark, state_path), days)
+        # The day filter prunes to the touched days; the semi join on the
+        # bucket keeps only the touched (day, bucket) partitions.  The
+        # touched list is at most days x buckets rows, safe to broadcast.
+        current = tables.scan_partition_list(read_state(spark, state_path), days).join(
+            F.broadcast(touched), ["dt", "bucket"], "left_semi"
+        )
         merged = current.unionByName(new)
     winners = latest_per_key(merged, ["dt", "appid"], silver_order()).select(*STATE_SCHEMA.fieldNames())
-    # Materialise the merged days before their folders are replaced.
-    tables.overwrite_partitions(materialize(winners), state_path)
+    # Materialise the merged partitions before their folders are replaced.
+    materialize(winners).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+        "dt", "bucket"
+    ).parquet(state_path)
 
 
 def start_silver_stream(
