@@ -114,3 +114,27 @@ def landed_pages(fetches: DataFrame) -> DataFrame:
         .where(F.col("page") < F.col("pages_landed"))
         .select("dt", "run_id", page_file_name("page").alias("file_name"), "page", "body")
     )
+
+
+def fetch_run_timing(fetches: DataFrame) -> DataFrame:
+    """Per run: first and last request, the seconds between them, attempts,
+    pages that needed more than one attempt, and failed attempts.  Log rows
+    repeated with the same ``fetch_id`` count once."""
+    unique = fetches.dropDuplicates(["fetch_id"])
+    per_page = unique.groupBy(*RUN_KEYS, "page").agg(F.count(F.lit(1)).alias("_tries"))
+    retried = per_page.groupBy(*RUN_KEYS).agg(F.count(F.when(F.col("_tries") > 1, 1)).alias("retried_pages"))
+    runs = unique.groupBy(*RUN_KEYS).agg(
+        F.min("requested_at").alias("first_request"),
+        F.max("requested_at").alias("last_request"),
+        F.count(F.lit(1)).alias("attempts"),
+        F.count(F.when(F.col("body").isNull(), 1)).alias("failed_attempts"),
+    )
+    return runs.join(retried, RUN_KEYS).select(
+        *RUN_KEYS,
+        "first_request",
+        "last_request",
+        ((F.unix_micros("last_request") - F.unix_micros("first_request")) / F.lit(1_000_000)).alias("duration_seconds"),
+        "attempts",
+        "retried_pages",
+        "failed_attempts",
+    )

@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dayloom.functions.values import day_date, parse_int_text
+from dayloom.functions.values import day_date, owners_high, owners_low, parse_int_text
 from dayloom.schema import TRACKED_COLUMNS
 
 
@@ -168,3 +168,30 @@ def top_ccu_per_day(apps: DataFrame, k: int = 10) -> DataFrame:
     w = Window.partitionBy("dt").orderBy(F.col("ccu").desc(), F.col("appid").asc())
     ranked = apps.where(F.col("ccu").isNotNull()).withColumn("ccu_rank", F.row_number().over(w))
     return ranked.where(F.col("ccu_rank") <= k).select("dt", "ccu_rank", "appid", "game_title", "ccu")
+
+
+def owners_band_moves(apps: DataFrame) -> DataFrame:
+    """Days on which an app's owner band (the parsed lower bound of its
+    owner range) moved up or down from its previous observed day with a
+    parsed band."""
+    banded = apps.select(
+        "dt", "appid", "owners", owners_low("owners").alias("low"), owners_high("owners").alias("high")
+    ).where(F.col("low").isNotNull())
+    w = Window.partitionBy("appid").orderBy("dt")
+    steps = banded.select(
+        "dt",
+        "appid",
+        F.lag("dt").over(w).alias("prev_dt"),
+        F.lag("owners").over(w).alias("old_owners"),
+        F.col("owners").alias("new_owners"),
+        F.lag("low").over(w).alias("_old_low"),
+        F.col("low").alias("_new_low"),
+    )
+    return steps.where(F.col("prev_dt").isNotNull() & (F.col("_old_low") != F.col("_new_low"))).select(
+        "dt",
+        "appid",
+        "prev_dt",
+        "old_owners",
+        "new_owners",
+        F.when(F.col("_new_low") > F.col("_old_low"), F.lit("up")).otherwise(F.lit("down")).alias("direction"),
+    )

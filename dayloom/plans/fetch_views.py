@@ -28,6 +28,11 @@ def page_run_report(spark: SparkSession, root: str) -> DataFrame:
     return fetches.page_run_report(fetch_log(spark, root))
 
 
+def fetch_run_timing(spark: SparkSession, root: str) -> DataFrame:
+    """Per fetch run: time span, attempts, retried pages and failed attempts."""
+    return fetches.fetch_run_timing(fetch_log(spark, root))
+
+
 def landed_pages(spark: SparkSession, root: str) -> DataFrame:
     """The files landing would hold for every fetched day."""
     return fetches.landed_pages(fetch_log(spark, root))

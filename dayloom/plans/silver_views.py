@@ -76,6 +76,11 @@ def owners_bounds(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def owners_band_moves(spark: SparkSession, root: str) -> DataFrame:
+    """Days on which an app's owner band moved up or down from its previous observed band."""
+    return history.owners_band_moves(apps(spark, root))
+
+
 def top_ccu_per_day(spark: SparkSession, root: str) -> DataFrame:
     """The ten apps with most concurrent users on each day."""
     return history.top_ccu_per_day(apps(spark, root), 10)
