@@ -51,15 +51,17 @@ def explode_records(
     payload: str = "payload",
     record_schema: T.StructType = APP_RECORD_SCHEMA,
     keep: list[str] | None = None,
+    parsed: str | None = None,
 ) -> DataFrame:
     """One row per map entry: the kept columns, ``position`` (0-based order
     in the page), ``map_key`` and ``record``.  Null and empty maps give no
-    rows; a null record gives one row whose record is null."""
-    keep = [c for c in df.columns if c != payload] if keep is None else keep
-    return df.select(
-        *keep,
-        F.posexplode(parse_keyed_json(F.col(payload), record_schema)).alias("position", "map_key", "record"),
-    )
+    rows; a null record gives one row whose record is null.
+
+    ``parsed`` names a column that already holds the parsed page, so a job
+    that also inspects the parsed map parses each page only once."""
+    keep = [c for c in df.columns if c not in (payload, parsed)] if keep is None else keep
+    page = F.col(parsed) if parsed else parse_keyed_json(F.col(payload), record_schema)
+    return df.select(*keep, F.posexplode(page).alias("position", "map_key", "record"))
 
 
 def is_valid_json(text: Column) -> Column:

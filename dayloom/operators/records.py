@@ -46,13 +46,13 @@ def audit_columns(files: DataFrame, ingested_at: Column, source: str, run_id: st
     ).select(*BRONZE_COLUMNS)
 
 
-def flatten_record(bronze: DataFrame) -> DataFrame:
+def flatten_record(bronze: DataFrame, parsed: str | None = None) -> DataFrame:
     """One row per record of each page: the 17 record fields, then the
     lineage of the bronze row (run, ingestion time, day, page, position in
     the page, file).  The map key is dropped; identity is the record's own
     ``appid``."""
     exploded = explode_records(
-        bronze, keep=["run_id", "ingestion_timestamp", "dt", "page", "source_file"]
+        bronze, keep=["run_id", "ingestion_timestamp", "dt", "page", "source_file"], parsed=parsed
     )
     return exploded.select(
         *[F.col("record")[n].alias(n) for n in RECORD_FIELD_NAMES],
@@ -91,10 +91,11 @@ def silver_order() -> list[Column]:
     ]
 
 
-def silver_rows(bronze: DataFrame) -> DataFrame:
+def silver_rows(bronze: DataFrame, parsed: str | None = None) -> DataFrame:
     """Typed, deduplicated silver rows of any number of bronze days: one row
-    per ``(dt, appid)``, null appids forming one group per day."""
-    records = flatten_record(bronze)
+    per ``(dt, appid)``, null appids forming one group per day.  ``parsed``
+    names a column holding the already parsed page, if any."""
+    records = flatten_record(bronze, parsed)
     winners = latest_per_key(records, ["dt", "appid"], silver_order())
     return normalize_columns(winners)
 
