@@ -155,3 +155,18 @@ def test_quarantine_keeps_good_pages_flowing(spark, scratch):
     assert report.quarantined == 3 and report.silver_rows == 1
     got = sorted((r["source_file"], r["reason"], r["payload_length"]) for r in quarantine.read_quarantine(spark, f"{scratch}/q").collect())
     assert got == [("array", "not_object", 11), ("bom", "unparseable", 10), ("scalar", "scalar_value", 19)]
+
+
+def test_command_line_runs_bronze_and_silver(spark, scratch):
+    from dayloom.jobs.__main__ import main
+
+    root = f"{scratch}/landing"
+    land(spark, root, [("d1", "page=0000.json", '{"1": {"appid": 1, "name": "One"}}')])
+    report = main(["bronze", "--landing", root, "--bronze", f"{scratch}/bronze", "--ds", "d1", "--run-id", "cli"])
+    assert report["rows_written"] == 1
+    spark.conf.set("spark.dayloom.ds", "d1")
+    try:
+        report = main(["silver", "--bronze", f"{scratch}/bronze", "--silver", f"{scratch}/silver"])
+    finally:
+        spark.conf.unset("spark.dayloom.ds")
+    assert report["read_back"] == {"d1": 1}
