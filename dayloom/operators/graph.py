@@ -18,28 +18,30 @@ from pyspark.sql import functions as F
 from dayloom.workspace import materialize
 
 
-def _symmetric(edges: DataFrame) -> DataFrame:
-    return edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
+def _oriented(edges: DataFrame) -> DataFrame:
+    """Edges as distinct (larger, smaller) pairs without self loops."""
+    return (
+        edges.select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst"))
+        .where(F.col("src") != F.col("dst"))
+        .distinct()
+    )
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Link every neighbour larger than a node to the node's smallest
-    neighbour (or itself)."""
-    sym = _symmetric(edges)
+    neighbour (or itself).  ``edges`` are distinct (larger, smaller) pairs,
+    so both directions together hold no repeats."""
+    sym = edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     least = sym.groupBy("src").agg(F.least(F.min("dst"), F.col("src")).alias("m"))
-    return (
-        sym.where(F.col("dst") > F.col("src"))
-        .join(least, "src")
-        .select(F.col("dst").alias("src"), F.col("m").alias("dst"))
-        .distinct()
+    return sym.where(F.col("dst") > F.col("src")).join(least, "src").select(
+        F.col("dst").alias("src"), F.col("m").alias("dst")
     )
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
-    """Link a node and its smaller neighbours to the smallest of them."""
-    oriented = edges.select(
-        F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst")
-    ).where(F.col("src") != F.col("dst")).distinct()
+    """Link a node and its smaller neighbours to the smallest of them;
+    returns distinct (larger, smaller) pairs."""
+    oriented = _oriented(edges)
     least = oriented.groupBy("src").agg(F.min("dst").alias("m"))
     to_least = oriented.join(least, "src").select(F.col("dst").alias("src"), F.col("m").alias("dst"))
     own = least.select("src", F.col("m").alias("dst"))
@@ -58,7 +60,7 @@ def connected_components(spark: SparkSession, nodes: DataFrame, edges: DataFrame
     node of its component.  ``nodes``: column ``node``; ``edges``: columns
     ``src`` and ``dst`` of the same type.  Isolated nodes are their own
     component."""
-    current = materialize(edges.select("src", "dst").where(F.col("src") != F.col("dst")).distinct())
+    current = materialize(_oriented(edges.select("src", "dst")))
     seen = _fingerprint(current)
     for _ in range(max_rounds):
         current = materialize(_small_star(_large_star(current)))

@@ -135,7 +135,10 @@ def company_groups(spark: SparkSession, root: str) -> DataFrame:
         F.array_distinct(
             F.concat(name_lists.split_entity_names("developer"), name_lists.split_entity_names("publisher"))
         ).alias("names")
-    ).where(F.size("names") > 0).distinct()
+    ).distinct()
+    # No filter on the split lists here: Spark would push it below the
+    # distinct and split every row instead of every distinct pair.  Empty
+    # lists simply yield no node and no edge.
     # The distinct name lists are far fewer than rows; cut them once so the
     # splitting is not repeated for edges, nodes and the final join.
     names = materialize(names)
