@@ -132,3 +132,26 @@ def test_replication_plan_and_lag(spark, lake):
     lag = {r["target"]: (r["commits_behind"], r["days_behind"], r["lag_seconds"]) for r in
            changes.replication_lag(commits, files, state).collect()}
     assert lag == {"a": (1, 1, 3600), "b": (0, 0, 0), "c": (3, 3, None), "d": (0, 0, None), "e": (3, 3, None)}
+
+
+def test_database_target_is_created_then_replaced(spark, lake, scratch):
+    """An embedded in-memory Derby database inside this Spark process: no
+    server and no port."""
+    import uuid
+
+    from dayloom.sources import jdbc
+
+    commits, files = lake
+    url = f"jdbc:derby:memory:t{uuid.uuid4().hex[:8]};create=true"
+    props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    state = f"{scratch}/state"
+    state_table(spark, state, [(SRC, TGT, 500, T0, 1)])
+    src = source_rows(spark, [(1, "a", "d1"), (2, "b", "d1"), (3, "c", "d3")])
+    first = replication.replicate_to_database(spark, src, url, "SERVE_T", props, commits, files, state, SRC, TGT)
+    assert first.plan.days == ["d1", "d3"] and first.rows_written == 3
+    state_table(spark, state, [(SRC, TGT, 900, T0, 1)])
+    only_one = source_rows(spark, [(1, "a", "d1")])
+    again = replication.replicate_to_database(spark, only_one, url, "SERVE_T", props, commits, files, state, SRC, TGT)
+    assert again.plan.days == ["d1"]
+    got = sorted(tuple(r) for r in jdbc.read_table(spark, url, "SERVE_T", props).select("appid", "dt").collect())
+    assert got == [(1, "d1"), (3, "d3")]
