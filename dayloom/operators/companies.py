@@ -8,7 +8,7 @@ shuffle; nothing collects a company's apps into one row.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dayloom.functions.names import split_entity_names
@@ -103,3 +103,42 @@ def frequent_names(bridge: DataFrame, column: str, min_share: float = 0.01) -> D
     counts = bridge.groupBy(column).agg(F.count(F.lit(1)).alias("rows_estimate"))
     total = bridge.select(F.count(F.lit(1))).scalar()
     return counts.where(F.col("rows_estimate") >= F.lit(min_share) * total).select(column, "rows_estimate")
+
+
+def publisher_churn(apps: DataFrame, days: DataFrame) -> DataFrame:
+    """Per publisher company and table day (after the first): apps it lists
+    that day, apps that entered its list since the previous table day, and
+    apps that left it.
+
+    ``days`` are the table's days with a running ``day_index``.  Each
+    (company, app) pair is windowed over its own days only, bounded by the
+    calendar; the per-company counts are partial-then-final aggregates."""
+    links = apps.select(
+        "dt", "appid", F.explode(F.array_distinct(split_entity_names("publisher"))).alias("publisher_name")
+    ).join(F.broadcast(days), "dt")
+    w = Window.partitionBy("publisher_name", "appid").orderBy("day_index")
+    steps = links.select(
+        "publisher_name",
+        "day_index",
+        (F.coalesce(F.lag("day_index").over(w), F.lit(-2)) != F.col("day_index") - 1).alias("entered"),
+        (F.coalesce(F.lead("day_index").over(w), F.lit(-2)) != F.col("day_index") + 1).alias("leaves_next"),
+    )
+    present = steps.groupBy("publisher_name", "day_index").agg(
+        F.count(F.lit(1)).alias("apps"), F.count(F.when(F.col("entered"), 1)).alias("entered")
+    )
+    left = (
+        steps.where(F.col("leaves_next"))
+        .groupBy("publisher_name", (F.col("day_index") + 1).alias("day_index"))
+        .agg(F.count(F.lit(1)).alias("left"))
+    )
+    last_index = days.select(F.max("day_index")).scalar()
+    counts = present.join(left, ["publisher_name", "day_index"], "full_outer").where(
+        (F.col("day_index") > 0) & (F.col("day_index") <= last_index)
+    )
+    return counts.join(F.broadcast(days), "day_index").select(
+        "publisher_name",
+        "dt",
+        F.coalesce("apps", F.lit(0)).cast("bigint").alias("apps"),
+        F.coalesce("entered", F.lit(0)).cast("bigint").alias("entered"),
+        F.coalesce("left", F.lit(0)).cast("bigint").alias("left"),
+    )

@@ -101,6 +101,12 @@ def current_catalog(spark: SparkSession, root: str) -> DataFrame:
     return records.current_catalog_rows(silver(spark, root))
 
 
+def catalogue_churn_by_publisher(spark: SparkSession, root: str) -> DataFrame:
+    """Per publisher company and table day: apps listed, apps that entered its list and apps that left."""
+    a = apps(spark, root)
+    return companies.publisher_churn(a, history.table_days(a))
+
+
 def company_portfolio(spark: SparkSession, root: str) -> DataFrame:
     """Per company of the current catalogue: apps developed, published, in total, and their ccu."""
     return companies.company_portfolio(current_catalog(spark, root))
