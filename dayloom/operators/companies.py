@@ -131,10 +131,8 @@ def publisher_churn(apps: DataFrame, days: DataFrame) -> DataFrame:
         .groupBy("publisher_name", (F.col("day_index") + 1).alias("day_index"))
         .agg(F.count(F.lit(1)).alias("left"))
     )
-    last_index = days.select(F.max("day_index")).scalar()
-    counts = present.join(left, ["publisher_name", "day_index"], "full_outer").where(
-        (F.col("day_index") > 0) & (F.col("day_index") <= last_index)
-    )
+    # The join with the day list also drops "left after the last day".
+    counts = present.join(left, ["publisher_name", "day_index"], "full_outer").where(F.col("day_index") > 0)
     return counts.join(F.broadcast(days), "day_index").select(
         "publisher_name",
         "dt",
