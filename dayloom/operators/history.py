@@ -62,10 +62,15 @@ def table_days(silver: DataFrame) -> DataFrame:
     return days.select("dt", (F.row_number().over(Window.orderBy("dt")) - 1).alias("day_index"))
 
 
-def day_over_day_changes(apps: DataFrame, tracked: list[str] = TRACKED_COLUMNS) -> DataFrame:
+def day_over_day_changes(
+    apps: DataFrame, tracked: list[str] = TRACKED_COLUMNS, day_source: DataFrame | None = None
+) -> DataFrame:
     """Per day: apps present, and apps added, removed and changed since the
-    previous day that has rows (a deleted day is skipped)."""
-    days = table_days(apps)
+    previous day that has rows (a deleted day is skipped).
+
+    ``day_source`` may name a cheaper frame with the same days as ``apps``
+    (such as the undeduplicated rows), so the day list needs no dedup."""
+    days = table_days(day_source if day_source is not None else apps)
     nxt = days.select(
         F.col("dt").alias("prev_dt"), F.lead("dt").over(Window.orderBy("dt")).alias("dt")
     ).where(F.col("dt").isNotNull())

@@ -55,7 +55,8 @@ def app_history_scd2(spark: SparkSession, root: str) -> DataFrame:
 
 def day_over_day_changes(spark: SparkSession, root: str) -> DataFrame:
     """Per day: apps present, added, removed and changed against the previous day with rows."""
-    return history.day_over_day_changes(apps(spark, root))
+    known = silver(spark, root).where(F.col("appid").isNotNull())
+    return history.day_over_day_changes(records.dedup_latest(known), day_source=known)
 
 
 def app_presence(spark: SparkSession, root: str) -> DataFrame:
@@ -103,8 +104,8 @@ def current_catalog(spark: SparkSession, root: str) -> DataFrame:
 
 def catalogue_churn_by_publisher(spark: SparkSession, root: str) -> DataFrame:
     """Per publisher company and table day: apps listed, apps that entered its list and apps that left."""
-    a = apps(spark, root)
-    return companies.publisher_churn(a, history.table_days(a))
+    known = silver(spark, root).where(F.col("appid").isNotNull())
+    return companies.publisher_churn(records.dedup_latest(known), history.table_days(known))
 
 
 def company_portfolio(spark: SparkSession, root: str) -> DataFrame:
