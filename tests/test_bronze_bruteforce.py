@@ -201,3 +201,22 @@ def test_parse_quality_and_quarantine(spark, scale):
     quarantined = {r["source_file"]: (r["reason"], r["payload_length"])
                    for r in bronze_views.quarantined_pages(spark, data_dir(scale)).collect()}
     assert quarantined == want_q
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "odd"])
+def test_landing_bronze_reconcile(spark, scale):
+    from dayloom.plans import fetch_views
+
+    landing = {(r["dt"], r["file_name"]): r["body"] for r in fetch_views.landed_pages(spark, data_dir(scale)).collect()}
+    copies = defaultdict(set)
+    for row in bronze(scale).itertuples():
+        copies[(row.dt, row.source_file.rsplit("/", 1)[-1])].add(row.payload)
+    both_days = {d for d, _ in landing} & {d for d, _ in copies}
+    want = {}
+    for key in set(landing) | set(copies):
+        if key[0] in both_days:
+            same = key in landing and key in copies and copies[key] == {landing[key]}
+            want[key] = (key in landing, key in copies, same)
+    got = {(r["dt"], r["file_name"]): (r["in_landing"], r["in_bronze"], r["same_body"])
+           for r in fetch_views.landing_bronze_reconcile(spark, data_dir(scale)).collect()}
+    assert got == want
