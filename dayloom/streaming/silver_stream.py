@@ -22,7 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 from dayloom.operators.records import flatten_record, latest_per_key, normalize_columns, silver_order
 from dayloom.schema import BRONZE_SCHEMA, SILVER_COLUMNS, SILVER_SCHEMA
 from dayloom.sources import tables
-from dayloom.workspace import checkpoint_dir, materialize
+from dayloom.workspace import StagedCopy, checkpoint_dir
 
 RANK_COLUMNS = ["page", "position", "source_file"]
 
@@ -62,25 +62,27 @@ def read_silver_view(spark: SparkSession, state_path: str) -> DataFrame:
 
 
 def merge_batch(spark: SparkSession, batch: DataFrame, state_path: str) -> None:
-    new = materialize(candidates(batch))
-    touched = new.select("dt", "bucket").distinct()
-    days = [r[0] for r in touched.select("dt").distinct().collect()]
-    if not days:
-        return
-    merged = new
-    if tables.path_exists(spark, state_path):
-        # The day filter prunes to the touched days; the semi join on the
-        # bucket keeps only the touched (day, bucket) partitions.  The
-        # touched list is at most days x buckets rows, safe to broadcast.
-        current = tables.scan_partition_list(read_state(spark, state_path), days).join(
-            F.broadcast(touched), ["dt", "bucket"], "left_semi"
-        )
-        merged = current.unionByName(new)
-    winners = latest_per_key(merged, ["dt", "appid"], silver_order()).select(*STATE_SCHEMA.fieldNames())
-    # Materialise the merged partitions before their folders are replaced.
-    materialize(winners).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-        "dt", "bucket"
-    ).parquet(state_path)
+    with StagedCopy(candidates(batch)) as new:
+        touched = new.select("dt", "bucket").distinct()
+        days = [r[0] for r in touched.select("dt").distinct().collect()]
+        if not days:
+            return
+        merged = new
+        if tables.path_exists(spark, state_path):
+            # The day filter prunes to the touched days; the semi join on the
+            # bucket keeps only the touched (day, bucket) partitions.  The
+            # touched list is at most days x buckets rows, safe to broadcast.
+            current = tables.scan_partition_list(read_state(spark, state_path), days).join(
+                F.broadcast(touched), ["dt", "bucket"], "left_semi"
+            )
+            merged = current.unionByName(new)
+        winners = latest_per_key(merged, ["dt", "appid"], silver_order()).select(*STATE_SCHEMA.fieldNames())
+        # Stage the merged partitions before their folders are replaced; the
+        # staged copies are removed when the batch is done.
+        with StagedCopy(winners) as merged_rows:
+            merged_rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+                "dt", "bucket"
+            ).parquet(state_path)
 
 
 def start_silver_stream(

@@ -50,3 +50,28 @@ def materialize(df):
         return kept.checkpoint(eager=True)
     finally:
         kept.unpersist()
+
+
+class StagedCopy:
+    """Write a DataFrame to a new folder under the checkpoint folder and
+    read it back, lineage cut; the folder is removed on exit.  Only a folder
+    made here, in this run, is ever removed.
+
+        with StagedCopy(df) as copy:
+            copy.write...          # copy no longer depends on df's inputs
+    """
+
+    def __init__(self, df):
+        self.df = df
+        self.spark = df.sparkSession
+        self.path = scratch_folder(self.spark, "staged")
+
+    def __enter__(self):
+        self.df.write.mode("errorifexists").parquet(self.path)
+        return self.spark.read.schema(self.df.schema).parquet(self.path)
+
+    def __exit__(self, *exc):
+        jvm = self.spark.sparkContext._jvm
+        hpath = jvm.org.apache.hadoop.fs.Path(self.path)
+        hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+        return False
