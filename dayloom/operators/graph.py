@@ -5,8 +5,8 @@ Uses the alternating large-star / small-star rounds of Kiveris et al.,
 a few aggregations and joins keyed by node; no node's neighbourhood is ever
 collected into one row, and the min-neighbour aggregation merges map-side, so
 a hub node linked to a large share of the graph is no harder than any other.
-Each round's edges are checkpointed to cut the lineage; the loop stops when a
-round changes no edge.  The number of rounds grows with the logarithm of the
+Each round's edges are written to a staged copy to cut the lineage; the loop
+stops when a round changes no edge.  The number of rounds grows with the logarithm of the
 component size, not with the data.
 """
 
@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dayloom.workspace import materialize
+from dayloom.workspace import StagedCopy, materialize
 
 
 def _oriented(edges: DataFrame) -> DataFrame:
@@ -59,23 +59,34 @@ def connected_components(spark: SparkSession, nodes: DataFrame, edges: DataFrame
     """``(node, component)`` for every node, ``component`` being the smallest
     node of its component.  ``nodes``: column ``node``; ``edges``: columns
     ``src`` and ``dst`` of the same type.  Isolated nodes are their own
-    component."""
-    current = materialize(_oriented(edges.select("src", "dst")))
-    seen = _fingerprint(current)
-    for _ in range(max_rounds):
-        current = materialize(_small_star(_large_star(current)))
-        now = _fingerprint(current)
-        if now == seen:
-            break
-        seen = now
-    else:
-        raise RuntimeError("connected components did not converge")
-    # After convergence every non-root node has exactly one edge, to its root.
-    roots = current.groupBy("src").agg(F.min("dst").alias("component"))
-    labelled = (
-        nodes.select("node")
-        .distinct()
-        .join(roots, nodes["node"] == roots["src"], "left")
-        .select("node", F.coalesce("component", "node").alias("component"))
-    )
-    return materialize(labelled)
+    component.
+
+    Each round's edges are staged under the checkpoint folder and the
+    previous round's copy is removed once the next is written, so storage
+    stays at two rounds; only the final labels are kept, as a checkpoint."""
+    stage = StagedCopy(_oriented(edges.select("src", "dst")))
+    current = stage.__enter__()
+    try:
+        seen = _fingerprint(current)
+        for _ in range(max_rounds):
+            next_stage = StagedCopy(_small_star(_large_star(current)))
+            following = next_stage.__enter__()
+            stage.__exit__(None, None, None)
+            stage, current = next_stage, following
+            now = _fingerprint(current)
+            if now == seen:
+                break
+            seen = now
+        else:
+            raise RuntimeError("connected components did not converge")
+        # After convergence every non-root node has exactly one edge, to its root.
+        roots = current.groupBy("src").agg(F.min("dst").alias("component"))
+        labelled = (
+            nodes.select("node")
+            .distinct()
+            .join(roots, nodes["node"] == roots["src"], "left")
+            .select("node", F.coalesce("component", "node").alias("component"))
+        )
+        return materialize(labelled)
+    finally:
+        stage.__exit__(None, None, None)

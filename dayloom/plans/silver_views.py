@@ -12,7 +12,7 @@ from dayloom.functions import names as name_lists
 from dayloom.functions.values import day_date, owners_high, owners_low, utc_date
 from dayloom.sources import tables
 from dayloom.schema import SILVER_COLUMNS
-from dayloom.workspace import materialize
+from dayloom.workspace import StagedCopy
 
 SILVER = "game_snapshots"
 SERVING = "serving_games"
@@ -146,16 +146,17 @@ def company_groups(spark: SparkSession, root: str) -> DataFrame:
     # No filter on the split lists here: Spark would push it below the
     # distinct and split every row instead of every distinct pair.  Empty
     # lists simply yield no node and no edge.
-    # The distinct name lists are far fewer than rows; cut them once so the
-    # splitting is not repeated for edges, nodes and the final join.
-    names = materialize(names)
-    # Link every name of a row to the row's smallest name: a star per row
-    # connects the same names as all pairs would, with one edge per name.
-    edges = names.select(F.array_min("names").alias("src"), F.explode("names").alias("dst")).where(
-        F.col("src") != F.col("dst")
-    )
-    nodes = names.select(F.explode("names").alias("node"))
-    comp = connected_components(spark, nodes, edges)
+    # The distinct name lists are far fewer than rows; stage them once so the
+    # splitting is not repeated for edges and nodes.  The labels come back
+    # materialised, so the staged lists can go when they are done.
+    with StagedCopy(names) as lists:
+        # Link every name of a row to the row's smallest name: a star per row
+        # connects the same names as all pairs would, with one edge per name.
+        edges = lists.select(F.array_min("names").alias("src"), F.explode("names").alias("dst")).where(
+            F.col("src") != F.col("dst")
+        )
+        nodes = lists.select(F.explode("names").alias("node"))
+        comp = connected_components(spark, nodes, edges)
     sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("group_size"))
     return comp.join(sizes, "component").select(
         F.col("node").alias("company"), F.col("component").alias("group_id"), "group_size"
