@@ -18,9 +18,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from dayloom.jobs.replication import append_cursor
+from dayloom.jobs.replication import append_cursor, read_cursor_log
 from dayloom.operators.changes import days_changed_between, latest_cursor
-from dayloom.schema import COMMITS_SCHEMA, CURSOR_SCHEMA
+from dayloom.schema import COMMITS_SCHEMA
 from dayloom.sources import tables
 
 
@@ -43,7 +43,7 @@ def sync_commit_batch(
     )
     if last is None:
         return
-    state = spark.read.schema(CURSOR_SCHEMA).parquet(state_path)
+    state = read_cursor_log(spark, state_path)
     cursor = latest_cursor(state.where((F.col("source") == source) & (F.col("target") == target))).first()
     start = cursor["last_snapshot_id"] if cursor else None
     if start == last["snapshot_id"]:

@@ -155,3 +155,14 @@ def test_database_target_is_created_then_replaced(spark, lake, scratch):
     assert again.plan.days == ["d1"]
     got = sorted(tuple(r) for r in jdbc.read_table(spark, url, "SERVE_T", props).select("appid", "dt").collect())
     assert got == [(1, "d1"), (3, "d3")]
+
+
+def test_first_sync_without_a_cursor_log(spark, lake, scratch):
+    commits, files = lake
+    src = source_rows(spark, [(1, "a", "d1"), (3, "c", "d3")])
+    result = replication.replicate_changes(
+        spark, src, f"{scratch}/target", commits, files, f"{scratch}/state", SRC, TGT
+    )
+    assert result.plan.mode == "full" and result.plan.days == ["d1", "d3"] and result.cursor_written
+    cursor = spark.read.schema(CURSOR_SCHEMA).parquet(f"{scratch}/state").collect()
+    assert [(r["source"], r["target"], r["last_snapshot_id"], r["state_seq"]) for r in cursor] == [(SRC, TGT, 100, 1)]
