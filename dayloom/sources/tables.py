@@ -157,3 +157,15 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     return bool(hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath))
+
+
+def rebalanced_by_day(df: DataFrame) -> DataFrame:
+    """Cluster rows by day before a multi-day write, so each day lands as a
+    few right-sized files rather than one file per task and day.
+
+    Only with adaptive execution on, which splits a large day over several
+    tasks; without it a rebalance would put a whole day in one task, so the
+    rows are then written as they are."""
+    if df.sparkSession.conf.get("spark.sql.adaptive.enabled", "true").lower() != "true":
+        return df
+    return df.hint("rebalance", PARTITION_COLUMN)
