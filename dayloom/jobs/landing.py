@@ -48,8 +48,8 @@ def _land(spark: SparkSession, pages: DataFrame, landing_root: str) -> LandingRe
     if present:
         on_disk = spark.createDataFrame(present, "dt string, file_name string")
         stale = on_disk.join(pages.select("dt", "file_name"), ["dt", "file_name"], "left_anti")
-        found = [f"{r['dt']}/{r['file_name']}" for r in stale.orderBy("dt", "file_name").limit(20).collect()]
+        found = sorted(f"{r['dt']}/{r['file_name']}" for r in stale.collect())
         if found:
-            raise RuntimeError(f"landing folders hold files of another landing, such as: {found}")
+            raise RuntimeError(f"landing folders hold files of another landing: {found}")
     written = land_files(pages, landing_root) if landed_days else 0
     return LandingResult(landed_days, written)
