@@ -80,7 +80,7 @@ def write_counted(df: DataFrame, write) -> int:
     successful task attempts only, so retried or speculative tasks are counted
     once, and no second read is needed.
     """
-    obs = Observation("rows_written")
+    obs = Observation()
     observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
     write(observed)
     return int(obs.get["rows"])
