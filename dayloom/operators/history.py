@@ -68,35 +68,64 @@ def day_over_day_changes(
     """Per day: apps present, and apps added, removed and changed since the
     previous day that has rows (a deleted day is skipped).
 
+    Each app's days are numbered by the table's day index and read with one
+    window per app (previous day, next day, previous values), so the rows
+    are shuffled once, by app; the per-day counts are partial aggregates.
     ``day_source`` may name a cheaper frame with the same days as ``apps``
     (such as the undeduplicated rows), so the day list needs no dedup."""
     days = table_days(day_source if day_source is not None else apps)
-    nxt = days.select(
-        F.col("dt").alias("prev_dt"), F.lead("dt").over(Window.orderBy("dt")).alias("dt")
-    ).where(F.col("dt").isNotNull())
-    cur = apps.select("dt", "appid", F.struct(*tracked).alias("cur"))
-    prev = (
-        apps.select(F.col("dt").alias("prev_dt"), "appid", F.struct(*tracked).alias("prev"))
-        .join(F.broadcast(nxt), "prev_dt")
-        .drop("prev_dt")
-    )
-    both = cur.join(prev, ["dt", "appid"], "full_outer")
-    same = reduce(
-        lambda a, b: a & b, [F.col("cur")[c].eqNullSafe(F.col("prev")[c]) for c in tracked]
-    )
-    per_day = both.groupBy("dt").agg(
-        F.count("cur").alias("apps"),
-        F.count(F.when(F.col("prev").isNull(), 1)).alias("added"),
-        F.count(F.when(F.col("cur").isNull(), 1)).alias("removed"),
-        F.count(F.when(F.col("cur").isNotNull() & F.col("prev").isNotNull() & ~same, 1)).alias("changed"),
-    )
-    return F.broadcast(nxt).join(per_day, "dt", "left").select(
-        "dt",
-        "prev_dt",
-        F.coalesce("apps", F.lit(0)).alias("apps"),
-        F.coalesce("added", F.lit(0)).alias("added"),
-        F.coalesce("removed", F.lit(0)).alias("removed"),
-        F.coalesce("changed", F.lit(0)).alias("changed"),
+    indexed = apps.join(F.broadcast(days), "dt").select("appid", "day_index", F.struct(*tracked).alias("v"))
+    w = Window.partitionBy("appid").orderBy("day_index")
+    steps = indexed.select(
+        "day_index",
+        "v",
+        F.lag("day_index").over(w).alias("prev_index"),
+        F.lag("v").over(w).alias("prev_v"),
+        F.lead("day_index").over(w).alias("next_index"),
+    )
+    same = reduce(lambda a, b: a & b, [F.col("v")[c].eqNullSafe(F.col("prev_v")[c]) for c in tracked])
+    was_there = F.coalesce(F.col("prev_index") == F.col("day_index") - 1, F.lit(False))
+    stays = F.coalesce(F.col("next_index") == F.col("day_index") + 1, F.lit(False))
+    # Each app-day counts towards its own day (present, added or changed) and
+    # towards the next table day (removed, when the app is not there then);
+    # one partial-then-final aggregation adds them up.
+    contributions = steps.select(
+        F.explode(
+            F.array(
+                F.struct(
+                    F.col("day_index").alias("day_index"),
+                    F.lit(1).alias("apps"),
+                    (~was_there).cast("int").alias("added"),
+                    (was_there & ~same).cast("int").alias("changed"),
+                    F.lit(0).alias("removed"),
+                ),
+                F.struct(
+                    (F.col("day_index") + 1).alias("day_index"),
+                    F.lit(0).alias("apps"),
+                    F.lit(0).alias("added"),
+                    F.lit(0).alias("changed"),
+                    (~stays).cast("int").alias("removed"),
+                ),
+            )
+        ).alias("c")
+    ).select("c.*")
+    per_day = contributions.groupBy("day_index").agg(
+        *[F.sum(c).cast("bigint").alias(c) for c in ["apps", "added", "changed", "removed"]]
+    )
+    pairs = days.select(
+        "dt", "day_index", F.lag("dt").over(Window.orderBy("day_index")).alias("prev_dt")
+    ).where(F.col("prev_dt").isNotNull())
+    return (
+        F.broadcast(pairs)
+        .join(per_day, "day_index", "left")
+        .select(
+            "dt",
+            "prev_dt",
+            F.coalesce("apps", F.lit(0)).alias("apps"),
+            F.coalesce("added", F.lit(0)).alias("added"),
+            F.coalesce("removed", F.lit(0)).alias("removed"),
+            F.coalesce("changed", F.lit(0)).alias("changed"),
+        )
     )
 
 
