@@ -48,11 +48,14 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return to_least.unionByName(own).where(F.col("src") != F.col("dst")).distinct()
 
 
-def _fingerprint(edges: DataFrame) -> tuple[int, int]:
-    row = edges.select(
-        F.count(F.lit(1)).alias("n"), F.coalesce(F.bit_xor(F.xxhash64("src", "dst")), F.lit(0)).alias("h")
-    ).first()
-    return int(row["n"]), int(row["h"])
+def _fingerprint_columns():
+    """Edge count and an order-free hash of the edge set, observed while a
+    round is written."""
+    return [F.count(F.lit(1)).alias("n"), F.coalesce(F.bit_xor(F.xxhash64("src", "dst")), F.lit(0)).alias("h")]
+
+
+def _fingerprint(stage: StagedCopy) -> tuple[int, int]:
+    return int(stage.metrics["n"]), int(stage.metrics["h"])
 
 
 def connected_components(spark: SparkSession, nodes: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
@@ -64,16 +67,16 @@ def connected_components(spark: SparkSession, nodes: DataFrame, edges: DataFrame
     Each round's edges are staged under the checkpoint folder and the
     previous round's copy is removed once the next is written, so storage
     stays at two rounds; only the final labels are kept, as a checkpoint."""
-    stage = StagedCopy(_oriented(edges.select("src", "dst")))
+    stage = StagedCopy(_oriented(edges.select("src", "dst")), metrics=_fingerprint_columns())
     current = stage.__enter__()
     try:
-        seen = _fingerprint(current)
+        seen = _fingerprint(stage)
         for _ in range(max_rounds):
-            next_stage = StagedCopy(_small_star(_large_star(current)))
+            next_stage = StagedCopy(_small_star(_large_star(current)), metrics=_fingerprint_columns())
             following = next_stage.__enter__()
             stage.__exit__(None, None, None)
             stage, current = next_stage, following
-            now = _fingerprint(current)
+            now = _fingerprint(stage)
             if now == seen:
                 break
             seen = now

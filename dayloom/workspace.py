@@ -59,15 +59,29 @@ class StagedCopy:
 
         with StagedCopy(df) as copy:
             copy.write...          # copy no longer depends on df's inputs
+
+    ``metrics`` (aggregate columns) are computed while the copy is written
+    and are then available as the dict ``metrics``.
     """
 
-    def __init__(self, df):
+    def __init__(self, df, metrics=None):
         self.df = df
         self.spark = df.sparkSession
         self.path = scratch_folder(self.spark, "staged")
+        self.metric_columns = metrics
+        self.metrics = None
 
     def __enter__(self):
-        self.df.write.mode("errorifexists").parquet(self.path)
+        from pyspark.sql import Observation
+
+        df, obs = self.df, None
+        if self.metric_columns:
+            # Aggregates observed while the copy is written: no second pass.
+            obs = Observation()
+            df = df.observe(obs, *self.metric_columns)
+        df.write.mode("errorifexists").parquet(self.path)
+        if obs is not None:
+            self.metrics = obs.get
         return self.spark.read.schema(self.df.schema).parquet(self.path)
 
     def __exit__(self, *exc):
