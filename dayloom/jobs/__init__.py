@@ -1 +1,2 @@
-"""Batch jobs: landing, bronze, silver, replication, and a day end to end."""
+"""Batch jobs: landing, bronze, silver, quarantine, the current catalogue,
+replication, and one day end to end; ``python -m dayloom.jobs`` runs them."""

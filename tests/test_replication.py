@@ -166,3 +166,22 @@ def test_first_sync_without_a_cursor_log(spark, lake, scratch):
     assert result.plan.mode == "full" and result.plan.days == ["d1", "d3"] and result.cursor_written
     cursor = spark.read.schema(CURSOR_SCHEMA).parquet(f"{scratch}/state").collect()
     assert [(r["source"], r["target"], r["last_snapshot_id"], r["state_seq"]) for r in cursor] == [(SRC, TGT, 100, 1)]
+
+
+def test_command_line_replicate(spark, lake, scratch):
+    from dayloom.jobs.__main__ import main
+    from dayloom.schema import SILVER_COLUMNS, SILVER_SCHEMA
+
+    commits, files = lake
+    commits.write.parquet(f"{scratch}/commits")
+    files.write.parquet(f"{scratch}/files")
+    base = {c: None for c in SILVER_COLUMNS}
+    rows = [tuple(dict(base, appid=i, run_id="r", ingestion_timestamp=T0, dt=d)[c] for c in SILVER_COLUMNS)
+            for i, d in [(1, "d1"), (2, "d3"), (3, "d4")]]
+    tables.create_partitioned(spark.createDataFrame(rows, SILVER_SCHEMA), f"{scratch}/silver")
+    report = main([
+        "replicate", "--source-table", f"{scratch}/silver", "--target", f"{scratch}/serving",
+        "--commits", f"{scratch}/commits", "--commit-files", f"{scratch}/files", "--cursor-log", f"{scratch}/state",
+        "--source", SRC, "--target-name", TGT,
+    ])
+    assert report["plan"]["days"] == ["d1", "d3", "d4"] and report["rows_written"] == 3 and report["cursor_written"]
