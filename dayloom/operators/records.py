@@ -107,19 +107,29 @@ TIE_BREAK_COLUMNS = [c for c in SILVER_COLUMNS if c not in ("appid", "dt", "inge
 
 def dedup_latest(silver: DataFrame) -> DataFrame:
     """Latest row per ``(dt, appid)`` of a silver table: latest ingestion,
-    then greater run id, then the remaining columns (descending, nulls last)
-    as a deterministic tie-break.  Exact duplicates collapse to one."""
+    then greater run id, then the remaining columns present (descending,
+    nulls last, in silver order) as a deterministic tie-break.  Exact
+    duplicates collapse to one."""
+    ties = [c for c in TIE_BREAK_COLUMNS if c in silver.columns]
     return latest_per_key(
         silver,
         ["dt", "appid"],
-        [F.col("ingestion_timestamp").desc(), F.col("run_id").desc()]
-        + [F.col(c).desc_nulls_last() for c in TIE_BREAK_COLUMNS],
+        [F.col("ingestion_timestamp").desc(), F.col("run_id").desc()] + [F.col(c).desc_nulls_last() for c in ties],
     )
 
 
-def current_apps(silver: DataFrame) -> DataFrame:
-    """Deduplicated silver rows with a known app id."""
-    return dedup_latest(silver.where(F.col("appid").isNotNull()))
+DEDUP_KEYS = ["dt", "appid", "ingestion_timestamp", "run_id"]
+
+
+def current_apps(silver: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Deduplicated silver rows with a known app id.
+
+    With ``columns``, only those (and the dedup keys) are read, and ties are
+    broken on them alone, so the scan prunes every other column."""
+    known = silver.where(F.col("appid").isNotNull())
+    if columns is not None:
+        known = known.select(*DEDUP_KEYS, *[c for c in TIE_BREAK_COLUMNS if c in columns])
+    return dedup_latest(known)
 
 
 def current_catalog_rows(silver: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@ WITH apps AS (
     SELECT * FROM game_snapshots
     WHERE appid IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY dt, appid ORDER BY ingestion_timestamp DESC, run_id DESC,
-        game_title DESC NULLS LAST, developer DESC NULLS LAST, publisher DESC NULLS LAST, score_rank DESC NULLS LAST, positive DESC NULLS LAST, negative DESC NULLS LAST, userscore DESC NULLS LAST, owners DESC NULLS LAST, average_forever DESC NULLS LAST, average_2weeks DESC NULLS LAST, median_forever DESC NULLS LAST, median_2weeks DESC NULLS LAST, ccu DESC NULLS LAST, price DESC NULLS LAST, initialprice DESC NULLS LAST, discount DESC NULLS LAST) = 1
+        game_title DESC NULLS LAST, developer DESC NULLS LAST, publisher DESC NULLS LAST, owners DESC NULLS LAST, price DESC NULLS LAST, initialprice DESC NULLS LAST, discount DESC NULLS LAST) = 1
 ),
 flagged AS (
     SELECT appid, dt, game_title, developer, publisher, owners, price, initialprice, discount,

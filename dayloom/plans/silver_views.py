@@ -11,7 +11,7 @@ from dayloom.operators.graph import connected_components
 from dayloom.functions import names as name_lists
 from dayloom.functions.values import day_date, owners_high, owners_low, utc_date
 from dayloom.sources import tables
-from dayloom.schema import SILVER_COLUMNS
+from dayloom.schema import SILVER_COLUMNS, TRACKED_COLUMNS
 from dayloom.workspace import StagedCopy
 
 SILVER = "game_snapshots"
@@ -23,9 +23,10 @@ def silver(spark: SparkSession, root: str) -> DataFrame:
     return tables.read_table(spark, root, SILVER)
 
 
-def apps(spark: SparkSession, root: str) -> DataFrame:
-    """Deduplicated silver rows with a known app id."""
-    return records.current_apps(silver(spark, root))
+def apps(spark: SparkSession, root: str, columns: list[str] | None = None) -> DataFrame:
+    """Deduplicated silver rows with a known app id; with ``columns`` only
+    those are read (see ``records.current_apps``)."""
+    return records.current_apps(silver(spark, root), columns)
 
 
 def dedup_latest(spark: SparkSession, root: str) -> DataFrame:
@@ -35,12 +36,12 @@ def dedup_latest(spark: SparkSession, root: str) -> DataFrame:
 
 def developer_bridge(spark: SparkSession, root: str) -> DataFrame:
     """App-day to developer company bridge."""
-    return companies.company_bridge(apps(spark, root), "developer", "developer_name")
+    return companies.company_bridge(apps(spark, root, ["developer"]), "developer", "developer_name")
 
 
 def publisher_bridge(spark: SparkSession, root: str) -> DataFrame:
     """App-day to publisher company bridge."""
-    return companies.company_bridge(apps(spark, root), "publisher", "publisher_name")
+    return companies.company_bridge(apps(spark, root, ["publisher"]), "publisher", "publisher_name")
 
 
 def split_entity_names(spark: SparkSession, root: str) -> DataFrame:
@@ -50,13 +51,13 @@ def split_entity_names(spark: SparkSession, root: str) -> DataFrame:
 
 def app_history_scd2(spark: SparkSession, root: str) -> DataFrame:
     """Versioned history per app: one row per run of days with unchanged descriptive values."""
-    return history.app_history_scd2(apps(spark, root))
+    return history.app_history_scd2(apps(spark, root, TRACKED_COLUMNS))
 
 
 def day_over_day_changes(spark: SparkSession, root: str) -> DataFrame:
     """Per day: apps present, added, removed and changed against the previous day with rows."""
     known = silver(spark, root).where(F.col("appid").isNotNull())
-    return history.day_over_day_changes(records.dedup_latest(known), day_source=known)
+    return history.day_over_day_changes(records.current_apps(known, TRACKED_COLUMNS), day_source=known)
 
 
 def app_presence(spark: SparkSession, root: str) -> DataFrame:
@@ -67,34 +68,34 @@ def app_presence(spark: SparkSession, root: str) -> DataFrame:
 
 def price_changes(spark: SparkSession, root: str) -> DataFrame:
     """Every day an app's price or discount differs from its previous observed day."""
-    return history.price_changes(apps(spark, root))
+    return history.price_changes(apps(spark, root, ["price", "discount"]))
 
 
 def owners_bounds(spark: SparkSession, root: str) -> DataFrame:
     """Numeric lower and upper bounds of the owner-count range text per app and day."""
-    return apps(spark, root).select(
+    return apps(spark, root, ["owners"]).select(
         "dt", "appid", "owners", owners_low("owners").alias("owners_low"), owners_high("owners").alias("owners_high")
     )
 
 
 def owners_band_moves(spark: SparkSession, root: str) -> DataFrame:
     """Days on which an app's owner band moved up or down from its previous observed band."""
-    return history.owners_band_moves(apps(spark, root))
+    return history.owners_band_moves(apps(spark, root, ["owners"]))
 
 
 def top_ccu_per_day(spark: SparkSession, root: str) -> DataFrame:
     """The ten apps with most concurrent users on each day."""
-    return history.top_ccu_per_day(apps(spark, root), 10)
+    return history.top_ccu_per_day(apps(spark, root, ["game_title", "ccu"]), 10)
 
 
 def ccu_rolling_week(spark: SparkSession, root: str) -> DataFrame:
     """Each app's concurrent users smoothed over the trailing seven calendar days."""
-    return history.ccu_rolling_week(apps(spark, root))
+    return history.ccu_rolling_week(apps(spark, root, ["ccu"]))
 
 
 def publisher_daily_totals(spark: SparkSession, root: str) -> DataFrame:
     """Per day and publisher company: apps, summed players and reviews, and the positive share."""
-    return companies.publisher_daily_totals(apps(spark, root))
+    return companies.publisher_daily_totals(apps(spark, root, ["publisher", "ccu", "positive", "negative"]))
 
 
 def current_catalog(spark: SparkSession, root: str) -> DataFrame:
@@ -105,7 +106,7 @@ def current_catalog(spark: SparkSession, root: str) -> DataFrame:
 def catalogue_churn_by_publisher(spark: SparkSession, root: str) -> DataFrame:
     """Per publisher company and table day: apps listed, apps that entered its list and apps that left."""
     known = silver(spark, root).where(F.col("appid").isNotNull())
-    return companies.publisher_churn(records.dedup_latest(known), history.table_days(known))
+    return companies.publisher_churn(records.current_apps(known, ["publisher"]), history.table_days(known))
 
 
 def company_portfolio(spark: SparkSession, root: str) -> DataFrame:
@@ -120,7 +121,7 @@ def approx_distinct_apps(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_ccu_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Estimated median, 90th and 99th percentile of concurrent users per day."""
-    return companies.approx_quantiles_per_day(apps(spark, root), "ccu")
+    return companies.approx_quantiles_per_day(apps(spark, root, ["ccu"]), "ccu")
 
 
 def approx_top_publishers(spark: SparkSession, root: str) -> DataFrame:

@@ -38,10 +38,10 @@ def test_parse_path_has_no_python(spark):
     assert "Python" not in text and "ArrowEval" not in text
 
 
-def test_column_pruning_on_bridge(spark):
-    df = silver_views.developer_bridge(spark, data_dir("sf0.01"))
-    text = plan(df)
-    assert "ReadSchema: struct<appid:int,developer:string,publisher:string" not in text
+def test_bridge_reads_only_its_columns(spark):
+    text = plan(silver_views.developer_bridge(spark, data_dir("sf0.01")))
+    read = text.split("ReadSchema: struct<", 1)[1].split(">", 1)[0]
+    assert sorted(f.split(":")[0] for f in read.split(",")) == ["appid", "developer", "dt", "ingestion_timestamp", "run_id"]
 
 
 def test_company_totals_combine_map_side(spark):
