@@ -132,15 +132,20 @@ def current_apps(silver: DataFrame, columns: list[str] | None = None) -> DataFra
     return dedup_latest(known)
 
 
-def current_catalog_rows(silver: DataFrame) -> DataFrame:
+def current_catalog_rows(silver: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """The newest row of every known app across all days (greatest day,
-    then latest ingestion, then greater run id), with ``first_seen``, the
-    app's earliest day.  One window partition holds one app's days."""
+    then latest ingestion, then greater run id, then the remaining columns
+    read), with ``first_seen``, the app's earliest day.  One window
+    partition holds one app's days.  With ``columns``, only those (and the
+    keys) are read."""
     known = silver.where(F.col("appid").isNotNull())
+    kept = [c for c in TIE_BREAK_COLUMNS if columns is None or c in columns]
+    if columns is not None:
+        known = known.select(*DEDUP_KEYS, *kept)
     with_first = known.withColumn("first_seen", F.min("dt").over(Window.partitionBy("appid")))
     return latest_per_key(
         with_first,
         ["appid"],
         [F.col("dt").desc(), F.col("ingestion_timestamp").desc(), F.col("run_id").desc()]
-        + [F.col(c).desc_nulls_last() for c in TIE_BREAK_COLUMNS],
-    ).select(*SILVER_COLUMNS, "first_seen")
+        + [F.col(c).desc_nulls_last() for c in kept],
+    ).select(*[c for c in SILVER_COLUMNS if c in known.columns], "first_seen")

@@ -5,7 +5,7 @@
 WITH current_rows AS (
     SELECT * FROM game_snapshots WHERE appid IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY appid ORDER BY dt DESC, ingestion_timestamp DESC, run_id DESC,
-        game_title DESC NULLS LAST, developer DESC NULLS LAST, publisher DESC NULLS LAST, score_rank DESC NULLS LAST, positive DESC NULLS LAST, negative DESC NULLS LAST, userscore DESC NULLS LAST, owners DESC NULLS LAST, average_forever DESC NULLS LAST, average_2weeks DESC NULLS LAST, median_forever DESC NULLS LAST, median_2weeks DESC NULLS LAST, ccu DESC NULLS LAST, price DESC NULLS LAST, initialprice DESC NULLS LAST, discount DESC NULLS LAST) = 1
+        developer DESC NULLS LAST, publisher DESC NULLS LAST, ccu DESC NULLS LAST) = 1
 ),
 src AS (SELECT appid, ccu, 'dev' AS role, developer AS v FROM current_rows UNION ALL SELECT appid, ccu, 'pub', publisher FROM current_rows),
 p0 AS (SELECT appid, ccu, role, v, replace(v, ',', chr(1) || ',') AS t FROM src),

@@ -111,7 +111,8 @@ def catalogue_churn_by_publisher(spark: SparkSession, root: str) -> DataFrame:
 
 def company_portfolio(spark: SparkSession, root: str) -> DataFrame:
     """Per company of the current catalogue: apps developed, published, in total, and their ccu."""
-    return companies.company_portfolio(current_catalog(spark, root))
+    current = records.current_catalog_rows(silver(spark, root), ["developer", "publisher", "ccu"])
+    return companies.company_portfolio(current)
 
 
 def approx_distinct_apps(spark: SparkSession, root: str) -> DataFrame:
