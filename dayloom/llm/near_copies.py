@@ -24,7 +24,7 @@ COORDINATES = 64
 #: Two sets of similarity 0.75 agree in fewer coordinates once in a million pairs.
 LEAST_MATCHES = 32
 #: Nodes of a list that the others in it are compared with.
-HUBS = 4
+HUBS = 8
 #: Texts to confirm are picked by a broadcast of their keys up to this many.
 BROADCAST_KEYS = 1_000_000
 
