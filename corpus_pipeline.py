@@ -26,13 +26,14 @@ def drop_bad_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near copies, the one of the smallest id;
-    repeated rows become one."""
-    kept = near_copies.near_copy_groups(docs).where("kept").select(F.col("doc_id").alias("id"), F.col("text_hash").alias("hash")).distinct()
-    # Of texts that share the smallest id of their group, one stays.
-    one = kept.groupBy("id").agg(F.min("hash").alias("hash"))
-    same = F.col("doc_id").eqNullSafe(F.col("id")) & F.xxhash64("text").eqNullSafe(F.col("hash"))
-    return docs.join(one, same).drop("id", "hash").dropDuplicates(["doc_id"])
+    """Keep one document of each group of near copies, the one of the smallest
+    id; repeated rows become one.  Of texts that share that id, one stays; texts
+    without an id stay unless a copy has one."""
+    kept = near_copies.near_copy_groups(docs).where("kept")
+    unnamed = F.when(F.col("doc_id").isNull(), F.col("row_hash"))
+    one = kept.groupBy("doc_id", unnamed).agg(F.min("row_hash").alias("row_hash")).select("row_hash")
+    rows = docs.select(F.struct("*").alias("row"), near_copies.row_hash("doc_id", "text").alias("row_hash"))
+    return rows.join(one, "row_hash").dropDuplicates(["row_hash"]).select("row.*")
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -24,7 +24,7 @@ COORDINATES = 64
 #: Two sets of similarity 0.75 agree in fewer coordinates once in a million pairs.
 LEAST_MATCHES = 32
 #: Nodes of a list that the others in it are compared with.
-HUBS = 8
+HUBS = 5
 #: Texts to confirm are picked by a broadcast of their keys up to this many.
 BROADCAST_KEYS = 1_000_000
 
@@ -86,21 +86,20 @@ def shingle_set(text: Column, size: int = 5) -> Column:
 def candidate_pairs(nodes: DataFrame) -> DataFrame:
     """Pairs ``a, b`` of ``(set_key, n_shingles, signature)`` nodes that agree in
     at least ``LEAST_MATCHES`` coordinates, where ``b`` is a hub of a shared list."""
-    posted = nodes.select("set_key", "n_shingles", F.posexplode("signature").alias("at", "value"))
-    lists = posted.groupBy("at", "value").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    shared = posted.join(lists, ["at", "value"])
-    own = shared.groupBy("set_key", "n_shingles").agg(
-        F.sum("n").alias("reach"), F.sort_array(F.collect_list(F.struct("n", "at", "value"))).alias("lists")
-    )
+    # A coordinate and its value as one number, to keep the postings narrow.
+    post = F.expr("at * 4294967296L + value").alias("post")
+    posted = nodes.select("set_key", F.posexplode("signature").alias("at", "value")).select("set_key", post)
+    lists = posted.groupBy("post").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    own = posted.join(lists, "post").groupBy("set_key").agg(F.sum("n").alias("reach"), F.sort_array(F.collect_list(F.struct("n", "post"))).alias("lists"))
     # The lists a node has to itself are its shortest and come first.
     keep = F.size("lists") - (LEAST_MATCHES - 1)
-    prefix = own.where(keep > 0).select("set_key", "n_shingles", "reach", F.explode(F.slice("lists", 1, keep)).alias("l"))
-    prefix = prefix.select("set_key", "n_shingles", "reach", "l.at", "l.value")
-    best = Window.partitionBy("at", "value").orderBy(F.desc("reach"), "set_key")
+    left = own.where(keep > 0).select("set_key", "reach", F.slice("lists.post", 1, keep).alias("posts"))
+    prefix = left.join(nodes.select("set_key", "n_shingles"), "set_key").checkpoint().withColumn("post", F.explode("posts")).drop("posts")
+    best = Window.partitionBy("post").orderBy(F.desc("reach"), "set_key")
     hubs = prefix.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= HUBS)
-    hubs = hubs.select("at", "value", F.col("set_key").alias("b"), F.col("n_shingles").alias("n_b"))
+    hubs = hubs.select("post", F.col("set_key").alias("b"), F.col("n_shingles").alias("n_b"))
     pairs = (
-        prefix.join(hubs, ["at", "value"])
+        prefix.join(hubs, "post")
         .where((F.col("set_key") != F.col("b")) & (4 * F.least("n_shingles", "n_b") >= 3 * F.greatest("n_shingles", "n_b")))
         .select(F.least("set_key", "b").alias("a"), F.greatest("set_key", "b").alias("b"))
         .distinct()
@@ -111,11 +110,16 @@ def candidate_pairs(nodes: DataFrame) -> DataFrame:
     return both.where(matches >= LEAST_MATCHES).select("a", "b")
 
 
+def row_hash(key: str, text: str) -> Column:
+    """A row's key and text as one number, never null."""
+    return F.xxhash64(key, F.xxhash64(text))
+
+
 def near_copy_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", similarity_percent: int = 75) -> DataFrame:
     """Per row of ``docs``: the key, ``n_shingles`` (distinct runs of five words,
     with A-Z read as a-z), ``component_id``, the smallest key that links of the
     wanted similarity lead to, ``kept``, whether that is the row's own, and
-    ``text_hash``, which tells apart rows that share a key.
+    ``row_hash`` (see :func:`row_hash`), to join the groups back to the texts.
 
     A text with fewer words is one shingle.  Null texts and texts without words
     are linked with nothing.  Repeated rows share a group and are all kept if
@@ -147,5 +151,5 @@ def near_copy_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", s
     groups = labelled.join(smallest, "component").select("set_key", "component_id")
     component = F.when(F.col("set_key").isNull(), F.col("key")).otherwise(F.col("component_id"))
     return signed.join(groups, "set_key", "left").select(
-        F.col("key").alias(key), "n_shingles", component.alias("component_id"), F.col("key").eqNullSafe(component).alias("kept"), "text_hash"
+        F.col("key").alias(key), "n_shingles", component.alias("component_id"), F.col("key").eqNullSafe(component).alias("kept"), F.xxhash64("key", "text_hash").alias("row_hash")
     )
