@@ -10,6 +10,8 @@ band and is rejected.  A few plain word and repetition counts come along.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -82,13 +84,17 @@ def text_figures(text: Column, vocabularies: list[bytes]) -> Column:
     figures = [f"{name}_{k}" for k in range(len(vocabularies)) for name in FIGURES]
 
     @F.arrow_udf(", ".join([f"{x} long" for x in _COUNTS] + [f"{x} double" for x in figures]))
-    def measured(texts: pa.Array) -> pa.Array:
+    def measured(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoders = []
         for ranks in vocabularies:
             table = tokens.token_bytes(ranks)
             lone_byte = np.zeros(max(table.values()) + 1)
             lone_byte[[rank for token, rank in table.items() if len(token) == 1 and token[0] >= 0x80]] = 1
             encoders.append((tokens.encoder(ranks), lone_byte))
+        for texts in batches:
+            yield figures_of(texts, encoders)
+
+    def figures_of(texts: pa.Array, encoders: list) -> pa.Array:
         blocks = [_counts(*block) for block in text_blocks(texts)]
         columns = [pa.array(np.concatenate([b[name] for b in blocks]) if blocks else [], pa.int64()) for name in _COUNTS]
         rows = []
@@ -100,7 +106,8 @@ def text_figures(text: Column, vocabularies: list[bytes]) -> Column:
         columns += [pa.array([row[k] for row in rows], pa.float64()) for k in range(len(figures))]
         return pa.StructArray.from_arrays(columns, names=[*_COUNTS, *figures])
 
-    return measured(text)
+    # Else a filter on the figures would be computed by measuring once more.
+    return measured.asNondeterministic()(text)
 
 
 def fit_bands(measured: DataFrame, group: str, figures: str = "figures", width: float = 6.0, least_spread: float = 0.1) -> DataFrame:

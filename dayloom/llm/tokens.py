@@ -21,8 +21,8 @@ import tiktoken
 PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: A space that does not start a word: cutting there would change the pieces.
 _LOOSE_SPACE = re.compile(r" (?:\s|\Z)")
-#: Parts whose ids a task keeps; at about 250 bytes each, some 130 MB.
-CACHED_PARTS = 1 << 19
+#: Parts whose ids a task keeps; at about 250 bytes each, some 65 MB.
+CACHED_PARTS = 1 << 18
 
 
 def read_ranks(path: str) -> bytes:
@@ -44,10 +44,15 @@ def token_bytes(ranks: bytes) -> dict[bytes, int]:
 
 
 @lru_cache(4)
+def _encoding(ranks: bytes) -> tiktoken.Encoding:
+    return tiktoken.Encoding("ranks", pat_str=PIECES, mergeable_ranks=token_bytes(ranks), special_tokens={})
+
+
 def encoder(ranks: bytes) -> Callable[[str], bytes]:
     """A function from a text to its ids, packed as little-endian unsigned
-    32-bit numbers.  Strings that look like special tokens are ordinary text."""
-    encoding = tiktoken.Encoding("ranks", pat_str=PIECES, mergeable_ranks=token_bytes(ranks), special_tokens={})
+    32-bit numbers.  Strings that look like special tokens are ordinary text.
+    The cache goes with the function: make one per task and drop it."""
+    encoding = _encoding(ranks)
 
     def whole(text: str) -> bytes:
         return array("I", encoding.encode_ordinary(text)).tobytes()
