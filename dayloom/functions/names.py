@@ -1,25 +1,20 @@
 """Splitting comma-separated company lists without breaking legal suffixes.
 
 ``"dev a, dev b, llc, dev c, co., ltd."`` names three companies, not six:
-a comma followed by a legal suffix belongs to the company before it.
+a part that is only a legal suffix belongs to the company before it.
 
-The rule, applied as ordered regular-expression passes inside the JVM:
-
-1. For each suffix in turn, every comma (with the white space after it) is
-   protected when what follows is the suffix, optional white space, and then
-   a comma that is still unprotected, or the end of the text.
-2. The text is split on the remaining commas; protected commas come back as
-   ``", "``.  Parts are stripped of white space and empty parts dropped.
-   Order and repeats are kept.
-
-Because each pass only sees commas left unprotected by earlier passes,
-stacked suffixes depend on their order (``a, llc, inc.`` stays whole while
-``a, inc., llc`` splits), which is the intended behaviour.  Matching is
-case-sensitive: the lists are expected lowercased.
+Every comma is a possible cut.  The part after it is looked up among the legal
+suffixes, which have an order of precedence.  A suffix joins the part before
+it, unless the suffix that follows comes earlier in that order and has already
+been joined to it: ``a, llc, inc.`` is one company, while ``a, inc., llc`` gives
+``a`` and ``inc., llc``.  Matching is case-sensitive: the lists are expected
+lowercased.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -27,27 +22,51 @@ from pyspark.sql import functions as F
 # the four ASCII separators U+001C..U+001F.
 WS = r"[\s\x{1c}-\x{1f}]"
 
-# Legal suffixes, tried in this order: "co., ltd", "llc", "inc", "ltd",
-# "l.l.c", "co.", "corp".  Each may end in one optional dot, except "co.".
-# ``{ws}`` stands for white space.
-SUFFIX_PATTERNS = [
-    r"co\.{ws}*,{ws}*ltd\.?",
-    r"llc\.?",
-    r"inc\.?",
-    r"ltd\.?",
-    r"l\.l\.c\.?",
-    r"co\.",
-    r"corp\.?",
-]
+# Legal suffixes in their order of precedence; "co." followed by "ltd" comes
+# before all of them.  Each may end in one optional dot, except "co.".
+SUFFIXES = [r"llc\.?", r"inc\.?", r"ltd\.?", r"l\.l\.c\.?", r"co\.", r"corp\.?"]
+
+
+def _named(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once, however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _is(part: Column, suffix: str) -> Column:
+    return part.rlike(f"(?U)^{WS}*{suffix}{WS}*$")
+
 
-# Marks a protected comma while the text is split; it is written back as ", ".
-PROTECTED_COMMA = "\u0000"
+def _precedence(parts: Column) -> Column:
+    """For each part its suffix's place in the order, or null; the first part
+    has no company before it and so none."""
 
+    def place(part: Column, at: Column) -> Column:
+        found = F.when(_is(part, r"co\.") & _is(F.get(parts, at + 1), r"ltd\.?"), 0)
+        for k, suffix in enumerate(SUFFIXES, start=1):
+            found = found.when(_is(part, suffix), k)
+        return F.when(at > 0, found)
 
-def _protect_pass(text: Column, suffix: str) -> Column:
-    suffix = suffix.format(ws=WS)
-    pattern = "(?U)," + WS + "*(?=" + suffix + "(?:" + WS + "*,|" + WS + "*$))"
-    return F.regexp_replace(text, pattern, PROTECTED_COMMA)
+    return F.transform(parts, place)
+
+
+def _joins(places: Column, at: Column, deeper: int = len(SUFFIXES)) -> Column:
+    """Whether the part at ``at`` joins the one before it.  Only a run of ever
+    earlier suffixes matters, which is no longer than their list."""
+    own, following = F.get(places, at), F.get(places, at + 1)
+    taken = (following < own) & _joins(places, at + 1, deeper - 1) if deeper else F.lit(False)
+    return own.isNotNull() & ~F.coalesce(taken, F.lit(False))
+
+
+def _companies(parts: Column, starts: Column) -> Column:
+    """Each company's parts, from its start to the next, written with ``, ``."""
+
+    def company(start: Column, k: Column) -> Column:
+        end = F.coalesce(F.get(starts, k + 1), F.size(parts))
+        own = F.slice(parts, start + 1, end - start)
+        tidy = F.transform(own, lambda part, i: F.when(i == 0, part).otherwise(F.regexp_replace(part, f"(?U)^{WS}+", "")))
+        return F.regexp_replace(F.array_join(tidy, ", "), f"(?U)^{WS}+|{WS}+$", "")
+
+    return F.filter(F.transform(starts, company), lambda name: name != "")
 
 
 def split_entity_names(names: Column | str) -> Column:
@@ -55,9 +74,10 @@ def split_entity_names(names: Column | str) -> Column:
 
     Null, empty or blank text gives an empty array."""
     text = F.col(names) if isinstance(names, str) else names
-    for suffix in SUFFIX_PATTERNS:
-        text = _protect_pass(text, suffix)
-    parts = F.split(text, ",", -1)
-    strip = "(?U)^" + WS + "+|" + WS + "+$"
-    cleaned = F.transform(parts, lambda p: F.regexp_replace(F.regexp_replace(p, PROTECTED_COMMA, ", "), strip, ""))
-    return F.coalesce(F.filter(cleaned, lambda p: p != ""), F.array().cast("array<string>"))
+
+    def split(parts: Column) -> Column:
+        every = F.sequence(F.lit(0), F.size(parts) - 1)
+        starts = _named(_precedence(parts), lambda places: F.filter(every, lambda at: ~_joins(places, at)))
+        return _named(starts, lambda starts: _companies(parts, starts))
+
+    return _named(F.split(F.coalesce(text, F.lit("")), ",", -1), split)

@@ -38,7 +38,7 @@ SPLIT_CASES = [
     ("a, llc, llc, llc", ["a, llc, llc, llc"]),
     ("a, co., ltd., llc", ["a, co.", "ltd., llc"]),
     ("a\uff0cb", ["a\uff0cb"]),
-    ("a\x00b", ["a, b"]),
+    ("a\x00b", ["a\x00b"]),
     ("a,\u3000inc , b\x1c", ["a, inc", "b"]),
     ("x\u00a0, y ,\tz", ["x", "y", "z"]),
 ]
