@@ -2,11 +2,12 @@
 
 Commits of the lake tables arrive as a stream (for instance appended to a
 commit log folder).  Each micro-batch takes the commits of the source in
-it, copies the days they changed (up to the batch's last commit) from the
-current source, and appends one cursor row naming that last commit.
+it and syncs up to the last of them as the batch job would: the days changed
+since the cursor, or every day on a first run or after an expired cursor.  It
+then appends one cursor row naming that last commit.
 
-A replayed batch finds the cursor already at its last commit, copies
-nothing and writes no second cursor row, so restarts neither lose nor
+A replayed or late batch finds the cursor at or past its last commit, copies
+nothing and writes no cursor row, so restarts neither lose nor
 repeat a batch; the stream's checkpoint keeps the progress.
 """
 
@@ -18,10 +19,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from dayloom.jobs.replication import append_cursor, read_cursor_log
-from dayloom.operators.changes import days_changed_between, latest_cursor
+from dayloom.jobs.replication import append_cursor, apply_sync, plan_sync, read_cursor_log
+from dayloom.operators.changes import latest_cursor
 from dayloom.schema import COMMITS_SCHEMA
-from dayloom.sources import tables
+from dayloom.streaming.bronze_stream import MAX_FILE_AGE
 
 
 def sync_commit_batch(
@@ -43,29 +44,22 @@ def sync_commit_batch(
     )
     if last is None:
         return
+    own = F.col("table_name") == source
+    commits = all_commits().where(~own | (F.col("commit_seq") <= last["commit_seq"]))
     state = read_cursor_log(spark, state_path)
     cursor = latest_cursor(state.where((F.col("source") == source) & (F.col("target") == target))).first()
-    start = cursor["last_snapshot_id"] if cursor else None
-    if start == last["snapshot_id"]:
-        return
-    commits = all_commits()
-    known = None
-    if start is not None:
-        known = commits.where(
-            (F.col("table_name") == source) & (F.col("snapshot_id") == F.lit(start))
-        ).select("commit_seq").first()
-    after = known[0] if known else None
-    days = sorted(
-        r[0] for r in days_changed_between(commits, files(), source, after, last["commit_seq"]).collect()
-    )
-    if days:
-        source_rows = read_source()
-        tables.replace_partitions(spark, source_rows, target_path, days, source_rows.schema)
-    append_cursor(spark, state_path, source, target, last["snapshot_id"])
+    if cursor and cursor["last_snapshot_id"] is not None:
+        reached = all_commits().where(own & (F.col("snapshot_id") == cursor["last_snapshot_id"])).select("commit_seq").first()
+        if reached and reached["commit_seq"] >= last["commit_seq"]:
+            return
+    source_rows = read_source()
+    plan = plan_sync(source_rows, commits, files(), state, source, target)
+    if not apply_sync(spark, plan, source_rows, target_path, state_path).cursor_written:
+        append_cursor(spark, state_path, source, target, last["snapshot_id"])
 
 
 def commit_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    reader = spark.readStream.schema(COMMITS_SCHEMA)
+    reader = spark.readStream.schema(COMMITS_SCHEMA).option("maxFileAge", MAX_FILE_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(folder)

@@ -4,10 +4,12 @@
 # some bodies are deliberately corrupted (byte-order marks, truncated JSON).
 
 import datetime as dt
+import os
+import time
 
 import pytest
 
-from dayloom.jobs.bronze import read_bronze
+from dayloom.jobs.bronze import bronze_ingest, read_bronze
 from dayloom.operators.records import silver_rows
 from dayloom.sources.landing import land_files
 from dayloom.streaming import bronze_stream, silver_stream
@@ -30,6 +32,21 @@ def test_bronze_stream_exactly_once_across_restarts(spark, scratch):
     assert rows == [("d1", 0, "a"), ("d1", 1, "b"), ("d1", 2, "d"), ("d2", 0, "c")]
 
 
+def test_stream_and_batch_share_a_table_and_late_files_arrive(spark, scratch):
+    root, out, ckpt = f"{scratch}/landing", f"{scratch}/bronze", f"{scratch}/ckpt"
+    land(spark, root, [("d1", "page=0000.json", "a")])
+    bronze_ingest(spark, root, out, "d1", "batch", ingested_at=T1)
+    land(spark, root, [("d2", "page=0000.json", "b"), ("d3", "page=0000.json", "late")])
+    ten_days_ago = time.time() - 10 * 86400
+    os.utime(f"{root}/dt=d3/page=0000.json", (ten_days_ago, ten_days_ago))
+    for _ in range(2):
+        bronze_stream.start_bronze_stream(spark, root, out, ckpt, "s", max_files_per_trigger=1).awaitTermination()
+    held = lambda: sorted((r["dt"], r["payload"], r["run_id"]) for r in read_bronze(spark, out).collect())
+    assert held() == [("d1", "a", "batch"), ("d2", "b", "s"), ("d3", "late", "s")]
+    assert bronze_ingest(spark, root, out, "d1", "again", ingested_at=T1).read_back == {"d1": 1}
+    assert len(held()) == 3
+
+
 def test_bronze_stream_stops_on_bad_file_name(spark, scratch):
     root, out, ckpt = f"{scratch}/landing", f"{scratch}/bronze", f"{scratch}/ckpt"
     land(spark, root, [("d1", "notes.txt", "x")])
