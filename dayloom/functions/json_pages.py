@@ -9,8 +9,8 @@ the JVM:
 * a number or object in a text field keeps its JSON text (``1.50`` gives
   ``"1.5"``);
 * field names are case-sensitive, unknown fields are ignored;
-* a page holding any scalar record, a top-level array, truncated text or a
-  leading byte-order mark yields a null map and so no records;
+* a page holding any scalar record, a top-level array, truncated text, text
+  after the object or a leading byte-order mark yields a null map and so no records;
 * repeated keys are all kept, in page order.
 """
 
@@ -43,7 +43,10 @@ def parse_keyed_json(payload: Column | str, record_schema: T.StructType = APP_RE
     Pass a narrower ``record_schema`` when only a few fields are needed:
     Spark cannot prune JSON fields through a map and an explode.
     """
-    return F.from_json(payload, keyed_map_type(record_schema))
+    text = F.col(payload) if isinstance(payload, str) else payload
+    # As the first of exactly two items, the page must be one whole JSON value.
+    pages = F.from_json(F.concat(F.lit("["), text, F.lit(",{}]")), T.ArrayType(keyed_map_type(record_schema)))
+    return F.transform(F.array(pages), lambda items: F.when(F.size(items) == 2, items[0]))[0]
 
 
 def explode_records(
@@ -68,11 +71,11 @@ def is_valid_json(text: Column) -> Column:
     """True when the whole text is exactly one JSON value (strict: no single
     quotes, no trailing text, no byte-order mark)."""
     wrapped = F.from_json(
-        F.concat(F.lit("["), text, F.lit("]")),
+        F.concat(F.lit("["), text, F.lit(",0]")),
         T.ArrayType(T.StringType()),
         {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"},
     )
-    return F.coalesce(F.size(wrapped) == 1, F.lit(False))
+    return F.coalesce(F.size(wrapped) == 2, F.lit(False))
 
 
 def starts_as_object(text: Column) -> Column:

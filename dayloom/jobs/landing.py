@@ -8,8 +8,8 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dayloom.operators.fetches import landed_pages
-from dayloom.sources.landing import day_folder, existing_files, land_files
+from dayloom.operators.fetches import landed_pages, last_started_runs, trim_page_runs
+from dayloom.sources.landing import filled_pages, land_files
 
 
 @dataclass
@@ -19,37 +19,27 @@ class LandingResult:
 
 
 def land_pages(spark: SparkSession, fetch_log: DataFrame, landing_root: str, days: list[str] | None = None) -> LandingResult:
-    """Land the pages of every day (or of ``days``) as its last-started run
-    left them.
-
-    Each day folder ends up holding exactly the pages of that run.  The job
-    never deletes: a day folder that already holds files outside that set
-    (the trailing pages of an older, longer landing) makes the job fail
-    before it writes anything, naming them, so that stale pages can never
-    reach bronze unnoticed.  Only the day list and any such stale names come
-    to the driver; page bodies never do.
+    """Land the pages of every fetched day (or of ``days``) as its last-started
+    run left them, replacing what the day's folder held.
+
+    Page files that an earlier, longer landing left behind are emptied, also
+    when the run landed nothing: an empty file gives no row when the folder is
+    read.  The job deletes no file, and leaves files that are not named as pages
+    alone.  Only the list of landed days comes to the driver; page bodies and
+    file names never do.
     """
-    pages = landed_pages(fetch_log)
+    runs = last_started_runs(trim_page_runs(fetch_log)).select("dt")
+    pages = landed_pages(fetch_log).select("dt", "file_name", "body")
     if days is not None:
-        pages = pages.where(F.col("dt").isin(list(days)))
+        runs, pages = (x.where(F.col("dt").isin(list(days))) for x in (runs, pages))
     # Used three times below; kept rather than recomputed from the log.
     pages = pages.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        return _land(spark, pages, landing_root)
+        landed_days = sorted(r[0] for r in pages.select("dt").distinct().collect())
+        held = filled_pages(spark, landing_root)
+        if held is not None:
+            stale = held.join(runs, "dt", "left_semi").join(pages, ["dt", "file_name"], "left_anti")
+            land_files(stale.withColumn("body", F.lit("")), landing_root)
+        return LandingResult(landed_days, land_files(pages, landing_root))
     finally:
         pages.unpersist()
-
-
-def _land(spark: SparkSession, pages: DataFrame, landing_root: str) -> LandingResult:
-    landed_days = sorted(r[0] for r in pages.select("dt").distinct().collect())
-    present = [
-        (ds, name) for ds in landed_days for name in existing_files(spark, day_folder(landing_root, ds))
-    ]
-    if present:
-        on_disk = spark.createDataFrame(present, "dt string, file_name string")
-        stale = on_disk.join(pages.select("dt", "file_name"), ["dt", "file_name"], "left_anti")
-        found = sorted(f"{r['dt']}/{r['file_name']}" for r in stale.collect())
-        if found:
-            raise RuntimeError(f"landing folders hold files of another landing: {found}")
-    written = land_files(pages, landing_root) if landed_days else 0
-    return LandingResult(landed_days, written)

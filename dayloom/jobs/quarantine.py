@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from dayloom.jobs.silver import clear_recordless_days
 from dayloom.operators.quality import quarantine_bad_pages, usable_pages
 from dayloom.operators.records import silver_rows
 from dayloom.schema import SILVER_COLUMNS
@@ -44,7 +45,13 @@ def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
 
 def split_bad_pages(spark: SparkSession, bronze: DataFrame, quarantine_path: str, silver_path: str) -> QuarantineReport:
     """Write bad pages to ``quarantine_path`` and silver rows of the good
-    pages to ``silver_path``, replacing the days each side produces."""
+    pages to ``silver_path``, replacing the days of ``bronze`` on both sides: a
+    repaired page leaves quarantine, and a day without records leaves silver."""
+    if tables.path_exists(spark, quarantine_path):
+        held = read_quarantine(spark, quarantine_path).select("dt").distinct()
+        days = held.join(bronze.select("dt").distinct(), "dt", "left_semi").collect()
+        tables.clear_partitions(spark, quarantine_path, [r["dt"] for r in days], QUARANTINE_SCHEMA)
+    clear_recordless_days(spark, bronze, silver_path)
     bad = quarantine_bad_pages(bronze).select(*QUARANTINE_SCHEMA.fieldNames())
     quarantined = tables.overwrite_partitions(bad, quarantine_path)
     good = silver_rows(usable_pages(bronze)).select(*SILVER_COLUMNS)

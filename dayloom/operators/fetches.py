@@ -19,11 +19,10 @@ from dayloom.operators.records import latest_per_key
 RUN_KEYS = ["dt", "run_id"]
 
 
-def page_responses(fetches: DataFrame, keep_body: bool = False) -> DataFrame:
-    """The response of each page of each run: its highest attempt.  Log
-    rows repeated with the same ``fetch_id`` count once."""
-    unique = fetches.dropDuplicates(["fetch_id"])
-    responses = latest_per_key(unique, ["dt", "run_id", "page"], [F.col("attempt").desc(), F.col("fetch_id").desc()])
+def page_responses(fetches: DataFrame) -> DataFrame:
+    """The response of each page of each run: its highest attempt, by
+    ``fetch_id``.  Bodies are classified where they are read and go no
+    further; log rows repeated with the same ``fetch_id`` count once."""
     body = F.col("body")
     status = (
         F.when(body.isNull(), F.lit("failed"))
@@ -31,10 +30,9 @@ def page_responses(fetches: DataFrame, keep_body: bool = False) -> DataFrame:
         .when(~is_json_object(body), F.lit("broken"))
         .otherwise(F.lit("ok"))
     )
-    cols = ["dt", "run_id", "page", status.alias("status")]
-    if keep_body:
-        cols.append("body")
-    return responses.select(*cols)
+    answers = fetches.select("dt", "run_id", "page", "attempt", "fetch_id", status.alias("status"))
+    newest = latest_per_key(answers, ["dt", "run_id", "page"], [F.col("attempt").desc(), F.col("fetch_id").desc()])
+    return newest.drop("attempt")
 
 
 def trim_page_runs(fetches: DataFrame) -> DataFrame:
@@ -88,9 +86,9 @@ def page_run_report(fetches: DataFrame) -> DataFrame:
     per_day_runs = runs.groupBy("dt").agg(
         F.count(F.lit(1)).alias("runs"), F.count(F.when(F.col("complete"), 1)).alias("complete_runs")
     )
-    unique = fetches.dropDuplicates(["fetch_id"])
+    unique = fetches.select("fetch_id", "dt", F.col("body").isNull().alias("_failed")).dropDuplicates(["fetch_id"])
     attempts = unique.groupBy("dt").agg(
-        F.count(F.lit(1)).alias("attempts"), F.count(F.when(F.col("body").isNull(), 1)).alias("failed_attempts")
+        F.count(F.lit(1)).alias("attempts"), F.count(F.when(F.col("_failed"), 1)).alias("failed_attempts")
     )
     landed = last_started_runs(runs).select(
         "dt",
@@ -108,19 +106,23 @@ def landed_pages(fetches: DataFrame) -> DataFrame:
     for each day, the pages its last-started run landed, with their final
     successful bodies.  Columns: dt, run_id, file_name, page, body."""
     runs = last_started_runs(trim_page_runs(fetches)).select("dt", "run_id", "pages_landed")
-    pages = page_responses(fetches, keep_body=True)
-    return (
-        pages.join(runs, RUN_KEYS)
-        .where(F.col("page") < F.col("pages_landed"))
-        .select("dt", "run_id", page_file_name("page").alias("file_name"), "page", "body")
-    )
+    landed = page_responses(fetches).join(runs, RUN_KEYS).where((F.col("page") >= 0) & (F.col("page") < F.col("pages_landed")))
+    bodies = fetches.select("fetch_id", "body").join(landed, "fetch_id").dropDuplicates(["fetch_id"])
+    return bodies.select("dt", "run_id", page_file_name("page").alias("file_name"), "page", "body")
+
+
+def landed_days(fetches: DataFrame) -> DataFrame:
+    """The days for which landing holds at least one page."""
+    return last_started_runs(trim_page_runs(fetches)).where("pages_landed > 0").select("dt")
 
 
 def fetch_run_timing(fetches: DataFrame) -> DataFrame:
     """Per run: first and last request, the seconds between them, attempts,
     pages that needed more than one attempt, and failed attempts.  Log rows
     repeated with the same ``fetch_id`` count once."""
-    unique = fetches.dropDuplicates(["fetch_id"])
+    unique = fetches.select(
+        "fetch_id", *RUN_KEYS, "page", "requested_at", F.when(F.col("body").isNotNull(), True).alias("body")
+    ).dropDuplicates(["fetch_id"])
     per_page = unique.groupBy(*RUN_KEYS, "page").agg(F.count(F.lit(1)).alias("_tries"))
     retried = per_page.groupBy(*RUN_KEYS).agg(F.count(F.when(F.col("_tries") > 1, 1)).alias("retried_pages"))
     runs = unique.groupBy(*RUN_KEYS).agg(

@@ -3,7 +3,7 @@ layers."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dayloom.functions.paths import file_name
@@ -42,32 +42,24 @@ def landing_bronze_reconcile(spark: SparkSession, root: str) -> DataFrame:
     """Per day present on both sides and file on either side: whether the
     file is landed, in bronze, and carries the same text.
 
-    One full outer join on (day, file name); bodies are compared there and
-    dropped, and a per-day window over the small flag rows keeps the days
-    present on both sides."""
-    landing = landed_pages(spark, root).select("dt", "file_name", "body")
-    bronze = tables.read_table(spark, root, "bronze_pages").select(
-        "dt", file_name("source_file").alias("file_name"), "payload"
-    )
+    Texts are compared by their SHA-256 digests, so that none is shuffled for
+    it.  The days present on both sides come from two short day lists."""
+    landed, rows = landed_pages(spark, root), tables.read_table(spark, root, "bronze_pages")
+    days = fetches.landed_days(fetch_log(spark, root)).join(rows.select("dt").distinct(), "dt", "left_semi")
+    landing = landed.select("dt", "file_name", F.sha2("body", 256).alias("body"))
+    bronze = rows.join(days, "dt", "left_semi").select("dt", file_name("source_file").alias("file_name"), F.sha2("payload", 256).alias("payload"))
     # A bronze file name repeats within a day only through repeated rows;
     # the file counts as the same only when every copy equals the landing.
     bronze = bronze.groupBy("dt", "file_name").agg(
         F.min("payload").alias("payload"), F.count_distinct("payload").alias("_variants")
     )
-    flags = landing.join(bronze, ["dt", "file_name"], "full_outer").select(
+    return landing.join(days, "dt", "left_semi").join(bronze, ["dt", "file_name"], "full_outer").select(
         "dt",
         "file_name",
         F.col("body").isNotNull().alias("in_landing"),
         F.col("payload").isNotNull().alias("in_bronze"),
         F.coalesce((F.col("body") == F.col("payload")) & (F.col("_variants") == 1), F.lit(False)).alias("same_body"),
     )
-    day = Window.partitionBy("dt")
-    present = flags.select(
-        "*",
-        F.max(F.col("in_landing").cast("int")).over(day).alias("_landed_day"),
-        F.max(F.col("in_bronze").cast("int")).over(day).alias("_bronze_day"),
-    )
-    return present.where((F.col("_landed_day") == 1) & (F.col("_bronze_day") == 1)).drop("_landed_day", "_bronze_day")
 
 
 def day_stage_status(spark: SparkSession, root: str) -> DataFrame:

@@ -31,16 +31,50 @@ def test_landing_is_byte_exact(spark, scratch):
         assert fh.read() == bodies[0].encode("utf-8")
 
 
-def test_land_pages_refuses_stale_files(spark, scratch):
-    fetches = spark.createDataFrame(
-        [(1, "r", "d", 0, 1, T1, 200, None, '{"1": {}}'), (2, "r", "d", 1, 1, T1, 200, None, "{}")],
-        "fetch_id long, run_id string, dt string, page int, attempt int, requested_at timestamp, status_code int, error string, body string",
-    )
-    assert land_pages(spark, fetches, scratch).files_written == 1
-    assert land_pages(spark, fetches, scratch).files_written == 1
-    land(spark, scratch, [("d", "page=0005.json", "{}")])
-    with pytest.raises(RuntimeError, match="page=0005.json"):
-        land_pages(spark, fetches, scratch)
+FETCHES = "fetch_id long, run_id string, dt string, page int, attempt int, requested_at timestamp, status_code int, error string, body string"
+
+
+def fetched(spark, run, hour, bodies):
+    at = T1 + dt.timedelta(hours=hour)
+    rows = [(100 * hour + p, run, "d", p, 1, at, 200, None, body) for p, body in enumerate(bodies)]
+    return spark.createDataFrame(rows, FETCHES)
+
+
+def landed(spark, root):
+    return {r["file_name"]: r["value"] for r in scan_whole_files(spark, f"{root}/dt=d").collect()}
+
+
+def test_a_later_run_replaces_its_day(spark, scratch):
+    page = '{"1": {}}'
+    long = fetched(spark, "a", 0, [page, page, page, "{}"])
+    assert land_pages(spark, long, scratch).files_written == 3
+    assert land_pages(spark, long, scratch).files_written == 3
+    land(spark, scratch, [("d", "notes.txt", "kept"), ("e", "page=0000.json", "other day")])
+    short = long.union(fetched(spark, "b", 1, ['{"2": {}}', "{}"]))
+    assert land_pages(spark, short, scratch).files_written == 1
+    assert landed(spark, scratch) == {"page=0000.json": '{"2": {}}', "notes.txt": "kept"}
+    nothing = short.union(fetched(spark, "c", 2, ["{}"]))
+    assert land_pages(spark, nothing, scratch).files_written == 0
+    assert landed(spark, scratch) == {"notes.txt": "kept"}
+    assert scan_whole_files(spark, f"{scratch}/dt=e").count() == 1
+
+
+def test_silver_and_quarantine_reruns_leave_nothing_stale(spark, scratch):
+    table, bad = f"{scratch}/silver", f"{scratch}/bad"
+    good = bronze_rows(spark, [('{"1": {"appid": 1}}', None, "d", 0, "f0"), ('{"2": {"appid": 2}}', None, "e", 0, "f1")])
+    void = bronze_rows(spark, [('{"1": {"appid": 1}} tail', None, "d", 0, "f0"), ('{"2": {"appid": 2}}', None, "e", 0, "f1")])
+    days = lambda: sorted(r["dt"] for r in silver.read_silver(spark, table).collect())
+    silver.silver_backfill(spark, good, table)
+    assert days() == ["d", "e"]
+    report = silver.silver_backfill(spark, void, table)
+    assert days() == ["e"] and report.voided_payloads == 1
+    silver.silver_backfill(spark, good, table)
+    assert silver.silver_snapshot(spark, void, table, "d").read_back == {"d": 0} and days() == ["e"]
+    only_void = void.where("dt = 'd'")
+    assert silver.silver_backfill(spark, only_void, f"{scratch}/new").voided_payloads == 1
+    assert quarantine.split_bad_pages(spark, void, bad, table).quarantined == 1
+    quarantine.split_bad_pages(spark, good, bad, table)
+    assert quarantine.read_quarantine(spark, bad).count() == 0 and days() == ["d", "e"]
 
 
 def test_bronze_ingest_replaces_its_day(spark, scratch):
