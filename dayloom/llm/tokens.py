@@ -21,8 +21,22 @@ import tiktoken
 PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: A space that does not start a word: cutting there would change the pieces.
 _LOOSE_SPACE = re.compile(r" (?:\s|\Z)")
-#: Parts whose ids a task keeps; at about 250 bytes each, some 65 MB.
-CACHED_PARTS = 1 << 18
+#: Parts whose ids a task keeps, the first it meets; some 25 MB.  Frequent words
+#: are met early, and the rare ones that follow would only push them out.
+CACHED_PARTS = 1 << 17
+
+
+class _Ids(dict):
+    """Ids by part of a text; parts beyond the bound are encoded each time."""
+
+    def __init__(self, encode: Callable[[str], bytes]):
+        self.encode = encode
+
+    def __missing__(self, part: str) -> bytes:
+        ids = self.encode(" " + part)
+        if len(self) < CACHED_PARTS:
+            self[part] = ids
+        return ids
 
 
 def read_ranks(path: str) -> bytes:
@@ -57,9 +71,7 @@ def encoder(ranks: bytes) -> Callable[[str], bytes]:
     def whole(text: str) -> bytes:
         return array("I", encoding.encode_ordinary(text)).tobytes()
 
-    @lru_cache(CACHED_PARTS)
-    def after_space(part: str) -> bytes:
-        return whole(" " + part)
+    after_space = _Ids(whole).__getitem__
 
     def encode(text: str) -> bytes:
         if _LOOSE_SPACE.search(text):
