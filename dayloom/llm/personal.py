@@ -172,7 +172,8 @@ def fit_personal(docs: DataFrame, text: str = "text", sample_rows: int = 50_000,
     by_value = {r["what"]: np.array([r[f"n{k}"] for k in range(labels)], float) for r in values.collect()}
     prior = by_value.pop("", np.array([1.0] + [0.0] * len(KINDS))) + 0.1
     prior /= prior.sum()
-    tables = {name: np.diag(np.full(labels, 1.0)) + 0.1 for name in ("chain", "skip")}
+    # Before any evidence, neighbours are independent and half of all alike tokens agree.
+    tables = {"chain": 10 * np.outer(prior, prior), "skip": 10 * np.outer(prior, prior) + 10 * np.diag(prior)}
     for row in counts.where("what in ('chain', 'skip')").collect():  # 50 rows at most
         tables[row["what"]][row["a"], row["b"]] += row["n"]
     lift = lambda n: np.log((n + n.T) / (n + n.T).sum() / np.outer((n + n.T).sum(0), (n + n.T).sum(0)) * (n + n.T).sum() ** 2)
