@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from dayloom.llm import fertility, mixing, near_copies, packing, personal, tokens
 from dayloom.llm.queries import PACKING_VOCABULARY
+from dayloom.llm.words import send_small_batches
 from dayloom.sources.tables import read_table
 from dayloom.workspace import checkpoint_dir, scratch_folder
 
@@ -18,6 +19,7 @@ def drop_bad_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     """Keep documents that are not plainly bad and lie within their language's
     tokeniser bands.  The bands come from a first pass over all texts, so that
     no text has to be stored or shuffled."""
+    send_small_batches(spark)
     ranks = [tokens.read_ranks(tokens.vocabulary_path(name)) for name in fertility.VOCABULARIES]
     figures = fertility.text_figures(F.col("text"), ranks)
     bands = fertility.fit_bands(docs.select("lang", figures.alias("figures")), "lang")
@@ -29,6 +31,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     """Keep one document of each group of near copies, the one of the smallest
     id; repeated rows become one.  Of texts that share that id, one stays; texts
     without an id stay unless a copy has one."""
+    send_small_batches(spark)
     kept = near_copies.near_copy_groups(docs).where("kept")
     unnamed = F.when(F.col("doc_id").isNull(), F.col("row_hash"))
     one = kept.groupBy("doc_id", unnamed).agg(F.min("row_hash").alias("row_hash")).select("row_hash")
@@ -38,6 +41,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data in each text by its kind."""
+    send_small_batches(spark)
     spans = personal.personal_spans(personal.fit_personal(docs), F.col("text"))
     return docs.withColumn("text", personal.redact(F.col("text"), spans)).withColumn("n_chars", F.char_length("text").cast("long"))
 
@@ -54,6 +58,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenise the documents and pack them into sequences of one length."""
+    send_small_batches(spark)
     return packing.pack_sequences(docs, tokens.read_ranks(tokens.vocabulary_path(PACKING_VOCABULARY)))
 
 

@@ -12,9 +12,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import SparkSession
 
 #: Texts are handled in runs of about this many bytes, to bound memory.
 BLOCK_BYTES = 1 << 18
+#: Rows sent to a Python worker at a time, in bytes.
+BATCH_BYTES = 4 << 20
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
@@ -29,6 +32,13 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+def send_small_batches(spark: SparkSession) -> None:
+    """Let this session send Python workers about ``BATCH_BYTES`` of rows at a
+    time.  By default it is 64 MB of texts, of which the executor and each of
+    its workers hold several copies."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+
+
 _BYTE_VALUES = mix(np.arange(1, 257, dtype=np.uint64))
 _WORD_VALUES = np.where(_SPACE, np.uint64(0), _BYTE_VALUES)
 _LOWER = np.arange(256)
