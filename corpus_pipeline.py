@@ -17,13 +17,14 @@ from dayloom.workspace import checkpoint_dir, scratch_folder
 
 def drop_bad_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents that are not plainly bad and lie within their language's
-    tokeniser bands.  The bands come from a first pass over all texts, so that
-    no text has to be stored or shuffled."""
+    tokeniser bands.  The rows are written beside their figures, which takes far
+    less than tokenising every text again once the bands are known."""
+    checkpoint_dir(spark)
     send_small_batches(spark)
     ranks = [tokens.read_ranks(tokens.vocabulary_path(name)) for name in fertility.VOCABULARIES]
     figures = fertility.text_figures(F.col("text"), ranks)
-    bands = fertility.fit_bands(docs.select("lang", figures.alias("figures")), "lang")
-    judged = fertility.within_bands(docs.select(F.struct("*").alias("row"), "lang", figures.alias("figures")), bands, "lang")
+    measured = docs.select(F.struct("*").alias("row"), "lang", figures.alias("figures")).checkpoint()
+    judged = fertility.within_bands(measured, fertility.fit_bands(measured, "lang"), "lang")
     return judged.where(~fertility.plainly_bad() & F.col("kept")).select("row.*")
 
 
