@@ -26,16 +26,17 @@ CURRENT_SCHEMA = T.StructType(
 
 
 def newest_per_app(rows: DataFrame) -> DataFrame:
-    """Newest row per app id with ``first_seen`` (rows carry ``first_seen``)."""
-    first = F.min("first_seen").over(Window.partitionBy("appid"))
-    ranked = rows.withColumn("first_seen", first)
-    return latest_per_key(
-        ranked,
+    """Newest row per app id with the earliest ``first_seen`` (rows carry
+    ``first_seen``).  The two are found apart, so that neither shuffles more
+    than one row per app and task."""
+    first = rows.groupBy("appid").agg(F.min("first_seen").alias("first_seen"))
+    newest = latest_per_key(
+        rows.drop("first_seen"),
         ["appid"],
         [F.col("dt").desc(), F.col("ingestion_timestamp").desc(), F.col("run_id").desc()]
         + [F.col(c).desc_nulls_last() for c in TIE_BREAK_COLUMNS],
     )
-
+    return newest.join(first, "appid")
 
 
 def read_current(spark: SparkSession, current_path: str) -> DataFrame:
@@ -55,7 +56,8 @@ def merge_current(spark: SparkSession, current_path: str, silver_rows: DataFrame
         existing = read_current(spark, current_path)
         touched = incoming.select("bucket").distinct()
         merged = existing.join(touched, "bucket", "left_semi").select(*incoming.columns).unionByName(incoming)
-    result = newest_per_app(merged).select(*CURRENT_SCHEMA.fieldNames())
+    # Each bucket's rows come together first; else every task adds a file to every bucket.
+    result = newest_per_app(merged).select(*CURRENT_SCHEMA.fieldNames()).hint("rebalance", "bucket")
     return write_counted(
         result,
         lambda d: d.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(

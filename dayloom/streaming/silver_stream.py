@@ -7,7 +7,7 @@ the current row of its ``(dt, appid)`` only when it ranks higher under the
 silver order.  The state is partitioned by day and by a hash bucket of the
 app id; each micro-batch reads only the (day, bucket) partitions its rows
 touch, merges, and replaces just those partitions with dynamic partition
-overwrite, so a batch never rewrites a whole day.
+overwrite.  A batch with many apps of a day touches all of its buckets.
 Replaying a batch after a failure merges the same rows again and gives the
 same state, so the sink is idempotent and progress lives in the checkpoint.
 """
@@ -80,7 +80,7 @@ def merge_batch(spark: SparkSession, batch: DataFrame, state_path: str) -> None:
         # Stage the merged partitions before their folders are replaced; the
         # staged copies are removed when the batch is done.
         with StagedCopy(winners) as merged_rows:
-            merged_rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+            merged_rows.hint("rebalance", "dt", "bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
                 "dt", "bucket"
             ).parquet(state_path)
 

@@ -5,6 +5,7 @@ silver, sinks, quarantine and the current-catalogue merge."""
 # some bodies are deliberately corrupted (byte-order marks, truncated JSON).
 
 import datetime as dt
+from pathlib import Path
 
 import pytest
 
@@ -171,6 +172,7 @@ def test_current_merge_day_by_day_equals_all_at_once(spark, scratch):
         current.merge_current(spark, stepwise, silver_day(spark, days[day]), buckets=4)
     at_once = f"{scratch}/once"
     current.merge_current(spark, at_once, silver_day(spark, sum(days.values(), [])), buckets=4)
+    assert len(list(Path(at_once).glob("bucket=*/*.parquet"))) <= 4
     pick = lambda p: sorted((r["appid"], r["game_title"], r["dt"], r["first_seen"]) for r in current.read_current(spark, p).collect())
     assert pick(stepwise) == pick(at_once) == [
         (1, "a2", "2025-01-02", "2025-01-01"), (2, "b3 rerun", "2025-01-03", "2025-01-01"), (3, "c", "2025-01-02", "2025-01-02")
