@@ -3,8 +3,9 @@
 Uses the alternating large-star / small-star rounds of Kiveris et al.,
 "Connected Components in MapReduce and Beyond" (SoCC 2014).  Every round is
 a few aggregations and joins keyed by node; no node's neighbourhood is ever
-collected into one row, and the min-neighbour aggregation merges map-side, so
-a hub node linked to a large share of the graph is no harder than any other.
+collected into one row.  The min-neighbour aggregation merges map-side, and the
+join back to the edges lets adaptive execution split those of a hub node, which
+may be a large share of the graph.
 Each round's edges are written to a staged copy to cut the lineage; the loop
 stops when a round changes no edge.  The number of rounds grows with the logarithm of the
 component size, not with the data.
@@ -15,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dayloom.operators.joins import join_per_key
 from dayloom.workspace import StagedCopy, materialize
 
 
@@ -33,7 +35,7 @@ def _large_star(edges: DataFrame) -> DataFrame:
     so both directions together hold no repeats."""
     sym = edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     least = sym.groupBy("src").agg(F.least(F.min("dst"), F.col("src")).alias("m"))
-    return sym.where(F.col("dst") > F.col("src")).join(least, "src").select(
+    return join_per_key(sym.where(F.col("dst") > F.col("src")), least, "src").select(
         F.col("dst").alias("src"), F.col("m").alias("dst")
     )
 
@@ -43,7 +45,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
     returns distinct (larger, smaller) pairs."""
     oriented = _oriented(edges)
     least = oriented.groupBy("src").agg(F.min("dst").alias("m"))
-    to_least = oriented.join(least, "src").select(F.col("dst").alias("src"), F.col("m").alias("dst"))
+    to_least = join_per_key(oriented, least, "src").select(F.col("dst").alias("src"), F.col("m").alias("dst"))
     own = least.select("src", F.col("m").alias("dst"))
     return to_least.unionByName(own).where(F.col("src") != F.col("dst")).distinct()
 

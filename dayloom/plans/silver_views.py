@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from dayloom.operators import companies, history, records
 from dayloom.operators.compare import reconcile_days, repeated_rows
 from dayloom.operators.graph import connected_components
+from dayloom.operators.joins import join_per_key
 from dayloom.functions import names as name_lists
 from dayloom.functions.values import day_date, owners_high, owners_low, utc_date
 from dayloom.sources import tables
@@ -160,7 +161,7 @@ def company_groups(spark: SparkSession, root: str) -> DataFrame:
         nodes = lists.select(F.explode("names").alias("node"))
         comp = connected_components(spark, nodes, edges)
     sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("group_size"))
-    return comp.join(sizes, "component").select(
+    return join_per_key(comp, sizes, "component").select(
         F.col("node").alias("company"), F.col("component").alias("group_id"), "group_size"
     )
 

@@ -1,15 +1,14 @@
-"""Continuous silver: bronze rows arrive as a stream, and each day's
-winner per app is upserted as pages arrive.
-
-The merged state keeps, beside the silver columns, the keys that rank a
-record (page, position in the page, file), so that a later arrival replaces
-the current row of its ``(dt, appid)`` only when it ranks higher under the
-silver order.  The state is partitioned by day and by a hash bucket of the
-app id; each micro-batch reads only the (day, bucket) partitions its rows
-touch, merges, and replaces just those partitions with dynamic partition
-overwrite.  A batch with many apps of a day touches all of its buckets.
-Replaying a batch after a failure merges the same rows again and gives the
-same state, so the sink is idempotent and progress lives in the checkpoint.
+"""Continuous silver: bronze rows arrive as a stream, and each day's winner
+per app is current after every micro-batch.
+
+Each batch appends its own winners in folders ``dt=<day>/batch=<stream and
+number>`` and never touches those of other batches.  Beside the silver columns
+the rows keep the keys that rank a record (page, position in the page, file), so
+that readers pick the winner of all batches, whatever order they arrived in.  A
+batch that is replayed after a failure replaces its own folders with the same rows.
+
+A closed day is written to the silver table by :func:`publish_days`; from then on
+it is read there without comparing batches.
 """
 
 from __future__ import annotations
@@ -22,7 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 from dayloom.operators.records import flatten_record, latest_per_key, normalize_columns, silver_order
 from dayloom.schema import BRONZE_SCHEMA, SILVER_COLUMNS, SILVER_SCHEMA
 from dayloom.sources import tables
-from dayloom.workspace import StagedCopy, checkpoint_dir
+from dayloom.streaming.bronze_stream import MAX_FILE_AGE
 
 RANK_COLUMNS = ["page", "position", "source_file"]
 
@@ -33,56 +32,33 @@ STATE_SCHEMA = T.StructType(
         T.StructField("position", T.IntegerType()),
         T.StructField("source_file", T.StringType()),
         T.StructField("dt", T.StringType()),
-        T.StructField("bucket", T.IntegerType()),
+        T.StructField("batch", T.StringType()),
     ]
 )
 
-BUCKETS = 64
-
 
-def candidates(bronze_rows: DataFrame, buckets: int = BUCKETS) -> DataFrame:
-    """Silver rows of a batch of bronze rows with their rank keys and the
-    app id's bucket (null app ids share one bucket)."""
-    records = flatten_record(bronze_rows)
-    best = latest_per_key(records, ["dt", "appid"], silver_order())
-    return (
-        normalize_columns(best, carry=RANK_COLUMNS)
-        .withColumn("bucket", F.pmod(F.xxhash64("appid"), F.lit(buckets)).cast("int"))
-        .select(*STATE_SCHEMA.fieldNames())
-    )
+def append_batch(bronze_rows: DataFrame, batch: str, state_path: str) -> None:
+    """Write the winners among a batch of bronze rows under the batch's name,
+    in a few files per day."""
+    best = latest_per_key(flatten_record(bronze_rows), ["dt", "appid"], silver_order())
+    rows = normalize_columns(best, carry=RANK_COLUMNS).withColumn("batch", F.lit(batch))
+    tables.rebalanced_by_day(rows.select(*STATE_SCHEMA.fieldNames())).write.mode("overwrite").option(
+        "partitionOverwriteMode", "dynamic"
+    ).partitionBy("dt", "batch").parquet(state_path)
 
 
-def read_state(spark: SparkSession, state_path: str) -> DataFrame:
-    return tables.read_partitioned(spark, state_path, STATE_SCHEMA)
+def read_silver_view(spark: SparkSession, state_path: str) -> DataFrame:
+    """The silver rows of all batches so far.  A filter on ``dt`` reads only
+    the folders of those days."""
+    rows = tables.read_partitioned(spark, state_path, STATE_SCHEMA)
+    return latest_per_key(rows, ["dt", "appid"], silver_order()).select(*SILVER_COLUMNS)
 
 
-def read_silver_view(spark: SparkSession, state_path: str) -> DataFrame:
-    """The silver table kept by the stream (rank keys dropped)."""
-    return read_state(spark, state_path).select(*SILVER_COLUMNS)
-
-
-def merge_batch(spark: SparkSession, batch: DataFrame, state_path: str) -> None:
-    with StagedCopy(candidates(batch)) as new:
-        touched = new.select("dt", "bucket").distinct()
-        days = [r[0] for r in touched.select("dt").distinct().collect()]
-        if not days:
-            return
-        merged = new
-        if tables.path_exists(spark, state_path):
-            # The day filter prunes to the touched days; the semi join on the
-            # bucket keeps only the touched (day, bucket) partitions.  The
-            # touched list is at most days x buckets rows, safe to broadcast.
-            current = tables.scan_partition_list(read_state(spark, state_path), days).join(
-                F.broadcast(touched), ["dt", "bucket"], "left_semi"
-            )
-            merged = current.unionByName(new)
-        winners = latest_per_key(merged, ["dt", "appid"], silver_order()).select(*STATE_SCHEMA.fieldNames())
-        # Stage the merged partitions before their folders are replaced; the
-        # staged copies are removed when the batch is done.
-        with StagedCopy(winners) as merged_rows:
-            merged_rows.hint("rebalance", "dt", "bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-                "dt", "bucket"
-            ).parquet(state_path)
+def publish_days(spark: SparkSession, state_path: str, silver_path: str, days: list[str]) -> int:
+    """Replace the given days of the silver table by what the stream holds of
+    them, and return the rows written.  Days that it does not hold stay."""
+    rows = tables.scan_partition_list(read_silver_view(spark, state_path), days)
+    return tables.overwrite_partitions(tables.rebalanced_by_day(rows), silver_path)
 
 
 def start_silver_stream(
@@ -92,17 +68,19 @@ def start_silver_stream(
     checkpoint: str,
     available_now: bool = True,
 ) -> StreamingQuery:
-    checkpoint_dir(spark)
-    writer = (
-        bronze_stream.writeStream.foreachBatch(lambda batch, _id: merge_batch(spark, batch, state_path))
-        .option("checkpointLocation", checkpoint)
-    )
+    def append(batch: DataFrame, number: int) -> None:
+        # The query's id is kept in its checkpoint: a stream that starts over
+        # with a new one numbers its batches anew and must not replace old ones.
+        query = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        append_batch(batch, f"{query}-{number}", state_path)
+
+    writer = bronze_stream.writeStream.foreachBatch(append).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
 def bronze_table_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    reader = spark.readStream.schema(BRONZE_SCHEMA)
+    reader = spark.readStream.schema(BRONZE_SCHEMA).option("maxFileAge", MAX_FILE_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(folder)

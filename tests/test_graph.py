@@ -7,7 +7,7 @@ import random
 
 import pytest
 
-from dayloom.operators.graph import connected_components
+from dayloom.operators.graph import _large_star, connected_components
 
 
 def union_find(nodes, edges):
@@ -52,3 +52,23 @@ def test_isolated_nodes_and_self_loops(spark):
         spark.createDataFrame([("b", "b")], "src string, dst string"),
     )
     assert sorted(tuple(r) for r in got.collect()) == [("a", "a"), ("b", "b"), ("c", "c")]
+
+
+def test_edges_of_a_hub_are_split_over_tasks(spark):
+    small = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+    }
+    for name, value in small.items():
+        spark.conf.set(name, value)
+    try:
+        star = spark.range(1, 60000, numPartitions=8).selectExpr("id src", "0L dst")
+        linked = _large_star(star)
+        assert {r["dst"] for r in linked.collect()} == {0}
+        assert "skew=true" in linked._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for name in small:
+            spark.conf.unset(name)
