@@ -43,8 +43,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data in each text by its kind."""
     send_small_batches(spark)
-    spans = personal.personal_spans(personal.fit_personal(docs), F.col("text"))
-    return docs.withColumn("text", personal.redact(F.col("text"), spans)).withColumn("n_chars", F.char_length("text").cast("long"))
+    masked = docs.withColumn("text", personal.redact(personal.fit_personal(docs), F.col("text")))
+    return masked.withColumn("n_chars", F.char_length("text").cast("long"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -215,20 +215,23 @@ def personal_spans(model: PersonalModel, text: Column) -> Column:
     return spans(text)
 
 
-def redact(text: Column, spans: Column) -> Column:
-    """The text with each span replaced by its kind in angle brackets.  Of
-    overlapping spans, the part not yet replaced goes too."""
+def _redacted(text: str, spans: list[tuple[str, int, int, bool]]) -> str:
+    parts, last = [], 0
+    for kind, start, end, _ in sorted(spans, key=lambda x: x[1]):
+        if end > last:
+            parts += [text[last : max(last, start)], f"<{kind}>"]
+            last = end
+    return "".join(parts) + text[last:] if parts else text
+
+
+def redact(model: PersonalModel, text: Column) -> Column:
+    """The text with the personal data that :func:`personal_spans` finds
+    replaced by its kind in angle brackets.  Of overlapping spans, the part not
+    yet replaced goes too.  A null text stays null."""
+    sent = SparkSession.getActiveSession().sparkContext.broadcast(model)
 
     @F.arrow_udf("string")
-    def redacted(texts: pa.Array, found: pa.Array) -> pa.Array:
-        out = []
-        for text, spans in zip(texts.to_pylist(), found):
-            parts, last = [], 0
-            for span in sorted(spans.as_py() or [], key=lambda x: x["start"]):
-                if span["end"] > last:
-                    parts += [text[last : max(last, span["start"])], f"<{span['kind']}>"]
-                    last = span["end"]
-            out.append(text if text is None or not parts else "".join(parts) + text[last:])
-        return pa.array(out, pa.string())
-
-    return redacted(text, spans)
+    def redacted(texts: pa.Array) -> pa.Array:
+        return pa.array([t and _redacted(t, find_personal(sent.value, t)) for t in (x.as_py() for x in texts)], pa.string())
+
+    return redacted(text)

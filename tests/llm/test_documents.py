@@ -121,7 +121,7 @@ def test_personal_data_by_rule_and_by_likeness(spark):
     far = "reach +12125550199 today " + "and so on " * 50 + "again call 2125550199"
     assert ("phone", far.rindex("2125550199"), len(far), False) in personal.find_personal(model, far, least=0.5)
     assert personal.find_personal(model, "version 2.0.7 of 1999") == []
-    found = spark.createDataFrame([(text,), (None,), ("",)], "text string").select(personal.redact(F.col("text"), personal.personal_spans(model, F.col("text")))).collect()
+    found = spark.createDataFrame([(text,), (None,), ("",)], "text string").select(personal.redact(model, F.col("text"))).collect()
     assert found[0][0].startswith("é <email>, 10.0.0.300 <ip>") and found[1][0] is None and found[2][0] == ""
 
 
