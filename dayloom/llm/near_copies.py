@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from dayloom.llm.words import mix, shingles, text_blocks
 from dayloom.operators.graph import connected_components
+from dayloom.operators.joins import join_per_key
 from dayloom.workspace import checkpoint_dir
 
 COORDINATES = 64
@@ -90,7 +91,7 @@ def candidate_pairs(nodes: DataFrame) -> DataFrame:
     post = F.expr("at * 4294967296L + value").alias("post")
     posted = nodes.select("set_key", F.posexplode("signature").alias("at", "value")).select("set_key", post)
     lists = posted.groupBy("post").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    own = posted.join(lists, "post").groupBy("set_key").agg(F.sum("n").alias("reach"), F.sort_array(F.collect_list(F.struct("n", "post"))).alias("lists"))
+    own = join_per_key(posted, lists, "post").groupBy("set_key").agg(F.sum("n").alias("reach"), F.sort_array(F.collect_list(F.struct("n", "post"))).alias("lists"))
     # The lists a node has to itself are its shortest and come first.
     keep = F.size("lists") - (LEAST_MATCHES - 1)
     left = own.where(keep > 0).select("set_key", "reach", F.slice("lists.post", 1, keep).alias("posts"))
@@ -99,7 +100,7 @@ def candidate_pairs(nodes: DataFrame) -> DataFrame:
     hubs = prefix.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= HUBS)
     hubs = hubs.select("post", F.col("set_key").alias("b"), F.col("n_shingles").alias("n_b"))
     pairs = (
-        prefix.join(hubs, "post")
+        join_per_key(prefix, hubs, "post")
         .where((F.col("set_key") != F.col("b")) & (4 * F.least("n_shingles", "n_b") >= 3 * F.greatest("n_shingles", "n_b")))
         .select(F.least("set_key", "b").alias("a"), F.greatest("set_key", "b").alias("b"))
         .distinct()
@@ -148,7 +149,7 @@ def near_copy_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", s
     labelled = nodes.select("set_key", "least").join(joined.toDF("set_key", "component"), "set_key", "left")
     labelled = labelled.withColumn("component", F.coalesce("component", "set_key"))
     smallest = labelled.groupBy("component").agg(F.min("least").alias("component_id"))
-    groups = labelled.join(smallest, "component").select("set_key", "component_id")
+    groups = join_per_key(labelled, smallest, "component").select("set_key", "component_id")
     component = F.when(F.col("set_key").isNull(), F.col("key")).otherwise(F.col("component_id"))
     return signed.join(groups, "set_key", "left").select(
         F.col("key").alias(key), "n_shingles", component.alias("component_id"), F.col("key").eqNullSafe(component).alias("kept"), F.xxhash64("key", "text_hash").alias("row_hash")
