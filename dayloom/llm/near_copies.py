@@ -4,9 +4,11 @@ Texts with equal shingle sets are one node.  Every node is posted under each of
 its signature's coordinate-value pairs.  Two sets of the wanted similarity agree
 in at least half of the coordinates, so a node may skip as many of its longest
 lists as still leaves one of those shared; most nodes, which share little, then
-drop out.  In each list left, every node is compared with the best connected
-ones instead of with all, first by counting the coordinates that agree and then
-on the full shingle sets.  Confirmed links are joined into components.
+drop out.  In each list left, every node is first compared with the best
+connected ones, by counting the coordinates that agree and then on the full
+shingle sets.  Confirmed links are joined into components.  That settles most
+pairs of a large group; the others, which are of different components, are then
+all compared, so that no link depends on which nodes were best connected.
 """
 
 from __future__ import annotations
@@ -24,8 +26,10 @@ from dayloom.workspace import checkpoint_dir
 COORDINATES = 64
 #: Two sets of similarity 0.75 agree in fewer coordinates once in a million pairs.
 LEAST_MATCHES = 32
-#: Nodes of a list that the others in it are compared with.
+#: Nodes of a list that the others in it are compared with first.
 HUBS = 5
+#: Low bits of each coordinate that pairs are compared by.
+SKETCH_BITS = 4
 #: Texts to confirm are picked by a broadcast of their keys up to this many.
 BROADCAST_KEYS = 1_000_000
 
@@ -46,12 +50,13 @@ def _sets(texts: pa.Array, size: int):
 
 
 def shingle_signature(text: Column, size: int = 5) -> Column:
-    """Struct of ``n_shingles``, ``set_key``, a hash of the whole set, and the
-    MinHash ``signature``; key and signature are null without words."""
+    """Struct of ``n_shingles``, ``set_key``, a hash of the whole set, the MinHash
+    ``signature``, and its ``sketch``, whose k-th number holds the k-th bit of each
+    coordinate; all but the count are null or empty without words."""
 
-    @F.arrow_udf("n_shingles long, set_key long, signature array<int>")
+    @F.arrow_udf("n_shingles long, set_key long, signature array<int>, sketch array<bigint>")
     def signed(texts: pa.Array) -> pa.Array:
-        counts, keys, signatures = [], [], []
+        counts, keys, signatures, sketches = [], [], [], []
         for hashes, first in _sets(texts, size):
             n = np.diff(first)
             full = np.flatnonzero(n)
@@ -66,9 +71,11 @@ def shingle_signature(text: Column, size: int = 5) -> Column:
             counts.append(pa.array(n, pa.int64()))
             keys.append(pa.array(sums.view(np.int64), mask=n == 0))
             signatures.append(pa.ListArray.from_arrays(pa.array(rows), pa.array(signature.ravel().view(np.int32))))
+            bits = np.stack([np.packbits((signature >> np.uint32(k)).astype(np.uint8) & 1, axis=1) for k in range(SKETCH_BITS)], axis=1)
+            sketches.append(pa.ListArray.from_arrays(pa.array(rows // COORDINATES * SKETCH_BITS), pa.array(bits.ravel().view(np.int64))))
         if not counts:
-            return pa.array([], pa.struct([("n_shingles", pa.int64()), ("set_key", pa.int64()), ("signature", pa.list_(pa.int32()))]))
-        return pa.StructArray.from_arrays([pa.concat_arrays(x) for x in (counts, keys, signatures)], names=["n_shingles", "set_key", "signature"])
+            return pa.array([], pa.struct([("n_shingles", pa.int64()), ("set_key", pa.int64()), ("signature", pa.list_(pa.int32())), ("sketch", pa.list_(pa.int64()))]))
+        return pa.StructArray.from_arrays([pa.concat_arrays(x) for x in (counts, keys, signatures, sketches)], names=["n_shingles", "set_key", "signature", "sketch"])
 
     return signed(text)
 
@@ -84,9 +91,10 @@ def shingle_set(text: Column, size: int = 5) -> Column:
     return sets(text)
 
 
-def candidate_pairs(nodes: DataFrame) -> DataFrame:
-    """Pairs ``a, b`` of ``(set_key, n_shingles, signature)`` nodes that agree in
-    at least ``LEAST_MATCHES`` coordinates, where ``b`` is a hub of a shared list."""
+def shared_lists(nodes: DataFrame) -> DataFrame:
+    """The lists in which ``(set_key, n_shingles, signature, sketch)`` nodes meet
+    all others that agree with them in ``LEAST_MATCHES`` coordinates: a row per
+    ``post`` and node, with the node's ``rank`` in the list, best connected first."""
     # A coordinate and its value as one number, to keep the postings narrow.
     post = F.expr("at * 4294967296L + value").alias("post")
     posted = nodes.select("set_key", F.posexplode("signature").alias("at", "value")).select("set_key", post)
@@ -95,20 +103,56 @@ def candidate_pairs(nodes: DataFrame) -> DataFrame:
     # The lists a node has to itself are its shortest and come first.
     keep = F.size("lists") - (LEAST_MATCHES - 1)
     left = own.where(keep > 0).select("set_key", "reach", F.slice("lists.post", 1, keep).alias("posts"))
-    prefix = left.join(nodes.select("set_key", "n_shingles"), "set_key").checkpoint().withColumn("post", F.explode("posts")).drop("posts")
+    prefix = left.join(nodes.select("set_key", "n_shingles", "sketch"), "set_key").checkpoint().withColumn("post", F.explode("posts")).drop("posts")
     best = Window.partitionBy("post").orderBy(F.desc("reach"), "set_key")
-    hubs = prefix.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= HUBS)
-    hubs = hubs.select("post", F.col("set_key").alias("b"), F.col("n_shingles").alias("n_b"))
-    pairs = (
-        join_per_key(prefix, hubs, "post")
-        .where((F.col("set_key") != F.col("b")) & (4 * F.least("n_shingles", "n_b") >= 3 * F.greatest("n_shingles", "n_b")))
-        .select(F.least("set_key", "b").alias("a"), F.greatest("set_key", "b").alias("b"))
-        .distinct()
-    )
-    signatures = nodes.select("set_key", "signature")
-    both = pairs.join(signatures.toDF("a", "of_a"), "a").join(signatures.toDF("b", "of_b"), "b")
-    matches = F.size(F.filter(F.zip_with("of_a", "of_b", lambda x, y: x == y), lambda same: same))
-    return both.where(matches >= LEAST_MATCHES).select("a", "b")
+    return prefix.withColumn("rank", F.row_number().over(best)).drop("reach")
+
+
+def _similar_pairs(members: DataFrame, others: DataFrame, wanted: Column) -> DataFrame:
+    """Distinct pairs ``a, b`` of nodes that share a list, are ``wanted`` (the
+    other's columns end in ``_b``) and may agree in ``LEAST_MATCHES`` coordinates."""
+    others = others.select("post", *[F.col(c).alias(f"{c}_b") for c in others.columns if c != "post"])
+    differ = F.lit(0).cast("long")
+    for k in range(SKETCH_BITS):
+        differ = differ.bitwiseOR(F.col("sketch")[k].bitwiseXOR(F.col("sketch_b")[k]))
+    sizes = 4 * F.least("n_shingles", "n_shingles_b") >= 3 * F.greatest("n_shingles", "n_shingles_b")
+    # All of it becomes part of the join, which so makes no row for other pairs.
+    met = join_per_key(members, others, "post").where(wanted & sizes & (F.bit_count(differ) <= COORDINATES - LEAST_MATCHES))
+    return met.select(F.least("set_key", "set_key_b").alias("a"), F.greatest("set_key", "set_key_b").alias("b")).distinct()
+
+
+def hub_pairs(lists: DataFrame) -> DataFrame:
+    """Similar pairs of a node and one of the first ``HUBS`` of a shared list."""
+    return _similar_pairs(lists, lists.where(F.col("rank") <= HUBS), F.col("set_key") != F.col("set_key_b"))
+
+
+def open_pairs(lists: DataFrame, components: DataFrame) -> DataFrame:
+    """Similar pairs that :func:`hub_pairs` leaves out and that are not yet of one
+    component.  ``components`` has ``set_key, component`` of nodes with links."""
+    rest = lists.where(F.col("rank") > HUBS).drop("rank").join(components, "set_key", "left")
+    rest = rest.withColumn("component", F.coalesce("component", "set_key"))
+    several = rest.groupBy("post").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    rest = join_per_key(rest, several.select("post"), "post")
+    return _similar_pairs(rest, rest, (F.col("set_key") < F.col("set_key_b")) & (F.col("component") != F.col("component_b")))
+
+
+def confirmed_links(docs: DataFrame, text: str, nodes: DataFrame, pairs: DataFrame, similarity_percent: int) -> DataFrame:
+    """The ``pairs`` whose full shingle sets have the wanted similarity, as ``src, dst``."""
+    pairs = pairs.checkpoint()
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("set_key")).distinct()
+    wanted = nodes.join(wanted, "set_key", "left_semi").select("set_key", F.col("text_hash").alias("hash")).checkpoint()
+    small = F.broadcast(wanted) if wanted.count() <= BROADCAST_KEYS else wanted
+    one_text = docs.select(F.col(text).alias("text")).join(small, F.xxhash64("text") == F.col("hash")).groupBy("set_key").agg(F.first("text").alias("text"))
+    sets = one_text.select("set_key", shingle_set(F.col("text")).alias("shingles")).checkpoint()
+    both = pairs.join(sets.toDF("a", "of_a"), "a").join(sets.toDF("b", "of_b"), "b")
+    common = F.size(F.array_intersect("of_a", "of_b"))
+    alike = 100 * common >= similarity_percent * (F.size("of_a") + F.size("of_b") - common)
+    return both.where(alike).select(F.col("a").alias("src"), F.col("b").alias("dst")).checkpoint()
+
+
+def _components(links: DataFrame) -> DataFrame:
+    ends = links.select(F.explode(F.array("src", "dst")).alias("node"))
+    return connected_components(links.sparkSession, ends, links).toDF("set_key", "component")
 
 
 def row_hash(key: str, text: str) -> Column:
@@ -131,22 +175,16 @@ def near_copy_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", s
         F.col(key).alias("key"), F.xxhash64(text).alias("text_hash"), shingle_signature(F.col(text)).alias("s")
     ).select("key", "text_hash", "s.*").checkpoint()
     nodes = signed.where("set_key is not null").groupBy("set_key").agg(
-        F.min("key").alias("least"), F.first("n_shingles").alias("n_shingles"), F.first("signature").alias("signature"), F.first("text_hash").alias("text_hash")
+        F.min("key").alias("least"), F.first("n_shingles").alias("n_shingles"), F.first("signature").alias("signature"),
+        F.first("sketch").alias("sketch"), F.first("text_hash").alias("text_hash"),
     )
-    pairs = candidate_pairs(nodes.select("set_key", "n_shingles", "signature")).checkpoint()
-
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("set_key")).distinct()
-    wanted = nodes.join(wanted, "set_key", "left_semi").select("set_key", F.col("text_hash").alias("hash")).checkpoint()
-    small = F.broadcast(wanted) if wanted.count() <= BROADCAST_KEYS else wanted
-    one_text = docs.select(F.col(text).alias("text")).join(small, F.xxhash64("text") == F.col("hash")).groupBy("set_key").agg(F.first("text").alias("text"))
-    sets = one_text.select("set_key", shingle_set(F.col("text")).alias("shingles")).checkpoint()
-    both = pairs.join(sets.toDF("a", "of_a"), "a").join(sets.toDF("b", "of_b"), "b")
-    common = F.size(F.array_intersect("of_a", "of_b"))
-    alike = 100 * common >= similarity_percent * (F.size("of_a") + F.size("of_b") - common)
-    links = both.where(alike).select(F.col("a").alias("src"), F.col("b").alias("dst"))
-
-    joined = connected_components(spark, wanted.select(F.col("set_key").alias("node")), links)
-    labelled = nodes.select("set_key", "least").join(joined.toDF("set_key", "component"), "set_key", "left")
+    lists = shared_lists(nodes.select("set_key", "n_shingles", "signature", "sketch"))
+    links = confirmed_links(docs, text, nodes, hub_pairs(lists), similarity_percent)
+    joined = _components(links)
+    more = confirmed_links(docs, text, nodes, open_pairs(lists, joined), similarity_percent)
+    if not more.isEmpty():
+        joined = _components(joined.toDF("src", "dst").unionByName(more))
+    labelled = nodes.select("set_key", "least").join(joined, "set_key", "left")
     labelled = labelled.withColumn("component", F.coalesce("component", "set_key"))
     smallest = labelled.groupBy("component").agg(F.min("least").alias("component_id"))
     groups = join_per_key(labelled, smallest, "component").select("set_key", "component_id")

@@ -156,6 +156,29 @@ def test_near_copies_match_all_pairs(spark, docs, empty):
     assert near_copies.near_copy_groups(empty).count() == 0
 
 
+def test_near_copies_without_a_common_centre_are_linked(spark):
+    """Made-up edits of one text, most of them too far apart to be linked, so
+    that a few well connected ones do not lead to every link."""
+    rng = np.random.default_rng(5)
+    base, texts = rng.integers(0, 10**6, 200), []
+    for k in range(500):
+        edited = base.copy()
+        at = rng.choice(200, rng.integers(4, 13), replace=False)
+        edited[at] = 10**6 + 1000 * k + np.arange(len(at))
+        texts.append(edited)
+    sets = [{tuple(t[j : j + 5]) for j in range(196)} for t in texts]
+    least = list(range(len(texts)))
+    for a in range(len(texts)):
+        for b in range(a):
+            common = len(sets[a] & sets[b])
+            if least[a] != least[b] and 100 * common >= 75 * (len(sets[a]) + len(sets[b]) - common):
+                low, high = sorted((least[a], least[b]))
+                least = [low if x == high else x for x in least]
+    rows = [(k, " ".join(map(str, t))) for k, t in enumerate(texts)]
+    got = near_copies.near_copy_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert len(set(least)) < len(texts) and {r["doc_id"]: r["component_id"] for r in got} == dict(enumerate(least))
+
+
 def test_packed_ids_restore_every_document(docs, empty, ranks):
     whole = Tokenizer.from_file(tokens.vocabulary_path("byte_bpe_50k.json"))
     pieces = packing.pack_sequences(docs, ranks, capacity=256).toPandas()
