@@ -73,7 +73,13 @@ def _token_figures(ids: np.ndarray, characters: int, lone_byte: np.ndarray) -> t
     return characters / len(ids), lone_byte[ids].mean(), evenness
 
 
-FIGURES = ("chars_per_token", "byte_share", "evenness")
+#: Each figure with the least distance from median to quartile that its bands
+#: assume: for characters per token a share of the median, for the others, which
+#: lie between 0 and 1, a difference.
+LEAST_SPREAD = {"chars_per_token": 0.015, "byte_share": 0.01, "evenness": 0.03}
+FIGURES = tuple(LEAST_SPREAD)
+#: The least distance doubles in a group of so many documents, and grows as it shrinks.
+FEW_DOCUMENTS = 20
 _COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
@@ -110,17 +116,22 @@ def text_figures(text: Column, vocabularies: list[bytes]) -> Column:
     return measured.asNondeterministic()(text)
 
 
-def fit_bands(measured: DataFrame, group: str, figures: str = "figures", width: float = 6.0, least_spread: float = 0.1) -> DataFrame:
+def fit_bands(measured: DataFrame, group: str, figures: str = "figures", width: float = 6.0) -> DataFrame:
     """Per group (a language or script; null is one) an array of ``low, high``
     for each figure: the median less or plus ``width`` times the distance from
     the median to the quartile on that side.  That distance counts as at least
-    ``least_spread`` of the median, so that groups of few or uniform documents
-    reject nothing ordinary.  Built from all rows, by mergeable summaries."""
+    the figure's ``LEAST_SPREAD``, and more in groups of few documents, so that few
+    or uniform documents reject nothing ordinary.  Built from all rows, by mergeable summaries."""
     names = [f.name for f in measured.schema[figures].dataType if f.name.rsplit("_", 1)[0] in FIGURES]
     quartiles = [F.percentile_approx(f"{figures}.{n}", [0.25, 0.5, 0.75], 10000).alias(n) for n in names]
-    spread = lambda q, k: F.greatest(F.abs(q[k] - q[1]), least_spread * q[1], F.lit(0.02))
-    bands = [F.struct((F.col(n)[1] - width * spread(F.col(n), 0)).alias("low"), (F.col(n)[1] + width * spread(F.col(n), 2)).alias("high")) for n in names]
-    return measured.groupBy(F.col(group).alias("band_of")).agg(*quartiles).select("band_of", F.array(*bands).alias("bands"))
+    few = 1 + FEW_DOCUMENTS / F.col("n")
+    bands = []
+    for name in names:
+        q, kind = F.col(name), name.rsplit("_", 1)[0]
+        least = few * LEAST_SPREAD[kind] * (q[1] if kind == "chars_per_token" else 1)
+        low, high = (width * F.greatest(F.abs(q[k] - q[1]), least) for k in (0, 2))
+        bands.append(F.struct((q[1] - low).alias("low"), (q[1] + high).alias("high")))
+    return measured.groupBy(F.col(group).alias("band_of")).agg(F.count(F.lit(1)).alias("n"), *quartiles).select("band_of", F.array(*bands).alias("bands"))
 
 
 def within_bands(measured: DataFrame, bands: DataFrame, group: str, figures: str = "figures", into: str = "kept") -> DataFrame:

@@ -3,6 +3,7 @@ and columns whose names clash with results."""
 
 # All texts, keys and addresses below are made up for the tests.
 
+import base64
 import re
 import zlib
 from collections import defaultdict
@@ -110,6 +111,28 @@ def test_quality_counts_and_bands(spark, docs, empty, ranks):
     assert fertility.within_bands(measured.limit(0), fertility.fit_bands(measured.limit(0), "lang"), "lang").count() == 0
 
 
+def test_bands_reject_noise_and_shouting_in_each_language(spark, ranks):
+    """All texts are made up for the test: common words in random order, and noise."""
+    words = {
+        "en": "the house and people with water from their school which would always bring another great morning under these little mountains",
+        "de": "das Haus und die Leute mit Wasser aus ihrer Schule können immer wieder einen schönen Morgen unter diesen kleinen Bergen bringen",
+        "fr": "la maison et les gens avec leur école peuvent toujours apporter une autre belle matinée sous ces petites montagnes très près",
+    }
+    rng = np.random.default_rng(6)
+    drawn = lambda letters: " ".join("".join(rng.choice(list(letters), rng.integers(3, 9))) for _ in range(150))
+    rows = []
+    for lang, known in words.items():
+        prose = [" ".join(rng.choice(known.split(), rng.integers(60, 300))) for _ in range(150)]
+        encoded = " ".join(base64.b64encode(rng.bytes(45)).decode() for _ in range(30))
+        noise = [encoded, drawn("abcdefghijklmnopqrstuvwxyz"), drawn("0123456789"), drawn("#*$%&|<>!?=+"), prose[0].upper().replace(" ", "!! ")]
+        rows += [(lang, "prose", t) for t in prose] + [(lang, f"noise {k}", t) for k, t in enumerate(noise)]
+    both = [ranks, tokens.read_ranks(tokens.vocabulary_path(fertility.VOCABULARIES[1]))]
+    table = spark.createDataFrame(rows, "lang string, kind string, text string").repartition(4)
+    figures = table.select("lang", "kind", fertility.text_figures(F.col("text"), both).alias("figures")).checkpoint()
+    judged = fertility.within_bands(figures, fertility.fit_bands(figures, "lang"), "lang").select("lang", "kind", "kept").collect()
+    assert [r for r in judged if r["kept"] != (r["kind"] == "prose")] == []
+
+
 def test_personal_data_by_rule_and_by_likeness(spark):
     call = "call +1 (212) 555-0199 now"
     rows = [(f"{call} or mail a.b{k}@mail.example.com version 2.0.{k}",) for k in range(40)] + [(None,), ("",)]
