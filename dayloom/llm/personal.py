@@ -1,7 +1,8 @@
 """Personal data in text: rules find addresses and numbers, and a skip-chain
 conditional random field extends their labels to tokens that the rules miss.
 
-The field's nodes are the tokens of a document that hold a digit or an ``@``.
+The field's nodes are the tokens of a document that hold a digit or an ``@``; a
+number written with spaces is one.
 Neighbouring ones are linked, and so are distant ones that repeat or resemble
 each other, such as a telephone number with and without its country code (Sutton
 and McCallum, "Collective Segmentation and Labeling of Distant Entities", 2004).
@@ -24,7 +25,8 @@ from pyspark.sql import functions as F
 KINDS = ("email", "ip", "card", "phone")
 #: Feature values that a model keeps, the most frequent ones.
 MODEL_FEATURES = 50_000
-ROUNDS = 8
+#: Messages have settled once none changes by more than this; loops may keep some from it.
+SETTLED, MOST_ROUNDS = 1e-3, 200
 
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
@@ -32,6 +34,8 @@ _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _NUMBERED = re.compile(r"[0-9@][^\x20\x09-\x0D]*")
+_PART = re.compile(r"[0-9-]+")
+_SPACED = re.compile(r"\+?[0-9][0-9\x20()-]*")
 _GAP = frozenset("\x20\x09\x0a\x0b\x0c\x0d")
 
 
@@ -74,21 +78,29 @@ class Nodes:
     spans: list[tuple[int, int]]
     features: list[tuple[str, str]]
     chain: list[tuple[int, int]]
-    skips: list[tuple[int, int]]
+    skips: list[tuple[int, int]]  # each mention and the one before it
+    mentions: list[list[int]]  # all nodes of each number or address that recurs
 
 
 def find_nodes(text: str) -> Nodes:
-    nodes, last, alike = Nodes([], [], [], []), 0, {}
+    nodes, last, alike, found = Nodes([], [], [], [], []), 0, {}, []
     for match in _NUMBERED.finditer(text):
         start = match.start()
         while start > last and text[start - 1] not in _GAP:
             start -= 1
         token = text[start : match.end()].strip(".,;:!?\"'()[]{}<>*#$%&|")
         before = text[max(last, start - 40) : start].split()
-        shape = re.sub(r"[^\W\d_]+", "a", re.sub(r"[0-9]+", lambda m: f"9{min(len(m[0]), 20)}", token))[:60]
-        here = len(nodes.spans)
         at = text.index(token, start) if token else start
-        nodes.spans.append((at, at + len(token)))
+        first = found[-1][0] if found else at
+        if found and not before and _PART.fullmatch(token) and text[found[-1][1] : at] in (" ", " (", ") ") and at + len(token) - first <= 40 and _SPACED.fullmatch(text, first, at) and len(_digits(text[first : at + len(token)])) <= 19:
+            found[-1] = (first, at + len(token), found[-1][2])
+        else:
+            found.append((at, at + len(token), before))
+        last = match.end()
+    for here, (start, end, before) in enumerate(found):
+        token = text[start:end]
+        shape = re.sub(r"[^\W\d_]+", "a", re.sub(r"[0-9]+", lambda m: f"9{min(len(m[0]), 20)}", token))[:60]
+        nodes.spans.append((start, end))
         nodes.features.append((f"shape {shape}", f"before {before[-1].lower()[:30] if before else ''}"))
         if here and not before:
             nodes.chain.append((here - 1, here))
@@ -96,10 +108,9 @@ def find_nodes(text: str) -> Nodes:
         digits = _digits(token)
         key = token.lower() if "@" in token else digits[-7:] if len(digits) >= 7 else ""
         if key:
-            if key in alike:  # linking each to the one before joins all of them
-                nodes.skips.append((alike[key], here))
-            alike[key] = here
-        last = match.end()
+            alike.setdefault(key, []).append(here)
+    nodes.mentions = [same for same in alike.values() if len(same) > 1]
+    nodes.skips = [pair for same in nodes.mentions for pair in zip(same, same[1:])]
     return nodes
 
 
@@ -122,23 +133,33 @@ class PersonalModel:
     skip: np.ndarray
 
     def marginals(self, nodes: Nodes, labels: list[int]) -> np.ndarray:
-        """Label probabilities of each node, those in a rule's span held fixed."""
+        """Label probabilities of each node, those in a rule's span held fixed.
+        All mentions of one thing are linked to a node that they share, which has
+        a rule's label if any of them has, so that distance does not weaken it."""
         own = np.array([self.prior + sum(self.features.get(f, 0 * self.prior) for f in features) for features in nodes.features])
+        count = len(own)
+        own = np.concatenate([own, np.tile(self.prior, (len(nodes.mentions), 1))])
+        labels = labels + [next((labels[k] for k in same if labels[k]), 0) for same in nodes.mentions]
+        shared = [(k, count + at) for at, same in enumerate(nodes.mentions) for k in same]
         fixed = np.flatnonzero(labels)
-        own[fixed] = -30.0
+        own[fixed] = -1e6  # more than any number of mentions can outweigh
         own[fixed, np.array(labels)[fixed]] = 0.0
-        links = np.array(nodes.chain + nodes.skips, int).reshape(-1, 2)
-        tables = np.concatenate([np.tile(self.chain, (len(nodes.chain), 1, 1)), np.tile(self.skip, (len(nodes.skips), 1, 1))])
+        links = np.array(nodes.chain + shared, int).reshape(-1, 2)
+        tables = np.concatenate([np.tile(self.chain, (len(nodes.chain), 1, 1)), np.tile(self.skip, (len(shared), 1, 1))])
         source, target = np.concatenate([links, links[:, ::-1]]).T
         tables = np.concatenate([tables, tables.transpose(0, 2, 1)])
         back = np.roll(np.arange(len(source)), len(links))
         messages = np.zeros((len(source), own.shape[1]))
         belief = own
-        for _ in range(ROUNDS if len(links) else 0):
+        for _ in range(MOST_ROUNDS if len(links) else 0):
             sent = np.logaddexp.reduce((belief[source] - messages[back])[:, :, None] + tables, axis=1)
-            messages = 0.5 * messages + 0.5 * (sent - np.logaddexp.reduce(sent, axis=1, keepdims=True))
+            change = 0.5 * (sent - np.logaddexp.reduce(sent, axis=1, keepdims=True) - messages)
+            messages = messages + change
             belief = own.copy()
             np.add.at(belief, target, messages)
+            if np.abs(change).max() <= SETTLED:
+                break
+        belief = belief[:count]
         return np.exp(belief - np.logaddexp.reduce(belief, axis=1, keepdims=True))
 
 

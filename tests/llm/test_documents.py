@@ -148,6 +148,15 @@ def test_personal_data_by_rule_and_by_likeness(spark):
     assert found[0][0].startswith("é <email>, 10.0.0.300 <ip>") and found[1][0] is None and found[2][0] == ""
 
 
+def test_every_repeat_of_a_spaced_number_is_found(spark):
+    """The numbers are made up for the test."""
+    rows = [(f"call +49 30 555 {k} or again +49 30 555 {k} for part 2024{k} of lot 2024{k}",) for k in range(1000, 1060)]
+    model = personal.fit_personal(spark.createDataFrame(rows, "text string"))
+    text = "reach +49 30 123 4567 today" + " and then dial 030 123 4567 once more" * 30
+    found = [text[a:b] for kind, a, b, by_rule in personal.find_personal(model, text) if kind == "phone" and not by_rule]
+    assert found == ["030 123 4567"] * 30
+
+
 def test_near_copies_match_all_pairs(spark, docs, empty):
     rng = np.random.default_rng(3)
     base = [[f"w{x}" for x in rng.integers(0, 5000, 120)] for _ in range(6)]
