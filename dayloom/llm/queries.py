@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dayloom.llm import fertility, language, mixing, near_copies, packing, personal, secrets, sharding, tokens
+from dayloom.llm import fertility, filter_audit, language, mixing, near_copies, packing, personal, phrases, resampling, secrets, sharding, tokens
 from dayloom.sources.tables import read_table
 from dayloom.workspace import checkpoint_dir
 
@@ -104,3 +104,23 @@ def mixed_documents(spark: SparkSession, root: str) -> DataFrame:
     rows = docs.select("doc_id", "source", mixing.word_count("text").alias("size"), mixing.draw(7, "doc_id", "text").alias("draw")).checkpoint()
     mixed = mixing.repeat_counts(rows, mixing.mixing_plan(rows, mixing.cycling_weights(rows)))
     return mixed.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("repeats")).alias("taken"))
+
+
+def contaminated_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Words of each document that lie in a passage of ten words, or a whole
+    shorter item, of the table ``benchmark``, and the items found."""
+    found = phrases.contaminated_texts(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
+    return found.select(
+        "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"), F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated")
+    )
+
+
+def filter_order_audit(spark: SparkSession, root: str) -> DataFrame:
+    """What five filters remove per source, in every order they could be applied in."""
+    return filter_audit.audit_filters(read_table(spark, root, "documents"), read_table(spark, root, "labels"))
+
+
+def benchmark_like_documents(spark: SparkSession, root: str) -> DataFrame:
+    """A quarter of the documents, drawn by how much their words resemble the
+    table ``benchmark``."""
+    return resampling.resample(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
