@@ -8,7 +8,9 @@ drop out.  In each list left, every node is first compared with the best
 connected ones, by counting the coordinates that agree and then on the full
 shingle sets.  Confirmed links are joined into components.  That settles most
 pairs of a large group; the others, which are of different components, are then
-all compared, so that no link depends on which nodes were best connected.
+all compared, so that no link depends on which nodes were best connected.  Most of
+them merely look alike, so these nodes get a much longer sketch, and a pair is met
+in one list only: the join makes a row for few pairs besides the links.
 """
 
 from __future__ import annotations
@@ -24,8 +26,10 @@ from dayloom.operators.joins import join_per_key
 from dayloom.workspace import checkpoint_dir
 
 COORDINATES = 64
-#: Two sets of similarity 0.75 agree in fewer coordinates once in a million pairs.
+#: Of two sets of similarity 0.75, about five pairs in a million agree in fewer coordinates.
 LEAST_MATCHES = 32
+#: Coordinates of the long sketch, one bit each.
+LONG_SKETCH = 2048
 #: Nodes of a list that the others in it are compared with first.
 HUBS = 5
 #: Low bits of each coordinate that pairs are compared by.
@@ -33,8 +37,8 @@ SKETCH_BITS = 4
 #: Texts to confirm are picked by a broadcast of their keys up to this many.
 BROADCAST_KEYS = 1_000_000
 
-_FACTORS = mix(np.arange(1, COORDINATES + 1, dtype=np.uint64)) | np.uint64(1)
-_SHIFTS = mix(np.arange(1001, COORDINATES + 1001, dtype=np.uint64))
+_FACTORS = mix(np.arange(1, LONG_SKETCH + 1, dtype=np.uint64)) | np.uint64(1)
+_SHIFTS = mix(np.arange(10001, LONG_SKETCH + 10001, dtype=np.uint64))
 
 
 def _sets(texts: pa.Array, size: int):
@@ -91,6 +95,28 @@ def shingle_set(text: Column, size: int = 5) -> Column:
     return sets(text)
 
 
+def long_sketch(text: Column, size: int = 5) -> Column:
+    """The lowest bit of ``LONG_SKETCH`` MinHash coordinates of a text, packed
+    into longs; empty for a text without words."""
+
+    @F.arrow_udf("array<bigint>")
+    def sketched(texts: pa.Array) -> pa.Array:
+        parts = [pa.array([], pa.list_(pa.int64()))]
+        for hashes, first in _sets(texts, size):
+            n = np.diff(first)
+            full = np.flatnonzero(n)
+            bits = np.empty((len(full), LONG_SKETCH), np.uint8)
+            for k in range(LONG_SKETCH if len(full) else 0):
+                least = np.minimum.reduceat((hashes * _FACTORS[k] + _SHIFTS[k]) >> np.uint64(32), first[full])
+                bits[:, k] = least & np.uint64(1)
+            rows = np.zeros(len(n) + 1, np.int32)
+            rows[1:] = np.cumsum(n > 0) * (LONG_SKETCH // 64)
+            parts.append(pa.ListArray.from_arrays(pa.array(rows), pa.array(np.packbits(bits, axis=1).ravel().view(np.int64))))
+        return pa.concat_arrays(parts)
+
+    return sketched(text)
+
+
 def shared_lists(nodes: DataFrame) -> DataFrame:
     """The lists in which ``(set_key, n_shingles, signature, sketch)`` nodes meet
     all others that agree with them in ``LEAST_MATCHES`` coordinates: a row per
@@ -108,42 +134,60 @@ def shared_lists(nodes: DataFrame) -> DataFrame:
     return prefix.withColumn("rank", F.row_number().over(best)).drop("reach")
 
 
-def _similar_pairs(members: DataFrame, others: DataFrame, wanted: Column) -> DataFrame:
-    """Distinct pairs ``a, b`` of nodes that share a list, are ``wanted`` (the
-    other's columns end in ``_b``) and may agree in ``LEAST_MATCHES`` coordinates."""
+def _met(members: DataFrame, others: DataFrame, wanted: Column) -> DataFrame:
+    """Pairs ``a, b`` of nodes that share a list, are ``wanted`` (the other's
+    columns end in ``_b``) and whose sizes allow a similarity of 0.75."""
     others = others.select("post", *[F.col(c).alias(f"{c}_b") for c in others.columns if c != "post"])
-    differ = F.lit(0).cast("long")
-    for k in range(SKETCH_BITS):
-        differ = differ.bitwiseOR(F.col("sketch")[k].bitwiseXOR(F.col("sketch_b")[k]))
     sizes = 4 * F.least("n_shingles", "n_shingles_b") >= 3 * F.greatest("n_shingles", "n_shingles_b")
     # All of it becomes part of the join, which so makes no row for other pairs.
-    met = join_per_key(members, others, "post").where(wanted & sizes & (F.bit_count(differ) <= COORDINATES - LEAST_MATCHES))
-    return met.select(F.least("set_key", "set_key_b").alias("a"), F.greatest("set_key", "set_key_b").alias("b")).distinct()
+    met = join_per_key(members, others, "post").where(sizes & wanted)
+    return met.select(F.least("set_key", "set_key_b").alias("a"), F.greatest("set_key", "set_key_b").alias("b"))
 
 
 def hub_pairs(lists: DataFrame) -> DataFrame:
-    """Similar pairs of a node and one of the first ``HUBS`` of a shared list."""
-    return _similar_pairs(lists, lists.where(F.col("rank") <= HUBS), F.col("set_key") != F.col("set_key_b"))
+    """Pairs of a node and one of the first ``HUBS`` of a shared list that may
+    agree in ``LEAST_MATCHES`` coordinates."""
+    differ = F.lit(0).cast("long")
+    for k in range(SKETCH_BITS):
+        differ = differ.bitwiseOR(F.col("sketch")[k].bitwiseXOR(F.col("sketch_b")[k]))
+    alike = (F.col("set_key") != F.col("set_key_b")) & (F.bit_count(differ) <= COORDINATES - LEAST_MATCHES)
+    return _met(lists, lists.where(F.col("rank") <= HUBS), alike).distinct()
 
 
-def open_pairs(lists: DataFrame, components: DataFrame) -> DataFrame:
-    """Similar pairs that :func:`hub_pairs` leaves out and that are not yet of one
-    component.  ``components`` has ``set_key, component`` of nodes with links."""
-    rest = lists.where(F.col("rank") > HUBS).drop("rank").join(components, "set_key", "left")
+def open_lists(lists: DataFrame, components: DataFrame) -> DataFrame:
+    """What :func:`hub_pairs` leaves to compare: rows ``post, set_key, n_shingles,
+    component`` of lists whose nodes are not yet of one component.  ``components``
+    has ``set_key, component`` of nodes with links."""
+    rest = lists.where(F.col("rank") > HUBS).select("post", "set_key", "n_shingles").join(components, "set_key", "left")
     rest = rest.withColumn("component", F.coalesce("component", "set_key"))
     several = rest.groupBy("post").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    rest = join_per_key(rest, several.select("post"), "post")
-    return _similar_pairs(rest, rest, (F.col("set_key") < F.col("set_key_b")) & (F.col("component") != F.col("component_b")))
+    return join_per_key(rest, several.select("post"), "post")
+
+
+def open_pairs(rest: DataFrame, sketches: DataFrame) -> DataFrame:
+    """Pairs of different components in :func:`open_lists` whose long sketches
+    (``set_key, long_sketch``) allow a similarity of 0.75."""
+    posts = rest.groupBy("set_key").agg(F.collect_list("post").alias("posts"))
+    known = rest.join(posts.join(sketches, "set_key"), "set_key")
+    differ = sum((F.bit_count(F.col("long_sketch")[k].bitwiseXOR(F.col("long_sketch_b")[k])) for k in range(LONG_SKETCH // 64)), F.lit(0))
+    # An eighth of the bits differs at 0.75; five standard deviations are allowed.
+    most = LONG_SKETCH / 8 + 5 * (LONG_SKETCH * 7 / 64) ** 0.5
+    here = F.array_min(F.array_intersect("posts", "posts_b")) == F.col("post")
+    return _met(known, known, (F.col("set_key") < F.col("set_key_b")) & (F.col("component") != F.col("component_b")) & (differ <= most) & here)
+
+
+def node_texts(docs: DataFrame, text: str, nodes: DataFrame, keys: DataFrame) -> DataFrame:
+    """``set_key, text`` with one text for each of the ``keys`` (``set_key``)."""
+    wanted = nodes.join(keys, "set_key", "left_semi").select("set_key", F.col("text_hash").alias("hash")).checkpoint()
+    small = F.broadcast(wanted) if wanted.count() <= BROADCAST_KEYS else wanted
+    return docs.select(F.col(text).alias("text")).join(small, F.xxhash64("text") == F.col("hash")).groupBy("set_key").agg(F.first("text").alias("text"))
 
 
 def confirmed_links(docs: DataFrame, text: str, nodes: DataFrame, pairs: DataFrame, similarity_percent: int) -> DataFrame:
     """The ``pairs`` whose full shingle sets have the wanted similarity, as ``src, dst``."""
     pairs = pairs.checkpoint()
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("set_key")).distinct()
-    wanted = nodes.join(wanted, "set_key", "left_semi").select("set_key", F.col("text_hash").alias("hash")).checkpoint()
-    small = F.broadcast(wanted) if wanted.count() <= BROADCAST_KEYS else wanted
-    one_text = docs.select(F.col(text).alias("text")).join(small, F.xxhash64("text") == F.col("hash")).groupBy("set_key").agg(F.first("text").alias("text"))
-    sets = one_text.select("set_key", shingle_set(F.col("text")).alias("shingles")).checkpoint()
+    sets = node_texts(docs, text, nodes, wanted).select("set_key", shingle_set(F.col("text")).alias("shingles")).checkpoint()
     both = pairs.join(sets.toDF("a", "of_a"), "a").join(sets.toDF("b", "of_b"), "b")
     common = F.size(F.array_intersect("of_a", "of_b"))
     alike = 100 * common >= similarity_percent * (F.size("of_a") + F.size("of_b") - common)
@@ -164,7 +208,9 @@ def near_copy_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", s
     """Per row of ``docs``: the key, ``n_shingles`` (distinct runs of five words,
     with A-Z read as a-z), ``component_id``, the smallest key that links of the
     wanted similarity lead to, ``kept``, whether that is the row's own, and
-    ``row_hash`` (see :func:`row_hash`), to join the groups back to the texts.
+    ``row_hash`` (see :func:`row_hash`), to join the groups back to the texts, and
+    ``text_group``, a number for the texts linked, which rows of one key may differ
+    in; it is null for texts without words.
 
     A text with fewer words is one shingle.  Null texts and texts without words
     are linked with nothing.  Repeated rows share a group and are all kept if
@@ -181,14 +227,16 @@ def near_copy_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", s
     lists = shared_lists(nodes.select("set_key", "n_shingles", "signature", "sketch"))
     links = confirmed_links(docs, text, nodes, hub_pairs(lists), similarity_percent)
     joined = _components(links)
-    more = confirmed_links(docs, text, nodes, open_pairs(lists, joined), similarity_percent)
+    rest = open_lists(lists, joined).checkpoint()
+    sketches = node_texts(docs, text, nodes, rest.select("set_key").distinct()).select("set_key", long_sketch(F.col("text")).alias("long_sketch"))
+    more = confirmed_links(docs, text, nodes, open_pairs(rest, sketches.checkpoint()), similarity_percent)
     if not more.isEmpty():
         joined = _components(joined.toDF("src", "dst").unionByName(more))
     labelled = nodes.select("set_key", "least").join(joined, "set_key", "left")
     labelled = labelled.withColumn("component", F.coalesce("component", "set_key"))
     smallest = labelled.groupBy("component").agg(F.min("least").alias("component_id"))
-    groups = join_per_key(labelled, smallest, "component").select("set_key", "component_id")
-    component = F.when(F.col("set_key").isNull(), F.col("key")).otherwise(F.col("component_id"))
+    groups = join_per_key(labelled, smallest, "component").select("set_key", "component_id", "component")
+    smallest_key = F.when(F.col("set_key").isNull(), F.col("key")).otherwise(F.col("component_id"))
     return signed.join(groups, "set_key", "left").select(
-        F.col("key").alias(key), "n_shingles", component.alias("component_id"), F.col("key").eqNullSafe(component).alias("kept"), F.xxhash64("key", "text_hash").alias("row_hash")
+        F.col("key").alias(key), "n_shingles", smallest_key.alias("component_id"), F.col("key").eqNullSafe(smallest_key).alias("kept"), F.xxhash64("key", "text_hash").alias("row_hash"), F.col("component").alias("text_group")
     )
