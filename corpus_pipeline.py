@@ -30,12 +30,12 @@ def drop_bad_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near copies, the one of the smallest
-    id; repeated rows become one.  Of texts that share that id, one stays; texts
-    without an id stay unless a copy has one."""
+    id, null being the largest; repeated rows become one.  Different texts that
+    share an id are different documents."""
     send_small_batches(spark)
-    kept = near_copies.near_copy_groups(docs).where("kept")
-    unnamed = F.when(F.col("doc_id").isNull(), F.col("row_hash"))
-    one = kept.groupBy("doc_id", unnamed).agg(F.min("row_hash").alias("row_hash")).select("row_hash")
+    groups = near_copies.near_copy_groups(docs).withColumn("text_group", F.coalesce("text_group", "row_hash"))
+    first = F.min_by("row_hash", F.struct(F.col("doc_id").isNull(), "doc_id", "row_hash"))
+    one = groups.groupBy("text_group").agg(first.alias("row_hash")).select("row_hash")
     rows = docs.select(F.struct("*").alias("row"), near_copies.row_hash("doc_id", "text").alias("row_hash"))
     return rows.join(one, "row_hash").dropDuplicates(["row_hash"]).select("row.*")
 
