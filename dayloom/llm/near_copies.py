@@ -15,6 +15,8 @@ in one list only: the join makes a row for few pairs besides the links.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -29,7 +31,7 @@ COORDINATES = 64
 #: Of two sets of similarity 0.75, about five pairs in a million agree in fewer coordinates.
 LEAST_MATCHES = 32
 #: Coordinates of the long sketch, one bit each.
-LONG_SKETCH = 2048
+LONG_SKETCH = 4096
 #: Nodes of a list that the others in it are compared with first.
 HUBS = 5
 #: Low bits of each coordinate that pairs are compared by.
@@ -37,6 +39,9 @@ SKETCH_BITS = 4
 #: Texts to confirm are picked by a broadcast of their keys up to this many.
 BROADCAST_KEYS = 1_000_000
 
+#: A function from a column's name to the column of one side of a join.
+Named = Callable[[str], Column]
+
 _FACTORS = mix(np.arange(1, LONG_SKETCH + 1, dtype=np.uint64)) | np.uint64(1)
 _SHIFTS = mix(np.arange(10001, LONG_SKETCH + 10001, dtype=np.uint64))
 
@@ -134,23 +139,29 @@ def shared_lists(nodes: DataFrame) -> DataFrame:
     return prefix.withColumn("rank", F.row_number().over(best)).drop("reach")
 
 
-def _met(members: DataFrame, others: DataFrame, wanted: Column) -> DataFrame:
-    """Pairs ``a, b`` of nodes that share a list, are ``wanted`` (the other's
-    columns end in ``_b``) and whose sizes allow a similarity of 0.75."""
-    others = others.select("post", *[F.col(c).alias(f"{c}_b") for c in others.columns if c != "post"])
-    sizes = 4 * F.least("n_shingles", "n_shingles_b") >= 3 * F.greatest("n_shingles", "n_shingles_b")
+def _met(members: DataFrame, others: DataFrame, wanted: Callable[[Named, Named], Column]) -> DataFrame:
+    """Pairs ``a, b`` of nodes that share a list, are ``wanted`` (given functions
+    from column names to the columns of each) and whose sizes allow a similarity
+    of 0.75."""
+    # With both sides renamed alike, one shuffle serves a join of rows with themselves.
+    sides = [rows.select("post", *[F.col(c).alias(f"{c}_{side}") for c in rows.columns if c != "post"]) for side, rows in (("a", members), ("b", others))]
+    a, b = (lambda c: F.col(f"{c}_a")), (lambda c: F.col(f"{c}_b"))
+    sizes = 4 * F.least(a("n_shingles"), b("n_shingles")) >= 3 * F.greatest(a("n_shingles"), b("n_shingles"))
     # All of it becomes part of the join, which so makes no row for other pairs.
-    met = join_per_key(members, others, "post").where(sizes & wanted)
-    return met.select(F.least("set_key", "set_key_b").alias("a"), F.greatest("set_key", "set_key_b").alias("b"))
+    met = join_per_key(*sides, "post").where(sizes & wanted(a, b))
+    return met.select(F.least(a("set_key"), b("set_key")).alias("a"), F.greatest(a("set_key"), b("set_key")).alias("b"))
 
 
 def hub_pairs(lists: DataFrame) -> DataFrame:
     """Pairs of a node and one of the first ``HUBS`` of a shared list that may
     agree in ``LEAST_MATCHES`` coordinates."""
-    differ = F.lit(0).cast("long")
-    for k in range(SKETCH_BITS):
-        differ = differ.bitwiseOR(F.col("sketch")[k].bitwiseXOR(F.col("sketch_b")[k]))
-    alike = (F.col("set_key") != F.col("set_key_b")) & (F.bit_count(differ) <= COORDINATES - LEAST_MATCHES)
+
+    def alike(a: Named, b: Named) -> Column:
+        differ = F.lit(0).cast("long")
+        for k in range(SKETCH_BITS):
+            differ = differ.bitwiseOR(a("sketch")[k].bitwiseXOR(b("sketch")[k]))
+        return (a("set_key") != b("set_key")) & (F.bit_count(differ) <= COORDINATES - LEAST_MATCHES)
+
     return _met(lists, lists.where(F.col("rank") <= HUBS), alike).distinct()
 
 
@@ -167,13 +178,18 @@ def open_lists(lists: DataFrame, components: DataFrame) -> DataFrame:
 def open_pairs(rest: DataFrame, sketches: DataFrame) -> DataFrame:
     """Pairs of different components in :func:`open_lists` whose long sketches
     (``set_key, long_sketch``) allow a similarity of 0.75."""
-    posts = rest.groupBy("set_key").agg(F.collect_list("post").alias("posts"))
+    # Lists go by 32-bit hashes here: a pair is lost to two equal ones less than once in a million.
+    posts = rest.groupBy("set_key").agg(F.collect_list(F.hash("post")).alias("posts"))
     known = rest.join(posts.join(sketches, "set_key"), "set_key")
-    differ = sum((F.bit_count(F.col("long_sketch")[k].bitwiseXOR(F.col("long_sketch_b")[k])) for k in range(LONG_SKETCH // 64)), F.lit(0))
     # An eighth of the bits differs at 0.75; five standard deviations are allowed.
     most = LONG_SKETCH / 8 + 5 * (LONG_SKETCH * 7 / 64) ** 0.5
-    here = F.array_min(F.array_intersect("posts", "posts_b")) == F.col("post")
-    return _met(known, known, (F.col("set_key") < F.col("set_key_b")) & (F.col("component") != F.col("component_b")) & (differ <= most) & here)
+
+    def alike(a: Named, b: Named) -> Column:
+        differ = sum((F.bit_count(a("long_sketch")[k].bitwiseXOR(b("long_sketch")[k])) for k in range(LONG_SKETCH // 64)), F.lit(0))
+        first = F.array_min(F.array_intersect(a("posts"), b("posts"))) == F.hash("post")
+        return (a("set_key") < b("set_key")) & (a("component") != b("component")) & (differ <= most) & first
+
+    return _met(known, known, alike)
 
 
 def node_texts(docs: DataFrame, text: str, nodes: DataFrame, keys: DataFrame) -> DataFrame:

@@ -46,8 +46,8 @@ def balance(lengths: np.ndarray, sequences: int, capacity: int, hidden_size: int
     return placed
 
 
-def _packed(batches: Iterable[pa.RecordBatch], ranks: bytes, end_id: int, capacity: int, hidden_size: int, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    encode, end = tokens.encoder(ranks), np.uint32(end_id).tobytes()
+def _packed(batches: Iterable[pa.RecordBatch], ranks: bytes, added: dict[str, int] | None, end_id: int, capacity: int, hidden_size: int, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    encode, end = tokens.encoder(ranks, added), np.uint32(end_id).tobytes()
     next_sequence = TaskContext.get().partitionId() << 33
     held: list[tuple] = []  # (document key, start, ids, tokens of the document)
     held_tokens, rows = 0, []
@@ -89,12 +89,14 @@ def _packed(batches: Iterable[pa.RecordBatch], ranks: bytes, end_id: int, capaci
     yield made()
 
 
-def pack_sequences(docs: DataFrame, ranks: bytes, key: str = "doc_id", text: str = "text", end_id: int = 1, capacity: int = 2048, hidden_size: int = 4096) -> DataFrame:
+def pack_sequences(docs: DataFrame, ranks: bytes, key: str = "doc_id", text: str = "text", end_id: int = 1, capacity: int = 2048, hidden_size: int = 4096, added: dict[str, int] | None = None) -> DataFrame:
     """One row per piece of a document: its key, ``start`` (the document's ids
     before it), ``length``, ``doc_tokens``, ``sequence_id``, ``offset`` in that
     sequence and the ``ids`` as packed little-endian 32-bit numbers.
 
-    ``ranks`` holds a vocabulary's rank file; ``end_id`` closes each document.  A
+    ``ranks`` holds a vocabulary's rank file; ``end_id`` closes each document.
+    Strings that spell one of the ``added`` tokens become it; none do by default, so
+    that a text cannot contain control tokens.  A
     null or empty text is that id alone.  Repeated rows are packed each; a null
     key stays null; other columns are not read.  An empty table gives no rows.
     Sequence numbers follow from how the input is split into tasks."""
@@ -103,4 +105,4 @@ def pack_sequences(docs: DataFrame, ranks: bytes, key: str = "doc_id", text: str
 
     schema = StructType([docs.schema[key], *_parse_datatype_string(PIECE_COLUMNS).fields])
     arrow = to_arrow_schema(schema)
-    return docs.select(key, text).mapInArrow(lambda batches: _packed(batches, ranks, end_id, capacity, hidden_size, arrow), schema)
+    return docs.select(key, text).mapInArrow(lambda batches: _packed(batches, ranks, added, end_id, capacity, hidden_size, arrow), schema)

@@ -60,7 +60,7 @@ def rule_spans(text: str) -> list[tuple[str, int, int]]:
             found.append(("email", start, match.end()))
             after = match.end()
     for match in _IP.finditer(text):
-        if all(len(part.lstrip("0")) <= 3 and int(part) <= 255 for part in match[0].split(".")):
+        if all(len(part.lstrip("0")) <= 3 and int(part.lstrip("0") or 0) <= 255 for part in match[0].split(".")):
             found.append(("ip", match.start(), match.end()))
     for match in _CARD.finditer(text):
         if 16 <= len(digits := _digits(match[0])) <= 19 and passes_luhn(digits):

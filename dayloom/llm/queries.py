@@ -12,6 +12,7 @@ from dayloom.workspace import checkpoint_dir
 
 SHARDS = 24
 PACKING_VOCABULARY = "byte_bpe_50k.tiktoken"
+PACKING_TOKENIZER = "byte_bpe_50k.json"
 
 
 def _listed(spans: Column) -> Column:
@@ -91,9 +92,11 @@ def document_near_copies(spark: SparkSession, root: str) -> DataFrame:
 
 
 def packed_documents(spark: SparkSession, root: str) -> DataFrame:
-    """Place of each piece of each document in training sequences of 2048 tokens."""
+    """Place of each piece of each document in training sequences of 2048 tokens,
+    with the ids that the whole tokenizer gives, its added tokens included."""
     ranks = tokens.read_ranks(tokens.vocabulary_path(PACKING_VOCABULARY))
-    pieces = packing.pack_sequences(read_table(spark, root, "documents"), ranks)
+    added = tokens.read_added_tokens(tokens.vocabulary_path(PACKING_TOKENIZER))
+    pieces = packing.pack_sequences(read_table(spark, root, "documents"), ranks, added=added)
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
 
 

@@ -9,6 +9,7 @@ and runs the merge rules only for new ones.
 from __future__ import annotations
 
 import base64
+import json
 import os
 import re
 from array import array
@@ -62,9 +63,16 @@ def _encoding(ranks: bytes) -> tiktoken.Encoding:
     return tiktoken.Encoding("ranks", pat_str=PIECES, mergeable_ranks=token_bytes(ranks), special_tokens={})
 
 
-def encoder(ranks: bytes) -> Callable[[str], bytes]:
+def read_added_tokens(path: str) -> dict[str, int]:
+    """The tokens that a tokenizer's JSON file adds to its vocabulary, with their ids."""
+    with open(path, encoding="utf-8") as file:
+        return {token["content"]: token["id"] for token in json.load(file)["added_tokens"]}
+
+
+def encoder(ranks: bytes, added: dict[str, int] | None = None) -> Callable[[str], bytes]:
     """A function from a text to its ids, packed as little-endian unsigned
-    32-bit numbers.  Strings that look like special tokens are ordinary text.
+    32-bit numbers.  Where a text spells one of the ``added`` tokens, that is its
+    id; without them, strings that look like special tokens are ordinary text.
     The cache goes with the function: make one per task and drop it."""
     encoding = _encoding(ranks)
 
@@ -79,4 +87,12 @@ def encoder(ranks: bytes) -> Callable[[str], bytes]:
         first, *rest = text.split(" ")
         return whole(first) + b"".join(map(after_space, rest))
 
-    return encode
+    if not added:
+        return encode
+    marks = re.compile("(%s)" % "|".join(map(re.escape, sorted(added, key=len, reverse=True))))
+    ids = {mark: array("I", [k]).tobytes() for mark, k in added.items()}
+
+    def encode_marked(text: str) -> bytes:
+        return b"".join(ids[part] if k % 2 else encode(part) for k, part in enumerate(marks.split(text)))
+
+    return encode_marked

@@ -206,9 +206,14 @@ def test_near_copies_without_a_common_centre_are_linked(spark):
             if least[a] != least[b] and 100 * common >= 75 * (len(sets[a]) + len(sets[b]) - common):
                 low, high = sorted((least[a], least[b]))
                 least = [low if x == high else x for x in least]
-    rows = [(k, " ".join(map(str, t))) for k, t in enumerate(texts)]
-    got = near_copies.near_copy_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    table = spark.createDataFrame([(k, " ".join(map(str, t))) for k, t in enumerate(texts)], "doc_id long, text string")
+    got = near_copies.near_copy_groups(table).collect()
     assert len(set(least)) < len(texts) and {r["doc_id"]: r["component_id"] for r in got} == dict(enumerate(least))
+    # Texts that only look alike make no rows: with every pair open, few are met besides the links.
+    nodes = table.select(F.col("doc_id").alias("set_key"), F.lit(0).alias("post"), F.lit(196).alias("n_shingles"), F.col("doc_id").alias("component"), near_copies.long_sketch(F.col("text")).alias("long_sketch"))
+    met = near_copies.open_pairs(nodes.drop("long_sketch"), nodes.select("set_key", "long_sketch")).collect()
+    links = {(b, a) for a in range(len(texts)) for b in range(a) if 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b])}
+    assert links <= {tuple(r) for r in met} and len(met) < 0.03 * len(texts) ** 2 / 2
 
 
 def test_packed_ids_restore_every_document(docs, empty, ranks):
@@ -226,6 +231,20 @@ def test_packed_ids_restore_every_document(docs, empty, ranks):
     assert packing.pack_sequences(empty, ranks).count() == 0
 
 
+def test_added_tokens_are_read_as_the_tokenizer_does(ranks):
+    path = tokens.vocabulary_path("byte_bpe_50k.json")
+    encode, whole = tokens.encoder(ranks, tokens.read_added_tokens(path)), Tokenizer.from_file(path)
+    for text in ("<|endoftext|>", "a <|endoftext|> b<|endoftext|><|endoftext|>\n c", " <|endof text|> ", ""):
+        assert np.frombuffer(encode(text), "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids
+    assert len(tokens.encoder(ranks)("<|endoftext|>")) > 4
+
+
+def test_addresses_with_endless_numbers():
+    zeros = "0" * 5000
+    assert personal.rule_spans(f"{zeros}1.1.1.1") == [("ip", 0, 5007)]
+    assert personal.rule_spans(f"1{zeros}.1.1.1 {zeros}.0.0.0") == [("ip", 5008, 10014)]
+
+
 def test_mix_reaches_capped_targets(spark, empty):
     rng = np.random.default_rng(4)
     rows = [(int(k), s, int(n)) for s, many in (("a", 300), ("b", 30), (None, 300), ("z", 300)) for k, n in enumerate(rng.integers(1, 50, many))]
