@@ -9,24 +9,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dayloom.operators.fetches import landed_pages, last_started_runs, trim_page_runs
-from dayloom.sources.landing import filled_pages, land_files
+from dayloom.sources.landing import filled_files, land_files, make_day_folder
 
 
 @dataclass
 class LandingResult:
+    """``days`` have pages now; ``fetched`` are all days that a run was for, also
+    those whose last run landed nothing."""
+
     days: list[str]
     files_written: int
+    fetched: list[str]
 
 
 def land_pages(spark: SparkSession, fetch_log: DataFrame, landing_root: str, days: list[str] | None = None) -> LandingResult:
     """Land the pages of every fetched day (or of ``days``) as its last-started
     run left them, replacing what the day's folder held.
 
-    Page files that an earlier, longer landing left behind are emptied, also
-    when the run landed nothing: an empty file gives no row when the folder is
-    read.  The job deletes no file, and leaves files that are not named as pages
-    alone.  Only the list of landed days comes to the driver; page bodies and
-    file names never do.
+    Whatever else the folder holds is emptied, also when the run landed nothing:
+    an empty file gives no row when the folder is read.  The job deletes no file.
+    Only the folders of the days concerned are listed.  The lists of days come to
+    the driver, and Spark's file listing of those folders; page bodies never do.
     """
     runs = last_started_runs(trim_page_runs(fetch_log)).select("dt")
     pages = landed_pages(fetch_log).select("dt", "file_name", "body")
@@ -36,10 +39,11 @@ def land_pages(spark: SparkSession, fetch_log: DataFrame, landing_root: str, day
     pages = pages.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         landed_days = sorted(r[0] for r in pages.select("dt").distinct().collect())
-        held = filled_pages(spark, landing_root)
-        if held is not None:
-            stale = held.join(runs, "dt", "left_semi").join(pages, ["dt", "file_name"], "left_anti")
-            land_files(stale.withColumn("body", F.lit("")), landing_root)
-        return LandingResult(landed_days, land_files(pages, landing_root))
+        fetched = sorted(r[0] for r in runs.distinct().collect())
+        stale = filled_files(spark, landing_root, fetched).join(pages, ["dt", "file_name"], "left_anti")
+        land_files(stale.withColumn("body", F.lit("")), landing_root)
+        for ds in set(fetched) - set(landed_days):
+            make_day_folder(spark, landing_root, ds)
+        return LandingResult(landed_days, land_files(pages, landing_root), fetched)
     finally:
         pages.unpersist()

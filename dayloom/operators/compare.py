@@ -47,3 +47,16 @@ def reconcile_days(source: DataFrame, target: DataFrame, columns: list[str]) ->
         "rows_only_in_source",
         "rows_only_in_target",
     )
+
+
+def day_digests(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Per day ``rows`` and a ``digest`` of what they hold, whatever their order:
+    two days with equal digests have the same rows, each as often (null equal to
+    null, text exact).
+
+    Two 64-bit hashes of each row are added up, so the days are compared without
+    a shuffle of rows.  A null column leaves a hash as it is, so which columns
+    are null is hashed too."""
+    nulls = F.concat(*[F.when(F.col(c).isNull(), "1").otherwise("0") for c in columns])
+    total = lambda seed: F.sum(F.xxhash64(F.lit(seed), nulls, *columns).cast("decimal(20,0)"))
+    return df.groupBy("dt").agg(F.count(F.lit(1)).alias("rows"), F.struct(total(1).alias("first"), total(2).alias("second")).alias("digest"))

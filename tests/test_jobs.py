@@ -50,13 +50,13 @@ def test_a_later_run_replaces_its_day(spark, scratch):
     long = fetched(spark, "a", 0, [page, page, page, "{}"])
     assert land_pages(spark, long, scratch).files_written == 3
     assert land_pages(spark, long, scratch).files_written == 3
-    land(spark, scratch, [("d", "notes.txt", "kept"), ("e", "page=0000.json", "other day")])
+    land(spark, scratch, [("d", "page=0001.json.bak", "left over"), ("e", "page=0000.json", "other day")])
     short = long.union(fetched(spark, "b", 1, ['{"2": {}}', "{}"]))
     assert land_pages(spark, short, scratch).files_written == 1
-    assert landed(spark, scratch) == {"page=0000.json": '{"2": {}}', "notes.txt": "kept"}
+    assert landed(spark, scratch) == {"page=0000.json": '{"2": {}}'}
     nothing = short.union(fetched(spark, "c", 2, ["{}"]))
     assert land_pages(spark, nothing, scratch).files_written == 0
-    assert landed(spark, scratch) == {"notes.txt": "kept"}
+    assert landed(spark, scratch) == {}
     assert scan_whole_files(spark, f"{scratch}/dt=e").count() == 1
 
 
