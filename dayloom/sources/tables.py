@@ -159,6 +159,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath))
 
 
+def folder_names(spark: SparkSession, pattern: str) -> list[str]:
+    """Names of the files and folders whose path matches, on any Hadoop file system."""
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
+    statuses = found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(found)
+    return sorted(status.getPath().getName() for status in statuses or [])
+
+
 def rebalanced_by_day(df: DataFrame) -> DataFrame:
     """Cluster rows by day before a multi-day write, so each day lands as a
     few right-sized files rather than one file per task and day.

@@ -52,6 +52,12 @@ def materialize(df):
         kept.unpersist()
 
 
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the calling job made itself in this run."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 class StagedCopy:
     """Write a DataFrame to a new folder under the checkpoint folder and
     read it back, lineage cut; the folder is removed on exit.  Only a folder
@@ -85,7 +91,5 @@ class StagedCopy:
         return self.spark.read.schema(self.df.schema).parquet(self.path)
 
     def __exit__(self, *exc):
-        jvm = self.spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(self.path)
-        hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+        remove_own_folder(self.spark, self.path)
         return False
