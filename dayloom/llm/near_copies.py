@@ -181,13 +181,16 @@ def open_pairs(rest: DataFrame, sketches: DataFrame) -> DataFrame:
     # Lists go by 32-bit hashes here: a pair is lost to two equal ones less than once in a million.
     posts = rest.groupBy("set_key").agg(F.collect_list(F.hash("post")).alias("posts"))
     known = rest.join(posts.join(sketches, "set_key"), "set_key")
-    # An eighth of the bits differs at 0.75; five standard deviations are allowed.
-    most = LONG_SKETCH / 8 + 5 * (LONG_SKETCH * 7 / 64) ** 0.5
 
     def alike(a: Named, b: Named) -> Column:
-        differ = sum((F.bit_count(a("long_sketch")[k].bitwiseXOR(b("long_sketch")[k])) for k in range(LONG_SKETCH // 64)), F.lit(0))
+        def close(bits: int) -> Column:
+            # An eighth of the bits differs at 0.75; five standard deviations are allowed.
+            differ = sum((F.bit_count(F.get(a("long_sketch"), F.lit(k)).bitwiseXOR(F.get(b("long_sketch"), F.lit(k)))) for k in range(bits // 64)), F.lit(0))
+            return differ <= int(bits / 8 + 5 * (bits * 7 / 64) ** 0.5)
+
         first = F.array_min(F.array_intersect(a("posts"), b("posts"))) == F.hash("post")
-        return (a("set_key") < b("set_key")) & (a("component") != b("component")) & (differ <= most) & first
+        # The start of the sketch rules out most pairs.
+        return (a("set_key") < b("set_key")) & (a("component") != b("component")) & close(LONG_SKETCH // 8) & close(LONG_SKETCH) & first
 
     return _met(known, known, alike)
 
