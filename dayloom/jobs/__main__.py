@@ -20,7 +20,7 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from dayloom.jobs import bronze, landing, refresh, replication, silver
+from dayloom.jobs import bronze, forecast, landing, refresh, replication, silver
 
 JOBS = {
     "land": ["fetch_log", "landing", "ds?"],
@@ -30,6 +30,7 @@ JOBS = {
     "silver_backfill": ["bronze", "silver"],
     "replicate": ["source_table", "target", "commits", "commit_files", "cursor_log", "source", "target_name",
                   "from_snapshot?", "full_load?"],
+    "forecast": ["silver", "forecast", "ds"],
     "refresh": ["fetch_log", "lake", "ds", "run_id"],
 }
 
@@ -82,6 +83,8 @@ def run(spark: SparkSession, job: str, v: dict):
             v["full_load"] or False,
         )
         return result
+    if job == "forecast":
+        return forecast.forecast_players(spark, silver.read_silver(spark, v["silver"]), v["forecast"], v["ds"])
     if job == "refresh":
         lake = v["lake"].rstrip("/")
         paths = refresh.LakePaths(

@@ -193,3 +193,20 @@ def commit_day_history(commits: DataFrame, files: DataFrame) -> DataFrame:
             F.lit(False),
         ).alias("deleted"),
     )
+
+
+def stale_days(held: DataFrame, commits: DataFrame, files: DataFrame, source: str, derived: str) -> DataFrame:
+    """The days of ``held`` that a table derived from ``source`` has to rebuild:
+    those that no commit of it wrote, and those that the source wrote later
+    than every commit of it.  Only commit times compare across tables."""
+    wrote = commits.where(F.col("table_name").isin(source, derived)).join(files.where(F.col("status") == 1), "snapshot_id")
+
+    def last(table: str) -> Column:
+        return F.max(F.when(F.col("table_name") == table, F.col("committed_at")))
+
+    times = wrote.groupBy("dt").agg(last(source).alias("source_at"), last(derived).alias("derived_at"))
+    return (
+        held.join(times, "dt", "left")
+        .where(F.col("derived_at").isNull() | (F.col("source_at") > F.col("derived_at")))
+        .select("dt")
+    )

@@ -11,7 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from dayloom.functions.company_keys import company_key
 from dayloom.functions.names import split_entity_names
+from dayloom.operators.joins import join_per_key
 
 
 def company_bridge(apps: DataFrame, role: str, name_column: str) -> DataFrame:
@@ -140,3 +142,30 @@ def publisher_churn(apps: DataFrame, days: DataFrame) -> DataFrame:
         F.coalesce("entered", F.lit(0)).cast("bigint").alias("entered"),
         F.coalesce("left", F.lit(0)).cast("bigint").alias("left"),
     )
+
+
+def company_master(apps: DataFrame) -> DataFrame:
+    """One row per company name: the key it shares with its other spellings,
+    the spelling that most apps use (ties: the smallest), and the distinct apps
+    of the name and of the company.
+
+    Lists are split once per distinct app and lists, and keys are made once per
+    distinct name.  A company's apps are counted as distinct pairs, never
+    gathered in one row."""
+    named = apps.select("appid", "developer", "publisher").distinct()
+    both = F.concat(split_entity_names("developer"), split_entity_names("publisher"))
+    links = named.select("appid", F.explode(both).alias("name")).distinct()
+    names = links.groupBy("name").agg(F.count(F.lit(1)).alias("apps")).withColumn("match_key", company_key("name"))
+    per_company = (
+        join_per_key(links, names.select("name", "match_key"), "name")
+        .select("match_key", "appid")
+        .distinct()
+        .groupBy("match_key")
+        .agg(F.count(F.lit(1)).alias("company_apps"))
+    )
+    masters = names.groupBy("match_key").agg(
+        F.min_by("name", F.struct(-F.col("apps"), F.col("name"))).alias("master_name")
+    )
+    return join_per_key(names, masters.join(per_company, "match_key"), "match_key").select(
+        "name", "match_key", "master_name", "apps", "company_apps"
+    )

@@ -229,3 +229,41 @@ def owners_band_moves(apps: DataFrame) -> DataFrame:
         "new_owners",
         F.when(F.col("_new_low") > F.col("_old_low"), F.lit("up")).otherwise(F.lit("down")).alias("direction"),
     )
+
+
+def discount_campaigns(apps: DataFrame) -> DataFrame:
+    """Every sale of every app: a longest run of observed days with a discount.
+    Days without a row do not end it.
+
+    ``ccu_before`` is the mean ccu of the app's days without discount in the
+    seven calendar days before the sale, ``uplift`` how far the mean during the
+    sale lies above it, as a share.  All steps are keyed by app, so rows are
+    shuffled once after the deduplication."""
+    by_day = Window.partitionBy("appid").orderBy("dt")
+    week_before = Window.partitionBy("appid").orderBy("day").rangeBetween(-7, -1)
+    on_sale = F.coalesce(parse_int_text("discount") > 0, F.lit(False))
+    days = apps.select(
+        "appid",
+        "dt",
+        "ccu",
+        F.unix_date(day_date("dt")).alias("day"),
+        parse_int_text("discount").alias("discount"),
+        parse_int_text("price").alias("price"),
+        on_sale.alias("on_sale"),
+    )
+    runs = days.select(
+        "*",
+        F.count(F.when(~F.col("on_sale"), 1)).over(by_day).alias("run"),
+        F.avg(F.when(~F.col("on_sale"), F.col("ccu"))).over(week_before).alias("before"),
+    )
+    sales = runs.where("on_sale").groupBy("appid", "run").agg(
+        F.min("dt").alias("start_dt"),
+        F.max("dt").alias("end_dt"),
+        F.count(F.lit(1)).alias("days_on_sale"),
+        F.max("discount").alias("max_discount"),
+        F.min("price").alias("lowest_price"),
+        F.avg("ccu").alias("ccu_during"),
+        F.min_by("before", "dt").alias("ccu_before"),
+    )
+    uplift = F.when(F.col("ccu_before") != 0, F.col("ccu_during") / F.col("ccu_before") - 1)
+    return sales.drop("run").withColumn("uplift", uplift)

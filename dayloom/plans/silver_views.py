@@ -72,6 +72,11 @@ def price_changes(spark: SparkSession, root: str) -> DataFrame:
     return history.price_changes(apps(spark, root, ["price", "discount"]))
 
 
+def discount_campaigns(spark: SparkSession, root: str) -> DataFrame:
+    """Every sale of every app: its length, its depth and the players against the week before."""
+    return history.discount_campaigns(apps(spark, root, ["price", "discount", "ccu"]))
+
+
 def owners_bounds(spark: SparkSession, root: str) -> DataFrame:
     """Numeric lower and upper bounds of the owner-count range text per app and day."""
     return apps(spark, root, ["owners"]).select(
@@ -116,6 +121,11 @@ def company_portfolio(spark: SparkSession, root: str) -> DataFrame:
     return companies.company_portfolio(current)
 
 
+def company_master(spark: SparkSession, root: str) -> DataFrame:
+    """Every company name with the company it belongs to, over legal forms, case and punctuation."""
+    return companies.company_master(silver(spark, root).where(F.col("appid").isNotNull()))
+
+
 def approx_distinct_apps(spark: SparkSession, root: str) -> DataFrame:
     """Estimated number of distinct apps per day."""
     return companies.approx_distinct_per_day(silver(spark, root), "appid", "apps_estimate")
