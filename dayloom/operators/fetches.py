@@ -9,7 +9,7 @@ attempt, requested_at, status_code, error, body)``.  A run walks pages from
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dayloom.functions.json_pages import is_json_object, is_terminal_body
@@ -101,13 +101,17 @@ def page_run_report(fetches: DataFrame) -> DataFrame:
     )
 
 
-def landed_pages(fetches: DataFrame) -> DataFrame:
+def landed_pages(fetches: DataFrame, body: Column | None = None) -> DataFrame:
     """The files landing holds once every run has replaced its day's folder:
     for each day, the pages its last-started run landed, with their final
-    successful bodies.  Columns: dt, run_id, file_name, page, body."""
+    successful bodies.  Columns: dt, run_id, file_name, page, body.
+
+    ``body`` may name what is wanted of the bodies, such as their digests; it is
+    taken where they are read, so that no body is shuffled."""
     runs = last_started_runs(trim_page_runs(fetches)).select("dt", "run_id", "pages_landed")
     landed = page_responses(fetches).join(runs, RUN_KEYS).where((F.col("page") >= 0) & (F.col("page") < F.col("pages_landed")))
-    bodies = fetches.select("fetch_id", "body").join(landed, "fetch_id").dropDuplicates(["fetch_id"])
+    wanted = F.col("body") if body is None else body.alias("body")
+    bodies = fetches.select("fetch_id", wanted).join(landed, "fetch_id").dropDuplicates(["fetch_id"])
     return bodies.select("dt", "run_id", page_file_name("page").alias("file_name"), "page", "body")
 
 

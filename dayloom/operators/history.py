@@ -267,3 +267,41 @@ def discount_campaigns(apps: DataFrame) -> DataFrame:
     )
     uplift = F.when(F.col("ccu_before") != 0, F.col("ccu_during") / F.col("ccu_before") - 1)
     return sales.drop("run").withColumn("uplift", uplift)
+
+
+def launch_cohorts(apps: DataFrame, all_days: DataFrame) -> DataFrame:
+    """Per launch week and week of life: the apps that have lived it in full,
+    those of them still listed, and the share of their first week's players
+    that they keep.
+
+    Apps already there on the first day of ``all_days`` may be older and are left
+    out.  An app's weeks are bounded by the calendar, so they fit one row, and
+    the cohorts are partial-then-final aggregates over these rows."""
+    first_day, last_day = all_days.select(F.min("dt")).scalar(), all_days.select(F.max("dt")).scalar()
+    launch = F.min("dt").over(Window.partitionBy("appid"))
+    weeks = (
+        apps.select("appid", "dt", "ccu", day_date(launch).alias("launch"), (launch > first_day).alias("new"))
+        .where("new")
+        .groupBy("appid", "launch", F.floor(F.datediff(day_date("dt"), "launch") / 7).cast("int").alias("week"))
+        .agg(F.avg("ccu").alias("ccu"))
+    )
+    lives = weeks.groupBy("appid", "launch").agg(F.map_from_entries(F.collect_list(F.struct("week", "ccu"))).alias("ccu"))
+    full_weeks = F.floor((F.datediff(day_date(last_day), "launch") + 1) / 7).cast("int")
+    lived = lives.withColumn("weeks", full_weeks).where("weeks > 0").select(
+        F.date_format(F.trunc("launch", "week"), "yyyy-MM-dd").alias("launch_week"),
+        F.explode(F.sequence(F.lit(0), F.col("weeks") - 1)).alias("week"),
+        "ccu",
+    )
+    now, start = F.try_element_at("ccu", F.col("week")), F.try_element_at("ccu", F.lit(0))
+    both = now.isNotNull() & start.isNotNull()
+    return (
+        lived.select(
+            "launch_week", "week", F.map_contains_key("ccu", F.col("week")).alias("here"), F.when(both, now).alias("now"), F.when(both, start).alias("start")
+        )
+        .groupBy("launch_week", "week")
+        .agg(
+            F.count(F.lit(1)).alias("apps"),
+            F.count(F.when(F.col("here"), 1)).alias("listed"),
+            F.try_divide(F.sum("now"), F.sum("start")).alias("ccu_kept"),
+        )
+    )

@@ -42,11 +42,12 @@ def landing_bronze_reconcile(spark: SparkSession, root: str) -> DataFrame:
     """Per day present on both sides and file on either side: whether the
     file is landed, in bronze, and carries the same text.
 
-    Texts are compared by their SHA-256 digests, so that none is shuffled for
-    it.  The days present on both sides come from two short day lists."""
-    landed, rows = landed_pages(spark, root), tables.read_table(spark, root, "bronze_pages")
+    Texts are compared by their SHA-256 digests, taken where they are read, so
+    that none is shuffled.  The days present on both sides come from two short day lists."""
+    landed = fetches.landed_pages(fetch_log(spark, root), F.sha2("body", 256))
+    rows = tables.read_table(spark, root, "bronze_pages")
     days = fetches.landed_days(fetch_log(spark, root)).join(rows.select("dt").distinct(), "dt", "left_semi")
-    landing = landed.select("dt", "file_name", F.sha2("body", 256).alias("body"))
+    landing = landed.select("dt", "file_name", "body")
     bronze = rows.join(days, "dt", "left_semi").select("dt", file_name("source_file").alias("file_name"), F.sha2("payload", 256).alias("payload"))
     # A bronze file name repeats within a day only through repeated rows;
     # the file counts as the same only when every copy equals the landing.

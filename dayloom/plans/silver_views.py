@@ -77,6 +77,11 @@ def discount_campaigns(spark: SparkSession, root: str) -> DataFrame:
     return history.discount_campaigns(apps(spark, root, ["price", "discount", "ccu"]))
 
 
+def launch_cohorts(spark: SparkSession, root: str) -> DataFrame:
+    """How well apps launched in the same week keep their players and their place, week by week."""
+    return history.launch_cohorts(apps(spark, root, ["ccu"]), silver(spark, root))
+
+
 def owners_bounds(spark: SparkSession, root: str) -> DataFrame:
     """Numeric lower and upper bounds of the owner-count range text per app and day."""
     return apps(spark, root, ["owners"]).select(

@@ -11,14 +11,17 @@ from dayloom.functions.company_keys import match_key
 from dayloom.functions.names import split_entity_names
 from dayloom.jobs.bridges import Bridge, read_bridge, refresh_bridge
 from dayloom.jobs.forecast import forecast_players, read_forecast
+from dayloom.jobs.merge_runs import merge_day_runs
 from dayloom.jobs.replicate_all import replicate_all
 from dayloom.jobs.replication import append_cursor
+from dayloom.jobs.silver import read_silver
 from dayloom.operators.companies import company_master
 from dayloom.plans import silver_views
 from dayloom.schema import SILVER_SCHEMA
 from dayloom.sources import commit_log, tables
 from tests.compare import normalise
 from tests.conftest import data_dir
+from tests.test_refresh import FETCH_LOG
 
 SILVER, BRIDGE = "lake.silver", "lake.developer_bridge"
 
@@ -151,3 +154,28 @@ def test_forecasts_of_short_and_odd_histories(spark, scratch):
     got = {(r["appid"], r["ccu_forecast"]) for r in read_forecast(spark, f"{scratch}/f").collect()}
     assert got == {(1, 5.0), (4, 9.0)}
     assert forecast_players(spark, silver.limit(0), f"{scratch}/none", "2025-12-07").rows_written == 0
+
+
+def test_a_day_is_merged_from_all_its_runs(spark, scratch):
+    def fetch(n, run, day, hour, page, body):
+        return (n, run, day, page, 1, at(hour), 200, None, body)
+
+    def game(appid, name):
+        return f'"{appid}": {{"appid": {appid}, "name": "{name}"}}'
+
+    log = [
+        fetch(1, "whole", "d1", 1, 0, f'{{{game(1, "First")}, {game(2, "Old")}}}'),
+        fetch(2, "whole", "d1", 2, 1, f'{{{game(3, "Kept")}}}'),
+        fetch(3, "cut", "d1", 3, 0, f'{{{game(2, "New")}, "x": {{"name": "no id"}}}}'),
+        fetch(4, "cut", "d1", 4, 1, None),
+        fetch(5, "cut", "d1", 5, 2, f'{{{game(4, "Past the stop")}}}'),
+        fetch(6, "broken", "d2", 1, 0, '{"1": {"appid": 1'),
+    ]
+    tables.create_partitioned(apps(spark, [{"dt": "d1", "appid": 9}, {"dt": "d2", "appid": 9, "game_title": "stays"}]), f"{scratch}/s")
+    report = merge_day_runs(spark, spark.createDataFrame(log + log[::-1], FETCH_LOG), f"{scratch}/s")
+    got = sorted((r["dt"], r["appid"], r["game_title"], r["run_id"]) for r in read_silver(spark, f"{scratch}/s").collect())
+    assert got == [
+        ("d1", 1, "first", "whole"), ("d1", 2, "new", "cut"), ("d1", 3, "kept", "whole"), ("d1", 4, "past the stop", "cut"),
+        ("d2", 9, "stays", "run"),
+    ]
+    assert report.rows_written == 4 and report.missed_by_last_run == {"d1": 2}

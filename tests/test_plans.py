@@ -2,9 +2,10 @@
 rows before its shuffle, hot-key aggregates combine map-side, and the
 parse path stays in the JVM."""
 
+import re
 
 from dayloom.operators import companies, records
-from dayloom.plans import bronze_views, silver_views
+from dayloom.plans import bronze_views, fetch_views, silver_views
 from dayloom.sources import tables
 from tests.conftest import data_dir
 
@@ -49,3 +50,13 @@ def test_company_totals_combine_map_side(spark):
     df = companies.publisher_daily_totals(a)
     text = plan(df)
     assert "partial_sum" in text and "partial_count" in text
+
+
+def test_reconciling_landing_shuffles_no_page_bodies(spark):
+    df = fetch_views.landing_bronze_reconcile(spark, data_dir("sf0.01"))
+    text = spark._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
+    nodes = text.split("\n\n")
+    texts = {t for node in nodes if re.match(r"\n*\(\d+\) Scan", node) for t in re.findall(r"\b(?:body|payload)#\d+", node)}
+    shuffled = [node for node in nodes if re.match(r"\n*\(\d+\) (Exchange|BroadcastExchange)", node)]
+    assert texts and shuffled
+    assert not [node for node in shuffled if texts & set(re.findall(r"\w+#\d+", node))]
