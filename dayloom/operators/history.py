@@ -53,6 +53,15 @@ def app_history_scd2(apps: DataFrame, tracked: list[str] = TRACKED_COLUMNS) -> D
     )
 
 
+def in_force_since(apps: DataFrame, tracked: list[str] = TRACKED_COLUMNS) -> DataFrame:
+    """``apps`` with ``valid_from``, the first day of the version (see
+    ``app_history_scd2``) that each row belongs to."""
+    w = Window.partitionBy("appid").orderBy("dt")
+    values = F.struct(*tracked)
+    starts = F.when(~values.eqNullSafe(F.lag(values).over(w)), F.col("dt"))
+    return apps.withColumn("_start", starts).withColumn("valid_from", F.last("_start", ignorenulls=True).over(w)).drop("_start")
+
+
 def table_days(silver: DataFrame) -> DataFrame:
     """The days of a table with a running index (``day_index``) in day order.
 

@@ -79,7 +79,7 @@ def discount_campaigns(spark: SparkSession, root: str) -> DataFrame:
 
 def launch_cohorts(spark: SparkSession, root: str) -> DataFrame:
     """How well apps launched in the same week keep their players and their place, week by week."""
-    return history.launch_cohorts(apps(spark, root, ["ccu"]), silver(spark, root))
+    return history.launch_cohorts(apps(spark, root), silver(spark, root))
 
 
 def owners_bounds(spark: SparkSession, root: str) -> DataFrame:

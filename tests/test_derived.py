@@ -6,6 +6,7 @@ import datetime as dt
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from dayloom.functions.company_keys import match_key
 from dayloom.functions.names import split_entity_names
@@ -15,7 +16,8 @@ from dayloom.jobs.merge_runs import merge_day_runs
 from dayloom.jobs.replicate_all import replicate_all
 from dayloom.jobs.replication import append_cursor
 from dayloom.jobs.silver import read_silver
-from dayloom.operators.companies import company_master
+from dayloom.jobs.star import StarPaths, build_star, read_companies, read_facts
+from dayloom.operators.companies import company_bridge, company_master
 from dayloom.plans import silver_views
 from dayloom.schema import SILVER_SCHEMA
 from dayloom.sources import commit_log, tables
@@ -179,3 +181,32 @@ def test_a_day_is_merged_from_all_its_runs(spark, scratch):
         ("d2", 9, "stays", "run"),
     ]
     assert report.rows_written == 4 and report.missed_by_last_run == {"d1": 2}
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_reporting_tables_keep_their_keys(spark, scratch, scale):
+    silver = silver_views.silver(spark, data_dir(scale))
+    paths = StarPaths(*[f"{scratch}/{name}" for name in ("versions", "companies", "credits", "facts")])
+
+    def build(rows):
+        added = build_star(spark, rows, paths)
+        return added, dict(map(tuple, read_companies(spark, paths.companies).collect())), normalise(read_facts(spark, paths.facts).collect())
+
+    added, early, _ = build(silver.where("dt < '2025-12-01'"))
+    assert added == len(early) == len(set(early.values()))
+    _, names, facts = build(silver)
+    assert early.items() <= names.items() and len(names) == len(set(names.values()))
+    assert build(silver) == (0, names, facts)
+
+    versions = spark.read.parquet(paths.versions)
+    made = read_facts(spark, paths.facts)
+    assert versions.select("app_key").distinct().count() == versions.count()
+    assert made.count() == silver_views.apps(spark, data_dir(scale)).count()
+    fits = made.join(versions.select("app_key", F.col("appid").alias("app"), F.col("valid_from").alias("start"), "valid_to"), "app_key")
+    assert fits.where("app = appid and start = valid_from and dt between start and valid_to").count() == made.count()
+    credits = spark.read.schema("dt string, appid int, role string, position int, company_key long").parquet(paths.credits)
+    linked = {(r["role"], r["dt"], r["appid"], r["position"], names[r["company_key"]]) for r in credits.collect()}
+    apps_now = silver_views.apps(spark, data_dir(scale))
+    assert linked == {
+        (role, *row) for role in ("developer", "publisher") for row in company_bridge(apps_now, role, "company").collect()
+    }
