@@ -136,15 +136,17 @@ def fit_bands(measured: DataFrame, group: str, figures: str = "figures", width:
 
 def within_bands(measured: DataFrame, bands: DataFrame, group: str, figures: str = "figures", into: str = "kept") -> DataFrame:
     """Add whether every figure lies in its group's band; a text without
-    figures does not."""
+    figures does not.  A column named as ``into`` is replaced."""
     names = [f.name for f in measured.schema[figures].dataType if f.name.rsplit("_", 1)[0] in FIGURES]
     inside = F.lit(True)
     for k, name in enumerate(names):
-        inside &= F.coalesce(F.col(f"{figures}.{name}").between(F.col("bands")[k]["low"], F.col("bands")[k]["high"]), F.lit(False))
+        band = F.col("band.bands")[k]
+        inside &= F.coalesce(F.col(f"row.{figures}.{name}").between(band["low"], band["high"]), F.lit(False))
     checkpoint_dir(bands.sparkSession)
-    bands = bands.checkpoint()
+    bands = bands.select(F.struct("*").alias("band")).checkpoint()
     small = F.broadcast(bands) if bands.count() <= BROADCAST_LANGUAGES else bands
-    return measured.join(small, F.col(group).eqNullSafe(F.col("band_of"))).withColumn(into, inside).drop("band_of", "bands")
+    judged = measured.select(F.struct("*").alias("row")).join(small, F.col(f"row.{group}").eqNullSafe(F.col("band.band_of")))
+    return judged.select(*[f"row.{c}" for c in measured.columns if c != into], inside.alias(into))
 
 
 def plainly_bad(figures: str = "figures") -> Column:

@@ -1,7 +1,7 @@
 """Language identification with bit-sliced Bloom filters of letter n-grams.
 
-One table serves all languages: a slot is a 64-bit word with a bit per language.
-The AND of an n-gram's three slots names all languages that contain it, false
+One table serves all languages: a slot has a bit per language, in 64-bit words
+of 63 languages each.  The AND of an n-gram's three slots names all languages that contain it, false
 positives aside.  A text's votes are counted per language and corrected by that
 language's false-positive rate; the most votes decide.
 """
@@ -24,6 +24,10 @@ SLOT_BITS = 20
 SLOTS = 1 << SLOT_BITS
 SIZES = (1, 2, 3, 4)
 UNKNOWN = "und"
+#: Languages per word of a slot; the sign bit stays free.
+WORD_LANGUAGES = 63
+#: More labels than this are taken for a mistake: each word adds 8 MB to the filters.
+MOST_LANGUAGES = 32 * WORD_LANGUAGES
 
 
 @lru_cache(1)
@@ -33,28 +37,31 @@ def _folded() -> np.ndarray:
     return np.fromiter((ord(c.lower()[0]) if c.isalpha() else 32 for c in points), np.uint32, sys.maxunicode + 1)
 
 
-def _runs(texts: Iterable[str | None]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """``(letters, offsets, rows)`` of runs of texts.  A text longer than a
-    block is cut, which loses the few n-grams across each cut."""
-    run, rows, size = [], [], 0
+def _runs(texts: Iterable[str | None]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """``(letters, offsets, rows, guests)`` of runs of texts.  A text longer than
+    a block is cut; each piece also has the start of the next one, so that n-grams
+    across the cut are whole.  ``guests`` are the places of these letters, whose
+    own n-grams belong to the next piece."""
+    run, rows, size, guests = [], [], 0, []
 
     def made():
         points = np.frombuffer("".join(run).encode("utf-32-le"), np.uint32)
-        return _folded()[points], np.concatenate([[0], np.cumsum([len(x) for x in run])]), np.array(rows)
+        return _folded()[points], np.concatenate([[0], np.cumsum([len(x) for x in run])]), np.array(rows), np.array(guests, np.int64)
 
     for row, text in enumerate(texts):
         for start in range(0, len(text or ""), BLOCK_BYTES):
-            run.append(text[start : start + BLOCK_BYTES])
+            run.append(text[start : start + BLOCK_BYTES + max(SIZES) - 1])
             rows.append(row)
+            guests += range(size + BLOCK_BYTES, size + len(run[-1]))
             size += len(run[-1])
             if size >= BLOCK_BYTES:
                 yield made()
-                run, rows, size = [], [], 0
+                run, rows, size, guests = [], [], 0, []
     if run:
         yield made()
 
 
-def _grams(letters: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _grams(letters: np.ndarray, offsets: np.ndarray, guests: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each n, the hash of the n-gram that starts at each place, and which
     of them lie within one text and begin at a letter or just before one."""
     letter = letters != 32
@@ -69,11 +76,14 @@ def _grams(letters: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.ndarra
                 within |= letter[1 : len(hashes) + 1]
                 crossing = (offsets[1:-1, None] - np.arange(1, n)).ravel()
                 within[crossing[(crossing >= 0) & (crossing < len(within))]] = False
+            within[guests[guests < len(within)]] = False
             yield mix(hashes + np.uint64(n)), within
 
 
 @dataclass(frozen=True)
 class LanguageFilters:
+    """``slots`` has a row of ``SLOTS`` words for each ``WORD_LANGUAGES`` languages."""
+
     languages: tuple[str, ...]
     slots: np.ndarray
 
@@ -81,19 +91,17 @@ class LanguageFilters:
         """Corrected votes per text and language, and whether a text has a letter."""
         found, total = np.zeros((rows, len(self.languages))), np.zeros(rows)
         lettered = np.zeros(rows, bool)
-        bits = [np.int64(1 << k) for k in range(len(self.languages))]
-        for letters, offsets, owner in _runs(texts):
+        bits = [(k // WORD_LANGUAGES, np.int64(1 << k % WORD_LANGUAGES)) for k in range(len(self.languages))]
+        for letters, offsets, owner, guests in _runs(texts):
             sums = lambda x: np.diff(np.concatenate([[0], np.cumsum(x)])[np.minimum(offsets, len(x))])
             np.logical_or.at(lettered, owner, sums(letters != 32) > 0)
-            for hashes, within in _grams(letters, offsets):
-                masks = self.slots[hashes & np.uint64(SLOTS - 1)]
-                for shift in (SLOT_BITS, 2 * SLOT_BITS):
-                    masks = masks & self.slots[(hashes >> np.uint64(shift)) & np.uint64(SLOTS - 1)]
-                masks[~within] = 0
+            for hashes, within in _grams(letters, offsets, guests):
                 np.add.at(total, owner, sums(within))
-                for k, bit in enumerate(bits):
-                    np.add.at(found[:, k], owner, sums((masks & bit) != 0))
-        rate = np.array([((self.slots & bit) != 0).mean() ** 3 for bit in bits])
+                places = [(hashes >> np.uint64(k * SLOT_BITS)) & np.uint64(SLOTS - 1) for k in range(3)]
+                masks = [np.where(within, slots[places[0]] & slots[places[1]] & slots[places[2]], 0) for slots in self.slots]
+                for k, (word, bit) in enumerate(bits):
+                    np.add.at(found[:, k], owner, sums((masks[word] & bit) != 0))
+        rate = np.array([((self.slots[word] & bit) != 0).mean() ** 3 for word, bit in bits])
         return np.maximum((found - total[:, None] * rate) / np.maximum(1 - rate, 1e-9), 0), lettered
 
 
@@ -102,8 +110,8 @@ def _gram_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         langs = np.array(batch.column(1).to_pylist(), object)
         for lang in sorted(set(langs)):
             texts = batch.column(0).filter(pa.array(langs == lang)).to_pylist()
-            for letters, offsets, _ in _runs(texts):
-                for hashes, within in _grams(letters, offsets):
+            for letters, offsets, _, guests in _runs(texts):
+                for hashes, within in _grams(letters, offsets, guests):
                     grams, counts = np.unique(hashes[within], return_counts=True)
                     yield pa.RecordBatch.from_arrays(
                         [pa.array([lang] * len(grams), pa.string()), pa.array(grams.view(np.int64)), pa.array(counts.astype(np.int64))],
@@ -117,25 +125,26 @@ def fit_languages(labelled: DataFrame, text: str = "text", lang: str = "lang", r
     About ``rows_per_language`` rows per label are drawn; rows without text or
     label are left out.  A language contains an n-gram that it uses at least
     ``least_count`` times and at least ``least_share`` times as often as the
-    language that uses it most.  The result has a fixed size.  At most 63
-    labels are supported."""
+    language that uses it most.  The result has 8 MB for each 63 labels; more
+    than ``MOST_LANGUAGES`` are an error."""
     rows = labelled.select(F.col(text).alias("text"), F.col(lang).alias("lang")).where("text is not null and lang is not null")
-    counts = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().orderBy("lang").limit(64).collect()}
-    if len(counts) > 63:
-        raise ValueError("more than 63 languages")
+    counts = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().limit(MOST_LANGUAGES + 1).collect()}
+    if len(counts) > MOST_LANGUAGES:
+        raise ValueError(f"more than {MOST_LANGUAGES} labels; is this a column of languages?")
     languages = tuple(sorted(counts))
-    slots = np.zeros(SLOTS, np.int64)
+    slots = np.zeros((-(-len(languages) // WORD_LANGUAGES), SLOTS), np.int64)
     if languages:
         drawn = rows.sampleBy("lang", {k: min(1.0, rows_per_language / n) for k, n in counts.items()}, seed)
         grams = drawn.mapInArrow(_gram_counts, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
-        bit = F.create_map(*[F.lit(x) for k, name in enumerate(languages) for x in (name, 1 << k)])
+        number = F.array_position(F.array(*map(F.lit, languages)), F.col("lang")) - 1
         shares = grams.withColumn("share", F.col("n") / F.sum("n").over(Window.partitionBy("lang")))
         most = F.max("share").over(Window.partitionBy("gram"))
         kept = shares.withColumn("most", most).where((F.col("n") >= least_count) & (F.col("share") >= least_share * F.col("most")))
         places = F.array(*[F.shiftrightunsigned("gram", k * SLOT_BITS).bitwiseAND(F.lit(SLOTS - 1)) for k in range(3)])
-        filled = kept.select(F.explode(places).alias("slot"), bit[F.col("lang")].alias("mask")).groupBy("slot").agg(F.bit_or("mask").alias("mask"))
-        table = filled.toArrow()  # one row per slot at most
-        slots[table["slot"].to_numpy()] = table["mask"].to_numpy()
+        numbered = kept.select(F.explode(places).alias("slot"), number.alias("number"))
+        word, bit = F.floor(F.col("number") / WORD_LANGUAGES).alias("word"), F.expr(f"shiftleft(1L, int(number % {WORD_LANGUAGES}))")
+        table = numbered.groupBy(word, "slot").agg(F.bit_or(bit).alias("mask")).toArrow()  # one row per word and slot at most
+        slots[table["word"].to_numpy(), table["slot"].to_numpy()] = table["mask"].to_numpy()
     return LanguageFilters(languages, slots)
 
 

@@ -3,7 +3,8 @@
 A source's target is its weight's share of the total, but at most a given
 number of repetitions of the source; what a capped source cannot take is shared
 out again by weight until no source is above its cap.  A document is then taken
-once per whole repetition, and a seeded share of documents once more.
+once per whole repetition, and a seeded share of documents once more.  What is
+then missing is closed by the one document whose size comes nearest to it.
 """
 
 from __future__ import annotations
@@ -47,8 +48,8 @@ def water_fill(sources: DataFrame, max_epochs: float = 3.0) -> DataFrame:
 
 
 def _cuts(rows: DataFrame, plan: DataFrame) -> DataFrame:
-    """Per source, the draw up to which documents are taken once more, so that
-    their sizes come within half a document of the fractional repetition."""
+    """Per source, the draw ``cut`` below which documents are taken once more, as
+    many as fit into the fractional repetition, and the size ``missing`` then."""
     width = 2**63 // DRAW_RANGES
     ranges = rows.groupBy("source", F.floor(F.col("draw") / width).alias("range")).agg(F.sum("size").alias("size"))
     ordered = Window.partitionBy("source").orderBy("range")
@@ -62,17 +63,35 @@ def _cuts(rows: DataFrame, plan: DataFrame) -> DataFrame:
     near = rows.join(F.broadcast(edge) if plan.count() <= BROADCAST_SOURCES else edge, F.col("source").eqNullSafe(F.col("of")) & (F.floor(F.col("draw") / width) == F.col("at")))
     sizes = near.groupBy("source", "draw").agg(F.sum("size").alias("size"), F.first("before").alias("before"), F.first("extra").alias("extra"))
     until = F.col("before") + F.sum("size").over(Window.partitionBy("source").orderBy("draw"))
-    taken = sizes.withColumn("middle", until - F.col("size") / 2)
-    first_left = F.min(F.when(F.col("middle") > F.col("extra"), F.col("draw")))
-    # Every draw of the range is taken where none lies past the wanted size.
-    return taken.groupBy("source").agg(F.coalesce(first_left, F.max("draw") + 1).alias("cut"))
+    fits = F.col("until") <= F.col("extra")
+    # Some draw of the range lies past the wanted size, by the choice of the range.
+    return sizes.withColumn("until", until).groupBy("source").agg(
+        F.min(F.when(~fits, F.col("draw"))).alias("cut"),
+        (F.first("extra") - F.coalesce(F.max(F.when(fits, F.col("until"))), F.first("before"))).alias("missing"),
+    )
+
+
+def _fillers(rows: DataFrame, cuts: DataFrame) -> DataFrame:
+    """Per source, the draw ``filler`` of a document from the cut onwards whose
+    size is nearest to what is missing.  A source has none if every document
+    would take it further from its target, or if the nearest has copies that would."""
+    cuts = cuts.withColumnRenamed("source", "of")
+    small = F.broadcast(cuts) if cuts.count() <= BROADCAST_SOURCES else cuts
+    off = F.abs(F.col("size") - F.col("missing"))
+    left = rows.join(small, F.col("source").eqNullSafe(F.col("of"))).where((F.col("draw") >= F.col("cut")) & (off < F.col("missing")))
+    best = left.groupBy("of").agg(F.min(F.struct(off.alias("off"), "draw"))["draw"].alias("filler"), F.first("missing").alias("missing"))
+    best = F.broadcast(best) if cuts.count() <= BROADCAST_SOURCES else best
+    copies = rows.join(best, F.col("source").eqNullSafe(F.col("of")) & (F.col("draw") == F.col("filler")))
+    sizes = copies.groupBy("source").agg(F.sum("size").alias("size"), F.first("filler").alias("filler"), F.first("missing").alias("missing"))
+    return sizes.where(off < F.col("missing")).select("source", "filler")
 
 
 def mixing_plan(rows: DataFrame, weights: DataFrame, max_epochs: float = 3.0) -> DataFrame:
     """Per source of ``rows`` (``source, size, draw``; see :func:`draw`):
-    ``source_size``, ``target``, the ``whole`` repetitions of each document and
-    the draw ``cut`` below which a document is taken once more.  ``weights``
-    has ``source, weight``.  Null is a source like any other."""
+    ``source_size``, ``target``, the ``whole`` repetitions of each document, and
+    the draw ``cut`` below which a document is taken once more, as is that of the
+    draw ``filler``.  ``weights`` has ``source, weight``.  Null is a source like
+    any other."""
     checkpoint_dir(rows.sparkSession)
     sizes = rows.groupBy(F.col("source").alias("of")).agg(F.sum("size").alias("source_size"))
     sources = weights.join(sizes, F.col("source").eqNullSafe(F.col("of"))).drop("of")
@@ -83,8 +102,10 @@ def mixing_plan(rows: DataFrame, weights: DataFrame, max_epochs: float = 3.0) ->
         .withColumn("extra", F.greatest(F.col("target") - F.col("whole") * F.col("source_size"), F.lit(0.0)))
         .checkpoint()
     )
-    cuts = _cuts(rows, plan).withColumnRenamed("source", "of")
-    return plan.join(cuts, F.col("source").eqNullSafe(F.col("of")), "left").drop("of", "extra").checkpoint()
+    cuts = _cuts(rows, plan).checkpoint()
+    for found in (cuts.drop("missing"), _fillers(rows, cuts)):
+        plan = plan.join(found.withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of")), "left").drop("of")
+    return plan.drop("extra").checkpoint()
 
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -103,11 +124,11 @@ def draw(seed: int, *columns: str):
 
 def repeat_counts(rows: DataFrame, plan: DataFrame) -> DataFrame:
     """``rows`` with the plan's ``source_size`` and ``target`` and the number of
-    ``repeats`` of each row.  Rows that agree in every column drawn on share a draw."""
-    plan = plan.withColumnRenamed("source", "of")
-    again = F.coalesce((F.col("draw") < F.col("cut")).cast("int"), F.lit(0))
-    return (
-        rows.join(F.broadcast(plan) if plan.count() <= BROADCAST_SOURCES else plan, F.col("source").eqNullSafe(F.col("of")))
-        .withColumn("repeats", F.col("whole") + again)
-        .drop("of", "whole", "cut", "weight")
-    )
+    ``repeats`` of each row; columns of these three names are replaced.  Rows that
+    agree in every column drawn on share a draw."""
+    added = ("source_size", "target", "repeats")
+    whole = rows.select(F.struct(*[c for c in rows.columns if c not in added]).alias("row"))
+    plan = plan.select(F.struct("*").alias("plan"))
+    again = F.coalesce(F.col("row.draw") < F.col("plan.cut"), F.lit(False)) | F.coalesce(F.col("row.draw") == F.col("plan.filler"), F.lit(False))
+    mixed = whole.join(F.broadcast(plan) if plan.count() <= BROADCAST_SOURCES else plan, F.col("row.source").eqNullSafe(F.col("plan.source")))
+    return mixed.select("row.*", "plan.source_size", "plan.target", (F.col("plan.whole") + again.cast("int")).alias("repeats"))

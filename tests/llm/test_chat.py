@@ -16,6 +16,13 @@ RECORDS = [
     ({"completion": ODD, "prompt": ODD}, "prompt", PAIR),
     ({"system": "", "instruction": ODD, "output": ODD}, "instruction", [("system", ""), *PAIR]),
     ({"messages": []}, "messages", []),
+    ({"id": 7, "messages": [{"role": r, "content": t, "weight": 1} for r, t in PAIR]}, "messages", PAIR),
+    ({"conversations": [{"from": f, "value": ODD} for f in ("human", "gpt")], "tags": []}, "conversations", PAIR),
+    ({"instruction": ODD, "input": "", "output": ODD}, "task", PAIR),
+    ({"instruction": "Add.", "input": "1 2", "output": "3", "source": "made up"}, "task", [("user", "Add.\n\n1 2"), ("assistant", "3")]),
+    ({"instruction": ODD, "response": ODD}, "task response", PAIR),
+    ({"prompt": ODD, "response": ODD}, "response", PAIR),
+    ({"question": ODD, "answer": ODD}, "question", PAIR),
 ]
 
 
@@ -30,4 +37,5 @@ def test_layouts_round_trip(spark):
         assert [tuple(t) for t in got[k]["read"]["turns"]] == turns
         assert got[k]["read"]["trained"] == [t for r, t in turns if r == "assistant"]
         assert got[k]["made"]["text"].count(chat.START) == len(turns)
-    assert [got[k]["layout"] for k in (98, 99, None)] == [None] * 3
+    assert [(got[k]["layout"], got[k]["made"]["text"]) for k in (98, 99, None)] == [(None, None)] * 3
+    assert {r["layout"]: r["records"] for r in chat.layout_counts(chats).collect()}[None] == 3
