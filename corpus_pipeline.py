@@ -12,7 +12,7 @@ from dayloom.llm import fertility, mixing, near_copies, packing, personal, token
 from dayloom.llm.queries import PACKING_VOCABULARY
 from dayloom.llm.words import send_small_batches
 from dayloom.sources.tables import read_table
-from dayloom.workspace import checkpoint_dir, scratch_folder
+from dayloom.workspace import checkpoint_dir, remove_own_folder, scratch_folder
 
 
 def drop_bad_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -74,10 +74,12 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All stages over ``documents``; each result is written to the shared
-    checkpoint folder and read again by the next."""
-    docs = read_table(spark, sf_dir, "documents")
+    checkpoint folder, read again by the next, and removed once that is written."""
+    docs, done = read_table(spark, sf_dir, "documents"), None
     for _, stage in STAGES:
         path = scratch_folder(spark, "corpus")
         stage(spark, docs, sf_dir).write.parquet(path)
-        docs = spark.read.parquet(path)
+        if done:
+            remove_own_folder(spark, done)
+        docs, done = spark.read.parquet(path), path
     return docs
