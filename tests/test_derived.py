@@ -3,6 +3,7 @@
 # All apps, companies, players and commits in this file are made up for the test.
 
 import datetime as dt
+import json
 from pathlib import Path
 
 import pytest
@@ -13,13 +14,14 @@ from dayloom.functions.names import split_entity_names
 from dayloom.jobs.bridges import Bridge, read_bridge, refresh_bridge
 from dayloom.jobs.forecast import forecast_players, read_forecast
 from dayloom.jobs.merge_runs import merge_day_runs
+from dayloom.jobs.rebuild import rebuild_silver
 from dayloom.jobs.replicate_all import replicate_all
 from dayloom.jobs.replication import append_cursor
 from dayloom.jobs.silver import read_silver
 from dayloom.jobs.star import StarPaths, build_star, read_companies, read_facts
 from dayloom.operators.companies import company_bridge, company_master
 from dayloom.plans import silver_views
-from dayloom.schema import SILVER_SCHEMA
+from dayloom.schema import BRONZE_SCHEMA, SILVER_SCHEMA
 from dayloom.sources import commit_log, tables
 from tests.compare import normalise
 from tests.conftest import data_dir
@@ -210,3 +212,25 @@ def test_reporting_tables_keep_their_keys(spark, scratch, scale):
     assert linked == {
         (role, *row) for role in ("developer", "publisher") for row in company_bridge(apps_now, role, "company").collect()
     }
+
+
+def test_a_lost_silver_table_takes_each_day_from_its_best_layer(spark, scratch):
+    page = lambda *ids: json.dumps({str(k): {"appid": a, "name": "Page"} for k, a in enumerate(ids)})
+    stamp = dt.datetime(2025, 12, 30)
+    fetches = spark.createDataFrame(
+        [(k, "run", day, 0, 1, stamp, 200, None, body) for k, (day, body) in enumerate([("tie", page(1, 2)), ("more in bronze", page(1)), ("runs", page(1, 2)), ("runs", page(3)), ("no ids", page(None))])], FETCH_LOG
+    )
+    bronze = spark.createDataFrame(
+        [(page(*ids), stamp, None, "api", "run", day, 0, f"{day}/page=0000.json") for day, ids in [("tie", (1, 2)), ("more in bronze", (1, 2, None)), ("repeats", (1, 1, 2))]], BRONZE_SCHEMA
+    )
+    serving = apps(spark, [{"dt": day, "appid": a, "game_title": "served"} for day, ids in [("tie", (1, 2)), ("runs", (1, 2)), ("repeats", (1, 1, 2, 3)), ("no ids", (None,))] for a in ids])
+    for _ in range(2):
+        report = rebuild_silver(spark, fetches, bronze, serving, f"{scratch}/silver")
+        assert report.restored == {"tie": ("fetches", 2), "more in bronze": ("bronze", 2), "runs": ("fetches", 3), "repeats": ("serving", 3)}
+        got = sorted((r["dt"], r["appid"] or 0, r["game_title"]) for r in read_silver(spark, f"{scratch}/silver").collect())
+        assert got == [
+            ("more in bronze", 0, "page"), ("more in bronze", 1, "page"), ("more in bronze", 2, "page"),
+            ("repeats", 1, "served"), ("repeats", 2, "served"), ("repeats", 3, "served"),
+            ("runs", 1, "page"), ("runs", 2, "page"), ("runs", 3, "page"), ("tie", 1, "page"), ("tie", 2, "page"),
+        ]
+        assert report.rows_written == len(got)
