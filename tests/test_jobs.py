@@ -5,9 +5,11 @@ silver, sinks, quarantine and the current-catalogue merge."""
 # some bodies are deliberately corrupted (byte-order marks, truncated JSON).
 
 import datetime as dt
+import re
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from dayloom.jobs import bronze, current, quarantine, silver
 from dayloom.jobs.landing import land_pages
@@ -32,6 +34,29 @@ def test_landing_is_byte_exact(spark, scratch):
         assert fh.read() == bodies[0].encode("utf-8")
 
 
+def python_worker_peak_mb():
+    """The most memory that any of Spark's Python workers has held so far."""
+    peaks = [0]
+    for process in Path("/proc").glob("[0-9]*"):
+        try:
+            if b"pyspark.daemon" in (process / "cmdline").read_bytes():
+                peaks += [int(kb) / 1024 for kb in re.findall(r"VmHWM:\s+(\d+)", (process / "status").read_text())]
+        except OSError:
+            pass  # ended meanwhile
+    return max(peaks)
+
+
+def test_landing_many_large_pages_takes_little_memory(spark, scratch):
+    land(spark, scratch, [("d", "page=0000.json", "small")])
+    before = python_worker_peak_mb()
+    pages = spark.range(0, 150, 1, 1).select(
+        F.lit("d").alias("dt"), F.format_string("page=%04d.json", "id").alias("file_name"), F.expr("repeat('x', 1000000)").alias("body")
+    )
+    assert land_files(pages, scratch) == 150
+    assert sum(file.stat().st_size for file in Path(scratch).glob("dt=d/page=*.json")) == 150_000_000
+    assert python_worker_peak_mb() - before < 100
+
+
 FETCHES = "fetch_id long, run_id string, dt string, page int, attempt int, requested_at timestamp, status_code int, error string, body string"
 
 
