@@ -12,6 +12,7 @@ import pytest
 
 from dayloom.jobs.bronze import bronze_ingest, read_bronze
 from dayloom.operators.records import silver_rows
+from dayloom.schema import BRONZE_SCHEMA
 from dayloom.sources.landing import land_files
 from dayloom.streaming import bronze_stream, silver_stream
 
@@ -48,6 +49,34 @@ def test_stream_and_batch_share_a_table_and_late_files_arrive(spark, scratch):
     assert len(held()) == 3
 
 
+def test_bronze_stream_does_not_read_its_earlier_batches_again(spark, scratch):
+    root, out, ckpt = f"{scratch}/landing", f"{scratch}/bronze", f"{scratch}/ckpt"
+    land(spark, root, [("d1", "page=0000.json", "a")])
+    bronze_stream.start_bronze_stream(spark, root, out, ckpt, "s").awaitTermination()
+    (written,) = glob.glob(f"{out}/dt=d1/*.parquet")
+    os.rename(written, f"{scratch}/aside")
+    with open(written, "wb") as unreadable:
+        unreadable.write(b"not a table file")
+    land(spark, root, [("d1", "page=0001.json", "b")])
+    bronze_stream.start_bronze_stream(spark, root, out, ckpt, "s").awaitTermination()
+    os.replace(f"{scratch}/aside", written)
+    assert sorted(r["payload"] for r in read_bronze(spark, out).collect()) == ["a", "b"]
+    # A stream that starts over takes every file again and finds it held.
+    bronze_stream.start_bronze_stream(spark, root, out, f"{scratch}/new", "s", max_files_per_trigger=1).awaitTermination()
+    assert read_bronze(spark, out).count() == 2
+
+
+def test_replayed_bronze_batches_add_nothing(spark, scratch):
+    out = f"{scratch}/bronze"
+    rows = [("x", T1, T1.date(), "s", "r", "d:1", n, f"f{n}") for n in range(4)]
+    page = lambda *numbers: spark.createDataFrame([rows[n] for n in numbers], BRONZE_SCHEMA)
+    for batch in range(4):
+        bronze_stream._append_new_files(page(batch), out, "a", 8 + batch)
+    for query, batch, numbers in (("a", 8, [0]), ("a", 9, [1, 2, 3]), ("a", 11, [3]), ("b", 20, [0, 3])):
+        bronze_stream._append_new_files(page(*numbers), out, query, batch)
+    assert sorted(r["source_file"] for r in read_bronze(spark, out).collect()) == ["f0", "f1", "f2", "f3"]
+
+
 def test_bronze_stream_stops_on_bad_file_name(spark, scratch):
     root, out, ckpt = f"{scratch}/landing", f"{scratch}/bronze", f"{scratch}/ckpt"
     land(spark, root, [("d1", "notes.txt", "x")])
