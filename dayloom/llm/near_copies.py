@@ -9,8 +9,8 @@ connected ones, by counting the coordinates that agree and then on the full
 shingle sets.  Confirmed links are joined into components.  That settles most
 pairs of a large group; the others, which are of different components, are then
 all compared, so that no link depends on which nodes were best connected.  Most of
-them merely look alike, so these nodes get a much longer sketch, and a pair is met
-in one list only: the join makes a row for few pairs besides the links.
+them merely look alike, so these nodes get a much longer sketch.  Parts of a list are
+compared at a time, bit by bit, which makes a row for few pairs besides the links.
 """
 
 from __future__ import annotations
@@ -34,6 +34,8 @@ LEAST_MATCHES = 32
 LONG_SKETCH = 4096
 #: Nodes of a list that the others in it are compared with first.
 HUBS = 5
+#: Nodes of a list that are compared with as many others at a time.
+LIST_PART = 1024
 #: Low bits of each coordinate that pairs are compared by.
 SKETCH_BITS = 4
 #: Texts to confirm are picked by a broadcast of their keys up to this many.
@@ -175,24 +177,75 @@ def open_lists(lists: DataFrame, components: DataFrame) -> DataFrame:
     return join_per_key(rest, several.select("post"), "post")
 
 
-def open_pairs(rest: DataFrame, sketches: DataFrame) -> DataFrame:
-    """Pairs of different components in :func:`open_lists` whose long sketches
-    (``set_key, long_sketch``) allow a similarity of 0.75."""
-    # Lists go by 32-bit hashes here: a pair is lost to two equal ones less than once in a million.
-    posts = rest.groupBy("set_key").agg(F.collect_list(F.hash("post")).alias("posts"))
-    known = rest.join(posts.join(sketches, "set_key"), "set_key")
+def _alike_within(low: int, high: int, post: int, part, key, size, component, posts, sketch) -> np.ndarray:
+    """Rows ``a, b`` of the keys in parts ``low`` and ``high`` of a list that are of
+    different components, have no list before this one in common, and whose sizes
+    and sketches allow a similarity of 0.75.  ``posts`` has a row per node, filled up with -1."""
+    found, others = [np.empty((0, 2), np.int64)], np.flatnonzero(part == high)
 
-    def alike(a: Named, b: Named) -> Column:
-        def close(bits: int) -> Column:
-            # An eighth of the bits differs at 0.75; five standard deviations are allowed.
-            differ = sum((F.bit_count(F.get(a("long_sketch"), F.lit(k)).bitwiseXOR(F.get(b("long_sketch"), F.lit(k)))) for k in range(bits // 64)), F.lit(0))
-            return differ <= int(bits / 8 + 5 * (bits * 7 / 64) ** 0.5)
+    def close(differ: np.ndarray, bits: int) -> np.ndarray:
+        # An eighth of the bits differs at 0.75; five standard deviations are allowed.
+        return differ <= int(bits / 8 + 5 * (bits * 7 / 64) ** 0.5)
 
-        first = F.array_min(F.array_intersect(a("posts"), b("posts"))) == F.hash("post")
+    start = LONG_SKETCH // 8
+    members = np.flatnonzero(part == low)
+    for first in range(0, len(members), 32):
+        rows = members[first : first + 32, None]
+        wanted = (component[rows] != component[others]) & (4 * np.minimum(size[rows], size[others]) >= 3 * np.maximum(size[rows], size[others]))
+        if low == high:
+            wanted &= key[rows] < key[others]
         # The start of the sketch rules out most pairs.
-        return (a("set_key") < b("set_key")) & (a("component") != b("component")) & close(LONG_SKETCH // 8) & close(LONG_SKETCH) & first
+        differ = sum(np.bitwise_count(sketch[rows, k] ^ sketch[others, k]).astype(np.int16) for k in range(start // 64))
+        a, b = np.nonzero(wanted & close(differ, start))
+        a, b = rows[a, 0], others[b]
+        near = close(np.bitwise_count(sketch[a] ^ sketch[b]).sum(axis=1, dtype=np.int64), LONG_SKETCH)
+        a, b = a[near], b[near]
+        met = np.zeros(len(a), bool)
+        for k in range(posts.shape[1]):
+            earlier = posts[a, k]
+            met |= (earlier >= 0) & (earlier < post) & (posts[b] == earlier[:, None]).any(axis=1)
+        found.append(np.stack([key[a[~met]], key[b[~met]]], axis=1))
+    return np.concatenate(found)
+
+
+def _alike_in_parts(members: Column, post: Column, low: Column, high: Column) -> Column:
+    """Array of the pairs ``a, b`` that :func:`_alike_within` finds in each row's ``members``."""
+
+    @F.arrow_udf("array<struct<a: bigint, b: bigint>>")
+    def alike(members: pa.Array, post: pa.Array, low: pa.Array, high: pa.Array) -> pa.Array:
+        pairs, ends = [np.empty((0, 2), np.int64)], [0]
+        for k, at in enumerate(zip(low.to_pylist(), high.to_pylist(), post.to_pylist())):
+            nodes = members[k].values
+            numbers = [nodes.field(name).to_numpy(zero_copy_only=False) for name in ("part", "set_key", "n_shingles", "component")]
+            sketch = nodes.field("long_sketch").flatten().to_numpy().view(np.uint64).reshape(len(nodes), -1)
+            lists = nodes.field("posts")
+            n = lists.value_lengths().to_numpy()
+            posts = np.full((len(nodes), n.max()), -1, np.int64)
+            posts[np.arange(n.max()) < n[:, None]] = lists.flatten().to_numpy()
+            pairs.append(_alike_within(*at, *numbers, posts, sketch))
+            ends.append(ends[-1] + len(pairs[-1]))
+        a, b = np.concatenate(pairs).T
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.StructArray.from_arrays([pa.array(a), pa.array(b)], names=["a", "b"]))
+
+    return alike(members, post, low, high)
 
-    return _met(known, known, alike)
+
+def open_pairs(rest: DataFrame, sketches: DataFrame) -> DataFrame:
+    """Pairs ``a, b`` of different components in :func:`open_lists` whose long
+    sketches (``set_key, long_sketch``) allow a similarity of 0.75.
+
+    A list is cut into parts of about ``LIST_PART`` nodes, and every two parts are
+    compared in one go, so that no task holds a whole list."""
+    # Lists go by 31-bit hashes here: a pair is lost to two equal ones about once in a million.
+    post = F.hash("post").bitwiseAND(F.lit(0x7FFFFFFF))
+    posts = rest.groupBy("set_key").agg(F.collect_list(post).alias("posts"))
+    parts = rest.groupBy("post").agg(F.ceil(F.count(F.lit(1)) / LIST_PART).alias("parts"))
+    cut = join_per_key(rest, parts, "post").withColumn("part", F.pmod(F.xxhash64("set_key"), "parts"))
+    known = cut.join(posts.join(sketches, "set_key"), "set_key").withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
+    member = F.struct("part", "set_key", "n_shingles", "component", "posts", "long_sketch")
+    both = known.groupBy("post", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high")).agg(F.collect_list(member).alias("members"))
+    pairs = both.where(F.size("members") > 1).select(F.inline(_alike_in_parts(F.col("members"), post, F.col("low"), F.col("high"))))
+    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
 
 
 def node_texts(docs: DataFrame, text: str, nodes: DataFrame, keys: DataFrame) -> DataFrame:

@@ -216,6 +216,23 @@ def test_near_copies_without_a_common_centre_are_linked(spark):
     assert links <= {tuple(r) for r in met} and len(met) < 0.03 * len(texts) ** 2 / 2
 
 
+def test_long_lists_are_compared_in_parts(spark, monkeypatch):
+    monkeypatch.setattr(near_copies, "LIST_PART", 16)
+    rng = np.random.default_rng(9)
+    # Made-up sketches: three of a kind differ in few bits, others in about half of them.
+    kinds = rng.integers(-(2**63), 2**63, (40, 64), dtype=np.int64)
+    nodes = [(k, [int(x) for x in kinds[k % 40] ^ (1 << (k // 40))], 100 if k % 7 else 50, k if k % 5 else -1) for k in range(120)]
+    lists = {1: range(0, 100), 2: range(30, 120), 3: [5]}
+    rest = [(post, k, nodes[k][2], nodes[k][3]) for post, keys in lists.items() for k in keys]
+    rest = spark.createDataFrame(rest, "post long, set_key long, n_shingles long, component long")
+    sketches = spark.createDataFrame([x[:2] for x in nodes], "set_key long, long_sketch array<bigint>")
+    want = [
+        (a, b) for a in range(120) for b in range(a + 1, 120)
+        if a % 40 == b % 40 and nodes[a][2] == nodes[b][2] and nodes[a][3] != nodes[b][3] and any(a in x and b in x for x in lists.values())
+    ]
+    assert len(want) > 20 and sorted(map(tuple, near_copies.open_pairs(rest, sketches).collect())) == want
+
+
 def test_packed_ids_restore_every_document(docs, empty, ranks):
     whole = Tokenizer.from_file(tokens.vocabulary_path("byte_bpe_50k.json"))
     pieces = packing.pack_sequences(docs, ranks, capacity=256).toPandas()
